@@ -112,6 +112,32 @@ def kept_rows(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> Dat
     return dedup_keep_first(candidates_of(parse_raw(raw, lo, hi))).drop("n_rows")
 
 
+def stage_groups(parsed: DataFrame) -> DataFrame:
+    """One aggregate that yields both the kept rows and the report counts.
+
+    Rows are grouped by (stage, key) where only candidates carry their key, so
+    null and outlier rows collapse into two groups while every candidate key
+    keeps its first row in file order and its row count. Under task retries the
+    counts stay exact, since they are data, not accumulators.
+    """
+    is_cand = F.col("stage") == STAGE_CANDIDATE
+    first = F.min(F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("temp"), F.col("location")))
+    return (
+        parsed.select(
+            "stage", *[F.when(is_cand, F.col(k)).alias(k) for k in KEY], *ORDER_COLUMNS, "temp", "location"
+        )
+        .groupBy("stage", *KEY)
+        .agg(first.alias("_first"), F.count(F.lit(1)).alias("n"))
+    )
+
+
+def kept_from_groups(groups: DataFrame) -> DataFrame:
+    """The kept rows (key, temp, location, source_file, line_no) of :func:`stage_groups`."""
+    return groups.where(F.col("stage") == STAGE_CANDIDATE).select(
+        *KEY, *[F.col(f"_first.{c}").alias(c) for c in ("temp", "location", *ORDER_COLUMNS)]
+    )
+
+
 def fates_by(parsed: DataFrame, kept: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group: n_raw and the rows charged to each stage or kept.
 

@@ -22,9 +22,13 @@ def number_in_order(
     buckets: Sequence[Column],
     name: str = "id",
     start: int = 1,
+    restart_by: Sequence[Column] = (),
 ) -> DataFrame:
     """Add column `name` = start + rank of the row in `order` (ties must not occur).
 
+    With `restart_by` (a prefix of the buckets), numbering restarts at `start`
+    for every value of it, e.g. line numbers per file.
+
     `buckets` must be a prefix-compatible coarsening of `order`: if row a comes
     before row b, a's bucket tuple is not after b's. Bucket sizes should be
     bounded (for example ``floor(line_no / 65536)`` within a file), since one
@@ -36,8 +40,11 @@ def number_in_order(
     numbered = b.withColumn("_rn", F.row_number().over(within))
     sizes = b.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: small next to the input, so this window is cheap.
-    running = Window.orderBy(*[F.col(n).asc_nulls_first() for n in bucket_names]).rowsBetween(
-        Window.unboundedPreceding, -1
+    restart_names = bucket_names[: len(restart_by)]
+    running = (
+        Window.partitionBy(*restart_names)
+        .orderBy(*[F.col(n).asc_nulls_first() for n in bucket_names])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(*bucket_names, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     cond = [numbered[n].eqNullSafe(offsets[n]) for n in bucket_names]

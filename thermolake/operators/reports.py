@@ -43,6 +43,12 @@ def cleaning_report(parsed: DataFrame) -> DataFrame:
         .groupBy("stage", *KEY)
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return report_from_groups(groups)
+
+
+def report_from_groups(groups: DataFrame) -> DataFrame:
+    """The one-row cleaning report from (stage, key, n) groups; see stage_groups."""
+    is_cand = F.col("stage") == STAGE_CANDIDATE
     zero = F.lit(0).cast("long")
     totals = groups.agg(
         F.coalesce(F.sum("n"), zero).alias("n_raw"),

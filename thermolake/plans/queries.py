@@ -8,14 +8,33 @@ their files in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.operators import cleaning, conform, dashboard, reports, rollups
-from thermolake.operators.keys import number_in_order
-from thermolake.sources.tables import read_raw_readings, read_readings
-
-LINE_BLOCK = 1 << 16
+from thermolake.config import VIEW_NAMES, new_run_dir
+from thermolake.operators import (
+    analytics,
+    cleaning,
+    conform,
+    dashboard,
+    distribution,
+    quality,
+    reports,
+    rollups,
+    selections,
+    sequences,
+)
+from thermolake.plans import jobs
+from thermolake.plans.warehouse import AttachedViews, ReadingsWarehouse
+from thermolake.sources import csv_files
+from thermolake.sources.tables import (
+    read_dashboard_filters,
+    read_landed_lines,
+    read_raw_readings,
+    read_readings,
+)
 
 
 # ---------------------------------------------------------------- views
@@ -232,19 +251,10 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def number_kept_rows(kept: DataFrame) -> DataFrame:
-    """Ids 1..N over kept rows in file order, numbered per block of lines."""
-    return number_in_order(
-        kept,
-        order=[F.col("source_file"), F.col("line_no")],
-        buckets=[F.col("source_file"), F.floor(F.col("line_no") / LINE_BLOCK)],
-    )
-
-
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids 1..N of the kept readings in raw file order."""
     kept = cleaning.kept_rows(read_raw_readings(spark, data_dir))
-    return number_kept_rows(kept).select("id", "source_file", "line_no")
+    return jobs.number_kept_rows(kept).select("id", "source_file", "line_no")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,3 +296,164 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each landed file arrived after its readings."""
     return reports.arrival_lag_by_file(read_raw_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sequences and distributions
+
+
+def device_reading_gaps(spark: SparkSession, data_dir: str, limit_minutes: float = 60.0) -> DataFrame:
+    """Periods of more than an hour without a reading from a device."""
+    return sequences.device_reading_gaps(read_readings(spark, data_dir), limit_minutes)
+
+
+def device_sampling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, shortest, median and longest spacing between distinct reading times."""
+    return distribution.device_sampling_intervals(read_readings(spark, data_dir))
+
+
+def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Runs of continuous reporting per device, split at silences over 30 minutes."""
+    return sequences.device_sessions(read_readings(spark, data_dir), gap_minutes)
+
+
+def rolling_mean_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its device's mean over the preceding 24 hours."""
+    return sequences.rolling_mean(read_readings(spark, data_dir), 24)
+
+
+def temp_jumps(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
+    """Readings more than 10 degrees away from the device's previous reading."""
+    return sequences.temp_jumps(read_readings(spark, data_dir), limit)
+
+
+def device_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 95th percentile of temperature per device."""
+    return distribution.device_temp_percentiles(read_readings(spark, data_dir))
+
+
+def approx_device_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of each device's median and 95th percentile."""
+    return distribution.approx_device_percentiles(read_readings(spark, data_dir))
+
+
+def approx_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of the median temperature per day."""
+    return distribution.approx_daily_median(read_readings(spark, data_dir))
+
+
+def approx_distinct_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the devices reporting each day."""
+    return distribution.approx_distinct_devices_by_day(read_readings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- audits and analytics
+
+
+def check_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the stored table against the load rules: one row per rule."""
+    return quality.check_readings_table(read_readings(spark, data_dir))
+
+
+def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device ids differing only in case or outer white space."""
+    return quality.device_id_variants(read_readings(spark, data_dir))
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's z-score against its device's usual temperature at that hour."""
+    return analytics.reading_anomaly_scores(read_readings(spark, data_dir))
+
+
+def device_temp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's next-day mean, max and min temperature from its recent trend."""
+    return analytics.device_temp_forecast(read_readings(spark, data_dir))
+
+
+def device_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Devices grouped by the shape of their hourly temperature profile."""
+    return analytics.device_profile_clusters(read_readings(spark, data_dir), k)
+
+
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed CSV file: header, missing and unknown columns, line shapes."""
+    return csv_files.header_check(read_landed_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- saved selections
+
+
+def _filters_and_views(spark: SparkSession, data_dir: str):
+    views = AttachedViews(spark, read_readings(spark, data_dir))
+    return read_dashboard_filters(spark, data_dir), views
+
+
+def dashboard_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered dashboard figures for every saved selection at once."""
+    filters, views = _filters_and_views(spark, data_dir)
+    return selections.dashboard_for_saved_filters(
+        filters, views.read_view("device_summary"), views.read_view("daily_range")
+    )
+
+
+def has_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every saved selection, whether its filters leave rows to show."""
+    filters, views = _filters_and_views(spark, data_dir)
+    return selections.has_data(filters, views.read_view("device_summary"), views.read_view("daily_range"))
+
+
+def ranking_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hottest-first device ranking of every saved selection."""
+    filters, views = _filters_and_views(spark, data_dir)
+    return selections.ranking_for_saved_filters(filters, views.read_view("device_summary"))
+
+
+def daily_series_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series inside every saved selection's period."""
+    filters, views = _filters_and_views(spark, data_dir)
+    return selections.daily_series_for_saved_filters(filters, views.read_view("daily_range"))
+
+
+# ---------------------------------------------------------------- views and warehouse jobs
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the three views over the readings table; one row per view with its row count."""
+    views = AttachedViews(spark, read_readings(spark, data_dir))
+    parts = [
+        views.read_view(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows")
+        for name in VIEW_NAMES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_view(spark: SparkSession, data_dir: str, view_name: str) -> DataFrame:
+    """Rows of one registered view by name; other names raise ValueError."""
+    return AttachedViews(spark, read_readings(spark, data_dir)).read_view(view_name)
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure with default selections, from the views and the table count."""
+    views = AttachedViews(spark, read_readings(spark, data_dir))
+    return dashboard.dashboard_snapshot(
+        views.read_view("device_summary"),
+        views.read_view("hourly_profile"),
+        views.read_view("daily_range"),
+        views.count_rows(),
+    )
+
+
+def ingest_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole load job into a fresh warehouse; returns the loaded table's rows."""
+    wh = ReadingsWarehouse(spark, root or new_run_dir(spark, "ingest"))
+    jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir))
+    return wh.rows()
+
+
+def publish_partitioned_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The readings table written into date partitions and read back."""
+    root = root or new_run_dir(spark, "by-date")
+    name = f"readings_by_date_{uuid.uuid4().hex[:8]}"
+    return jobs.publish_partitioned(spark, read_readings(spark, data_dir), root, name)
