@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.numeric import percent
 from thermolake.functions.parse import is_missing, parse_day_first, parse_temperature
-from thermolake.functions.timeutil import MICROS_PER_HOUR
+from thermolake.functions.timeutil import MICROS_PER_HOUR, diff_micros
 from thermolake.operators.cleaning import (
     KEY,
     STAGE_CANDIDATE,
@@ -170,7 +170,7 @@ def arrival_lag_by_file(raw: DataFrame) -> DataFrame:
     )
 
     def hours(a: str, b: str):
-        return F.timestamp_diff("MICROSECOND", F.col(b), F.col(a)) / F.lit(float(MICROS_PER_HOUR))
+        return diff_micros(F.col(a), F.col(b)) / F.lit(float(MICROS_PER_HOUR))
 
     return per_file.select(
         "source_file",

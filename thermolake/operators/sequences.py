@@ -20,6 +20,7 @@ from thermolake.functions.timeutil import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
+    diff_micros,
     epoch_micros,
 )
 
@@ -69,7 +70,7 @@ def _distinct_times(readings: DataFrame) -> DataFrame:
 
 
 def _diff_micros(a: str, b: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(b), F.col(a))
+    return diff_micros(F.col(a), F.col(b))
 
 
 def device_reading_gaps(readings: DataFrame, limit_minutes: float = 60.0) -> DataFrame:
