@@ -16,13 +16,12 @@ from thermolake.config import ALLOWED_LOCATIONS, MISSING_TOKENS
 
 # Day-first reading time: day and month with one or two digits, a four-digit
 # year, a space, hour with one or two digits, a colon and two minute digits.
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})\z"
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point then digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
-NAN_PATTERN = r"(?i)^[+-]?nan$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?\z"
 
 
 def is_missing(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -35,39 +34,39 @@ def present(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     return F.when(~is_missing(c, tokens), c)
 
 
-def parse_day_first(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+def parse_day_first(c: Column) -> Column:
     """Parse ``d-M-yyyy H:mm`` text into TIMESTAMP_NTZ; anything else is NULL.
 
     Impossible dates (31-02, day 0, month 13, 29-02 outside leap years) and
     hours above 23 give NULL through ``try_make_timestamp_ntz``. The value is
     wall-clock time, so times inside daylight-saving gaps stay as written.
+    No missing-value token matches the pattern, so none needs a separate check.
+    The text is matched once and split once per row.
     """
-    text = present(c, tokens)
+    parts = F.split(c, "[- :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, DAY_FIRST_PATTERN, i).cast("int")
+        return parts.getItem(i).try_cast("int")
 
-    ok = text.rlike(DAY_FIRST_PATTERN)
-    ts = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0))
-    return F.when(ok, ts)
+    ts = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
+    return F.when(c.rlike(DAY_FIRST_PATTERN), ts)
 
 
-def parse_temperature(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+def parse_temperature(c: Column) -> Column:
     """Parse temperature text into DOUBLE.
 
     Accepts plain decimal numbers with an optional exponent and the words
     inf/infinity (any case, optional sign). NaN, missing tokens, decimal
-    commas, type suffixes (30d), hexadecimal and words give NULL, never NaN.
-    Surrounding white space is ignored.
+    commas, type suffixes (30d), hexadecimal and words give NULL, never NaN:
+    neither pattern admits them. Surrounding white space is ignored.
     """
-    text = F.trim(present(c, tokens))
+    text = F.trim(c)
     number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     infinity = F.when(
         text.rlike(INFINITY_PATTERN),
         F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
     )
-    value = F.coalesce(number, infinity)
-    return F.when(~F.isnan(value), value)
+    return F.coalesce(number, infinity)
 
 
 def normalize_location(c: Column, allowed: Iterable[str] = ALLOWED_LOCATIONS) -> Column:

@@ -109,7 +109,7 @@ def candidates_of(parsed: DataFrame) -> DataFrame:
 
 def kept_rows(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
     """The kept rows of the whole cleaning: one per (device, time), first in file order."""
-    return dedup_keep_first(candidates_of(parse_raw(raw, lo, hi))).drop("n_rows")
+    return kept_from_groups(stage_groups(parse_raw(raw, lo, hi)))
 
 
 def stage_groups(parsed: DataFrame) -> DataFrame:
@@ -119,6 +119,10 @@ def stage_groups(parsed: DataFrame) -> DataFrame:
     null and outlier rows collapse into two groups while every candidate key
     keeps its first row in file order and its row count. Under task retries the
     counts stay exact, since they are data, not accumulators.
+
+    Candidates are picked after the aggregate through an aggregated flag: a
+    filter on the stage itself would be pushed below the parse projection and
+    evaluate every parsing expression a second time.
     """
     is_cand = F.col("stage") == STAGE_CANDIDATE
     first = F.min(F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("temp"), F.col("location")))
@@ -127,13 +131,13 @@ def stage_groups(parsed: DataFrame) -> DataFrame:
             "stage", *[F.when(is_cand, F.col(k)).alias(k) for k in KEY], *ORDER_COLUMNS, "temp", "location"
         )
         .groupBy("stage", *KEY)
-        .agg(first.alias("_first"), F.count(F.lit(1)).alias("n"))
+        .agg(first.alias("_first"), F.count(F.lit(1)).alias("n"), F.max(is_cand).alias("_cand"))
     )
 
 
 def kept_from_groups(groups: DataFrame) -> DataFrame:
     """The kept rows (key, temp, location, source_file, line_no) of :func:`stage_groups`."""
-    return groups.where(F.col("stage") == STAGE_CANDIDATE).select(
+    return groups.where(F.col("_cand")).select(
         *KEY, *[F.col(f"_first.{c}").alias(c) for c in ("temp", "location", *ORDER_COLUMNS)]
     )
 

@@ -80,28 +80,25 @@ def cleaning_report_by_device(parsed: DataFrame, kept: DataFrame) -> DataFrame:
 def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     """Quarantine: one row per (source_file, line_no, reason) with the rows rejected.
 
-    Null and outlier rejections are counted directly. Duplicates per line are
-    the line's candidate copies minus the one kept (if it was kept), which needs
-    only a join of two per-line aggregates on a near-unique key.
+    One aggregate per line (copies of a line are equal, so they share a stage).
+    Null and outlier lines report their copies; a candidate line reports its
+    copies minus the one kept, found by a join with the kept lines on a
+    near-unique key. The stage is read after the aggregate, so no filter is
+    pushed into the parsing expressions.
     """
-    first_two = (
-        parsed.where(F.col("stage").isin(STAGE_NULL, STAGE_OUTLIER))
-        .groupBy("source_file", "line_no", F.col("stage").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    lines = parsed.groupBy("source_file", "line_no").agg(
+        F.max("stage").alias("stage"), F.count(F.lit(1)).alias("n")
     )
-    cand_lines = candidates_of(parsed).groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("n_cand"))
     kept_lines = kept.select("source_file", "line_no", F.lit(1).alias("_kept"))
-    dups = (
-        cand_lines.join(kept_lines, ["source_file", "line_no"], "left")
-        .select(
-            "source_file",
-            "line_no",
-            F.lit(STAGE_DUPLICATE).alias("reason"),
-            (F.col("n_cand") - F.coalesce(F.col("_kept"), F.lit(0))).cast("long").alias("n_rows"),
-        )
-        .where(F.col("n_rows") > 0)
-    )
-    return first_two.unionByName(dups)
+    joined = lines.join(kept_lines, ["source_file", "line_no"], "left")
+    is_cand = F.col("stage") == STAGE_CANDIDATE
+    n_rows = F.when(is_cand, F.col("n") - F.coalesce(F.col("_kept"), F.lit(0))).otherwise(F.col("n"))
+    return joined.select(
+        "source_file",
+        "line_no",
+        F.when(is_cand, F.lit(STAGE_DUPLICATE)).otherwise(F.col("stage")).alias("reason"),
+        n_rows.cast("long").alias("n_rows"),
+    ).where(F.col("n_rows") > 0)
 
 
 def _cause(field: str, missing, bad):

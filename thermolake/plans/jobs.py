@@ -51,7 +51,7 @@ def stage_cleaning(
     path = f"{staging_dir}/stage_groups"
     groups.write.mode("overwrite").parquet(path)
     staged = spark.read.parquet(path)
-    return cleaning.kept_from_groups(staged), reports.report_from_groups(staged.select("stage", *cleaning.KEY, "n"))
+    return cleaning.kept_from_groups(staged), reports.report_from_groups(staged)
 
 
 def load_readings(

@@ -264,8 +264,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_and_kept(spark: SparkSession, data_dir: str):
     parsed = _parsed(spark, data_dir)
-    kept = cleaning.dedup_keep_first(cleaning.candidates_of(parsed)).drop("n_rows")
-    return parsed, kept
+    return parsed, cleaning.kept_from_groups(cleaning.stage_groups(parsed))
 
 
 def cleaning_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

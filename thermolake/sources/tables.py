@@ -16,6 +16,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan has fewer splits than cores.
+
+    Parsing raw text is CPU-bound. A large table arrives in many splits and is
+    left alone; a table stored as a few big row groups would otherwise be
+    parsed by a handful of tasks. Rows are never relied on for order (the order
+    lives in columns), so a round-robin spread is safe.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reading log as landed: one row per CSV data line, all text.
 
@@ -23,7 +37,7 @@ def read_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     out_in. (source_file, line_no) is the file order; copies of a line that
     landed twice share it.
     """
-    return read_table(spark, data_dir, "raw_readings")
+    return spread(read_table(spark, data_dir, "raw_readings"))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
