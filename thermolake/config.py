@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Text values that count as a missing field, compared exactly (case-sensitive,
-# untrimmed). The empty string is missing as well. This is the NA token list of
-# the pandas CSV reader the original exporter was checked with.
+# untrimmed). The empty string is missing as well. These are the tokens pandas'
+# CSV reader treats as missing by default, so exports checked with pandas clean
+# the same way here.
 MISSING_TOKENS = (
     "",
     "#N/A",
@@ -73,9 +74,12 @@ def shared_dir(spark: SparkSession) -> str:
     a fresh local folder is created and installed as the checkpoint folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        return found.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="thermolake-")

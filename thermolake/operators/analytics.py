@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.config import shared_dir
 from thermolake.functions.numeric import round_half_away
 
 
@@ -101,10 +102,13 @@ def device_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> D
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    vectors = hourly_profile_vectors(readings)
+    # One row per device; k-means reads it once per iteration, so it is
+    # materialised in the shared checkpoint folder first.
+    shared_dir(readings.sparkSession)
+    vectors = hourly_profile_vectors(readings).checkpoint(eager=True)
     cols = [f"h{h:02d}" for h in range(24)]
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(vectors)
-    n_devices = features.count()
+    n_devices = vectors.count()
     model = KMeans(k=max(1, min(k, n_devices)), seed=seed, featuresCol="features", predictionCol="cluster").fit(
         features
     )

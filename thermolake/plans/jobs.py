@@ -115,16 +115,31 @@ def repair_table(warehouse: ReadingsWarehouse, lo: float = TEMP_MIN, hi: float =
     warehouse.replace_with(warehouse.spark.read.parquet(staging))
 
 
-def publish_partitioned(spark: SparkSession, readings: DataFrame, root: str, name: str) -> DataFrame:
+def publish_partitioned(
+    spark: SparkSession, readings: DataFrame, root: str, name: str, rows_per_file: int = 1_000_000
+) -> DataFrame:
     """Write readings into date partitions and point the view `name` at them.
 
-    Each publish writes a fresh folder; the view swap is a single catalog step,
-    so readers see the previous content or the new one, never a mix, and a
-    republish replaces instead of adding. Filters on reading_date prune folders.
+    Rows are counted per date first; each date then gets ceil(rows /
+    rows_per_file) writers, chosen by a hash of the id. A quiet date becomes one
+    file and a busy date is split over several tasks, instead of every input
+    task writing a small file into every date. Each publish writes a fresh
+    folder; the view swap is a single catalog step, so readers see the previous
+    content or the new one, never a mix, and a republish replaces instead of
+    adding. Filters on reading_date prune folders.
     """
     folder = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    readings.select(*READING_COLUMNS).withColumn("reading_date", F.to_date("noted_date")).write.partitionBy(
-        "reading_date"
-    ).parquet(folder)
+    dated = readings.select(*READING_COLUMNS).withColumn("reading_date", F.to_date("noted_date"))
+    per_date = dated.groupBy("reading_date").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_writers")
+    )
+    writer = F.pmod(F.xxhash64("id"), F.col("_writers"))
+    (
+        dated.join(per_date, "reading_date")
+        .repartition("reading_date", writer)
+        .drop("_writers")
+        .write.partitionBy("reading_date")
+        .parquet(folder)
+    )
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
     return spark.table(name)

@@ -52,4 +52,4 @@ def read_dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of landed CSV files: source_file, line_no, arrived_at, line."""
-    return read_table(spark, data_dir, "landed_lines")
+    return spread(read_table(spark, data_dir, "landed_lines"))
