@@ -162,3 +162,56 @@ def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
     return out.where(F.col("_bucket") == F.col("_own")).select(
         "id", "device_id", "noted_date", "temp", "n_window", "mean_24h"
     )
+
+
+def latest_marker(df: DataFrame, marker: str, order: Sequence[str], out: str) -> DataFrame:
+    """Add `out`: the latest non-NULL `marker` at or before each row of its device.
+
+    A running maximum inside (device, hour bucket), carried across buckets by
+    the running maximum of the per-bucket summary, so a busy device is never
+    gathered into one task. Markers must grow with the order.
+    """
+    b = df.withColumn("_bucket", time_bucket(F.col(order[0])))
+    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = b.withColumn("_run", F.max(marker).over(in_bucket))
+    carry = (
+        b.groupBy("device_id", "_bucket")
+        .agg(F.max(marker).alias("_bmax"))
+        .withColumn(
+            "_carry",
+            F.max("_bmax").over(
+                Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .drop("_bmax")
+    )
+    joined = running.join(carry, ["device_id", "_bucket"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_run"), F.col("_carry"))).drop("_bucket", "_run", "_carry")
+
+
+def alert_episodes(readings: DataFrame, threshold: float = 40.0) -> DataFrame:
+    """Runs of consecutive readings at or above `threshold`, per device.
+
+    Rows are ordered by (noted_date, id). A hot row whose previous row is cold
+    (or absent) opens an episode; every hot row belongs to the latest opening
+    at or before it. One row per episode: start, end, readings and peak.
+    """
+    base = readings.select("id", "device_id", "noted_date", "temp")
+    prev = with_previous(base, ["noted_date", "id"], ["temp"])
+    hot = F.col("temp") >= threshold
+    opens = hot & (F.col("prev_temp").isNull() | (F.col("prev_temp") < threshold))
+    marked = prev.withColumn("_open", F.when(opens, F.struct("noted_date", "id")))
+    tagged = latest_marker(marked, "_open", ["noted_date", "id"], "_episode").where(hot)
+    return tagged.groupBy("device_id", "_episode").agg(
+        F.max("noted_date").alias("episode_end"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max("temp").alias("peak_temp"),
+    ).select(
+        "device_id",
+        F.col("_episode.noted_date").alias("episode_start"),
+        "episode_end",
+        "n_readings",
+        "peak_temp",
+    )

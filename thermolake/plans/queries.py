@@ -325,6 +325,11 @@ def temp_jumps(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataF
     return sequences.temp_jumps(read_readings(spark, data_dir), limit)
 
 
+def device_alert_episodes(spark: SparkSession, data_dir: str, threshold: float = 40.0) -> DataFrame:
+    """Runs of consecutive readings at or above 40 degrees per device, for maintenance tickets."""
+    return sequences.alert_episodes(read_readings(spark, data_dir), threshold)
+
+
 def device_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 95th percentile of temperature per device."""
     return distribution.device_temp_percentiles(read_readings(spark, data_dir))

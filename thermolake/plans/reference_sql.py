@@ -375,6 +375,17 @@ SELECT lower(trim(device_id)) AS normal_id, count(*) AS n_variants, list_sort(li
        sum(n)::BIGINT AS n_readings
 FROM ids GROUP BY 1 HAVING count(*) >= 2"""
 
+DEVICE_ALERT_EPISODES_SQL = """
+WITH p AS (
+  SELECT *, lag(temp) OVER (PARTITION BY device_id ORDER BY noted_date, id) AS prev FROM temperature_readings),
+m AS (
+  SELECT *, sum(CASE WHEN temp >= 40 AND (prev IS NULL OR prev < 40) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY noted_date, id ROWS UNBOUNDED PRECEDING) AS eid
+  FROM p)
+SELECT device_id, min(noted_date) AS episode_start, max(noted_date) AS episode_end, count(*) AS n_readings,
+       max(temp) AS peak_temp
+FROM m WHERE temp >= 40 GROUP BY device_id, eid"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "cleaning_report": CLEANING_REPORT_SQL,
@@ -428,4 +439,5 @@ BY_QUERY = {
     "ranking_for_saved_filters": RANKING_FOR_SAVED_FILTERS_SQL,
     "daily_series_for_saved_filters": DAILY_SERIES_FOR_SAVED_FILTERS_SQL,
     "device_id_variants": DEVICE_ID_VARIANTS_SQL,
+    "device_alert_episodes": DEVICE_ALERT_EPISODES_SQL,
 }
