@@ -86,9 +86,16 @@ def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     near-unique key. The stage is read after the aggregate, so no filter is
     pushed into the parsing expressions.
     """
-    lines = parsed.groupBy("source_file", "line_no").agg(
-        F.max("stage").alias("stage"), F.count(F.lit(1)).alias("n")
+    # Stages as small integers keep the per-line aggregate a hash aggregate.
+    codes = {STAGE_NULL: 1, STAGE_OUTLIER: 2, STAGE_CANDIDATE: 3}
+    code = F.when(F.col("stage") == STAGE_NULL, 1).when(F.col("stage") == STAGE_OUTLIER, 2).otherwise(3)
+    per_line = parsed.groupBy("source_file", "line_no").agg(
+        F.max(code).alias("_code"), F.count(F.lit(1)).alias("n")
     )
+    stage = F.when(F.col("_code") == codes[STAGE_NULL], F.lit(STAGE_NULL)).when(
+        F.col("_code") == codes[STAGE_OUTLIER], F.lit(STAGE_OUTLIER)
+    ).otherwise(F.lit(STAGE_CANDIDATE))
+    lines = per_line.select("source_file", "line_no", stage.alias("stage"), "n")
     kept_lines = kept.select("source_file", "line_no", F.lit(1).alias("_kept"))
     joined = lines.join(kept_lines, ["source_file", "line_no"], "left")
     is_cand = F.col("stage") == STAGE_CANDIDATE
@@ -101,6 +108,23 @@ def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     ).where(F.col("n_rows") > 0)
 
 
+def quarantine_by_reason_and_day(raw: DataFrame, parsed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rejected raw rows per landing day (date of the file's arrival) and reason.
+
+    Shows exporter health over time: a day with many null rejections points
+    at a broken exporter, many duplicates at re-sent files. n_files counts the
+    files of that day with such rows. The per-file arrival table has one row
+    per file and joins the per-line quarantine on the file name.
+    """
+    arrivals = raw.groupBy("source_file").agg(F.to_date(F.max("arrived_at")).alias("landing_date"))
+    rejected = rejected_rows(parsed, kept)
+    return (
+        rejected.join(arrivals, "source_file")
+        .groupBy("landing_date", "reason")
+        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("source_file").alias("n_files"))
+    )
+
+
 def _cause(field: str, missing, bad):
     return F.struct(F.lit(field).alias("field"), missing.alias("n_missing"), bad.alias("n_unparseable"))
 

@@ -282,6 +282,12 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rejected_rows(*_parsed_and_kept(spark, data_dir))
 
 
+def quarantine_by_reason_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw rows per landing day and reason: exporter health over time."""
+    parsed, kept = _parsed_and_kept(spark, data_dir)
+    return reports.quarantine_by_reason_and_day(read_raw_readings(spark, data_dir), parsed, kept)
+
+
 def null_cause_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per required field, values missing and values that do not parse."""
     return reports.null_cause_counts(read_raw_readings(spark, data_dir))

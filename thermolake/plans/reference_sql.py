@@ -119,6 +119,12 @@ SELECT source_file, line_no, reason, n_rows FROM (
   FROM fates WHERE stage = 'candidate' GROUP BY source_file, line_no)
 WHERE n_rows > 0"""
 
+QUARANTINE_BY_REASON_AND_DAY_SQL = f"""
+WITH r AS ({REJECTED_ROWS_SQL}),
+a AS (SELECT source_file, CAST(max(arrived_at) AS DATE) AS landing_date FROM raw_readings GROUP BY 1)
+SELECT landing_date, reason, sum(n_rows)::BIGINT AS n_rows, count(DISTINCT source_file) AS n_files
+FROM r JOIN a USING (source_file) GROUP BY 1, 2"""
+
 NULL_CAUSE_COUNTS_SQL = f"""
 SELECT 'device_id' AS field, count(*) FILTER (WHERE {_missing('room_id')}) AS n_missing, 0::BIGINT AS n_unparseable
 FROM raw_readings
@@ -397,6 +403,7 @@ BY_QUERY = {
     "cleaning_report_by_file": CLEANING_REPORT_BY_FILE_SQL,
     "cleaning_report_by_device": CLEANING_REPORT_BY_DEVICE_SQL,
     "rejected_rows": REJECTED_ROWS_SQL,
+    "quarantine_by_reason_and_day": QUARANTINE_BY_REASON_AND_DAY_SQL,
     "null_cause_counts": NULL_CAUSE_COUNTS_SQL,
     "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
     "arrival_lag_by_file": ARRIVAL_LAG_BY_FILE_SQL,
