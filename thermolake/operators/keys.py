@@ -39,14 +39,34 @@ def number_in_order(
     within = Window.partitionBy(*bucket_names).orderBy(*order)
     numbered = b.withColumn("_rn", F.row_number().over(within))
     sizes = b.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: small next to the input, so this window is cheap.
     restart_names = bucket_names[: len(restart_by)]
-    running = (
-        Window.partitionBy(*restart_names)
-        .orderBy(*[F.col(n).asc_nulls_first() for n in bucket_names])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.select(*bucket_names, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    # Level 1: offsets of buckets inside their leading group (e.g. blocks of a
+    # file), or inside the restart group.
+    group = restart_names or bucket_names[:1]
+    rest = [n for n in bucket_names if n not in group]
+    if rest:
+        inner = (
+            Window.partitionBy(*group)
+            .orderBy(*[F.col(n).asc_nulls_first() for n in rest])
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        sizes = sizes.withColumn("_in", F.coalesce(F.sum("_n").over(inner), F.lit(0)))
+    else:
+        sizes = sizes.withColumn("_in", F.lit(0).cast("long"))
+    if restart_names:
+        offsets = sizes.select(*bucket_names, F.col("_in").alias("_offset"))
+    else:
+        # Level 2: a running sum over one row per leading group only (e.g. one
+        # row per file), so the single ordered window stays small.
+        totals = sizes.groupBy(*group).agg(F.sum("_n").alias("_tot"))
+        outer = Window.orderBy(*[F.col(n).asc_nulls_first() for n in group]).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        totals = totals.select(
+            *[F.col(n).alias(f"{n}_g") for n in group], F.coalesce(F.sum("_tot").over(outer), F.lit(0)).alias("_out")
+        )
+        joined = sizes.join(totals, [F.col(n).eqNullSafe(F.col(f"{n}_g")) for n in group])
+        offsets = joined.select(*bucket_names, (F.col("_in") + F.col("_out")).alias("_offset"))
     cond = [numbered[n].eqNullSafe(offsets[n]) for n in bucket_names]
     out = numbered.join(offsets, cond, "inner").select(
         numbered["*"], (offsets["_offset"] + numbered["_rn"] + F.lit(start - 1)).cast("long").alias(name)
