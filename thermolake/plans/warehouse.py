@@ -12,12 +12,13 @@ reflects the table's current batches.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.config import DEVICE_ID_MAX_LEN, LOCATION_MAX_LEN, READINGS_TABLE, VIEW_NAMES
+from thermolake.config import DEVICE_ID_MAX_LEN, LOCATION_MAX_LEN, READINGS_TABLE, VIEW_NAMES, local_path
 
 READING_COLUMNS = ("id", "device_id", "noted_date", "temp", "location")
 BATCH_COLUMN = "load_batch"
@@ -93,12 +94,46 @@ class ReadingsWarehouse:
         """Whether the table exists and holds a row; reads at most one row."""
         return self.exists() and not self.spark.table(self.table).select("id").isEmpty()
 
-    def max_id(self) -> int:
-        """The highest id in the table, 0 when empty."""
+    def batches(self) -> list[str]:
+        """Ids of the batches registered in the table (catalog metadata only)."""
         if not self.exists():
+            return []
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
+        return [r[0].split("=", 1)[1] for r in rows]
+
+    def _batch_log(self) -> DataFrame:
+        return self.spark.read.schema(f"{BATCH_COLUMN} string, n_rows bigint, max_id bigint").parquet(
+            f"{self.root}/_batch_log"
+        )
+
+    def max_id(self) -> int:
+        """The highest id in the table, 0 when empty.
+
+        Read from the batch log of registered batches; only registered batches
+        without a log entry (a publish stopped after registering) are scanned,
+        and only their partitions. The table's id column is never read in full.
+        """
+        registered = self.batches()
+        if not registered:
             return 0
-        value = self.spark.table(self.table).agg(F.max("id")).first()[0]
-        return int(value or 0)
+        logged = {}
+        if self._log_exists():
+            for r in self._batch_log().where(F.col(BATCH_COLUMN).isin(registered)).collect():
+                logged[r[BATCH_COLUMN]] = r["max_id"]
+        missing = [b for b in registered if b not in logged]
+        best = max([v for v in logged.values() if v is not None], default=0)
+        if missing:
+            scanned = (
+                self.spark.table(self.table).where(F.col(BATCH_COLUMN).isin(missing)).agg(F.max("id")).first()[0]
+            )
+            best = max(best, int(scanned or 0))
+        return int(best)
+
+    def _log_exists(self) -> bool:
+        path = f"{self.root}/_batch_log"
+        if "://" in path and not path.startswith("file:"):
+            return True
+        return os.path.isdir(local_path(path))
 
     def publish(self, rows: DataFrame) -> str:
         """Append rows as one new batch, visible all at once or not at all.
@@ -106,11 +141,18 @@ class ReadingsWarehouse:
         The insert writes the batch folder through Spark's commit protocol and
         registers the partition only after the job has committed. Device ids
         longer than the column allows fail the write before anything is visible.
-        Returns the batch id.
+        The batch's row count and highest id then go to the batch log, read from
+        the new partition alone. Returns the batch id.
         """
         batch = uuid.uuid4().hex
         staged = rows.select(*READING_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch))
         staged.write.insertInto(self.table)
+        stats = (
+            self.spark.table(self.table)
+            .where(F.col(BATCH_COLUMN) == batch)
+            .agg(F.lit(batch).alias(BATCH_COLUMN), F.count(F.lit(1)).alias("n_rows"), F.max("id").alias("max_id"))
+        )
+        stats.write.mode("append").parquet(f"{self.root}/_batch_log")
         return batch
 
     def replace_with(self, rows: DataFrame) -> None:
