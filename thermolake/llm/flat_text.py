@@ -89,7 +89,7 @@ _powers = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse, kept between blocks of usual size."""
-    if n > _powers.get("n", 0):
+    if n > _powers.get("n", -1):
         size = max(n, BLOCK_BYTES + 1)
         made = []
         for factor in (_BASE, _INVERSE):
@@ -122,5 +122,6 @@ def ordinals(counts: np.ndarray) -> np.ndarray:
 
 def rows(schema: pa.Schema, *columns) -> pa.RecordBatch:
     """A batch of the given columns, cast to the schema."""
-    arrays = [c.cast(f.type) if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c, f.type) for c, f in zip(columns, schema)]
+    columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns]
+    arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -59,7 +59,7 @@ def _buckets(texts: DataFrame) -> DataFrame:
     shared = (parts > 1) & (F.pmod(F.xxhash64("band", "id", F.lit(1)), F.col("n")) < SHARED)
     placed = members.join(met, "band").select("id", F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))).alias("k"), "band")
     placed = placed.select("id", F.xxhash64("band", "k").alias("part"))
-    return placed.join(texts, "id").select("part", "id", "signature").repartition("part").sortWithinPartitions("part")
+    return placed.join(texts, "id").select("part", "id", "signature").repartition("part").sortWithinPartitions("part", "id")
 
 
 def strongest_tree(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
