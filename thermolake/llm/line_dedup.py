@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.llm.groups import stage
+
 
 def _once(value: Column) -> Column:
     """An array to explode as a column of its own, so that lambdas below read it instead of computing it again."""
@@ -43,6 +45,8 @@ def repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     place = F.struct("id", "text_hash", "first")
     # Repeated rows are one place, so they don't make their own lines repeated.
     repeated = found.groupBy("h1", "h2").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept <> other").drop("other")
+    # Stored first, so that the join can split a passage that a large part of the documents have.
+    repeated = stage(repeated, "passages")
     later = found.join(repeated, ["h1", "h2"]).where(~place.eqNullSafe(F.col("kept")))
     covered = later.select("id", "text_hash", F.explode(F.sequence("first", "last")).alias("line"))
     return covered.groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines"))

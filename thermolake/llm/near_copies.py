@@ -53,7 +53,8 @@ def _buckets(texts: DataFrame) -> DataFrame:
     width = 4 * BAND_ROWS
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * width + 1, F.lit(width))))
     members = texts.select(F.explode(keys).alias("band"), "id")
-    met = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored first, so that the join can split a band that a large part of the texts have.
+    met = stage(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
     parts = F.ceil(F.col("n") / CHUNK)
     own = F.pmod(F.xxhash64("id", "band"), parts)
     shared = (parts > 1) & (F.pmod(F.xxhash64("band", "id", F.lit(1)), F.col("n")) < SHARED)

@@ -177,7 +177,8 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     """One row per document: its bytes, bytes and spans removed, and the SHA-256 of what remains."""
     found = _find_stretches(docs)
     again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    shared = stage(found.join(again, "anchor"), "stretches")
+    # Stored first, so that the join can split an anchor that a large part of the rows have.
+    shared = stage(found.join(stage(again, "anchors"), "anchor"), "stretches")
     bodies = shared.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "shape")).alias("at"))
     repeated = _repeated(_cut_out(docs, bodies.select("anchor", "body", "n", "at.*")))
     spans = shared.join(repeated, ["anchor", "body"]).select("doc", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + (LENGTH - 1)).alias("high"))
