@@ -1,10 +1,10 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Vectors are scaled to length one and cut into halves; each half has a codebook of its own,
-and the two codes of a vector name its cell in the product grid. Vectors with a cosine of at
-least the threshold lie within a known distance. For every code of a half, geometry gives
-the least distance at which a vector can have that code, so a traversal of the cells in the
-order of their summed least distances can stop as soon as the limit is passed: every link
+and the two codes of a vector name its cell in the product grid. For every code of a half,
+geometry gives the least distance at which a vector can have that code. A vector visits the
+cells in the order of their summed least distances and stops at a limit, chosen so that of
+partners right at the threshold, in any direction from sampled vectors, the share `RECALL`
 lies in a visited cell. Links are then verified in double precision.
 
 Only vectors with equal, non-null labels are compared. Vectors that are null, empty, zero or
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from thermolake.llm.flat_text import rows
 from thermolake.llm.groups import components, sorted_groups, stage
 
-CODES = 24
+MAX_CODES = 256
+CELL = 200  # vectors per cell to aim at
+RECALL = 0.999
 SAMPLE = 10_000
 PART = 1024
 
@@ -72,6 +74,19 @@ def visited_cells(first: np.ndarray, second: np.ndarray, limit: float) -> np.nda
     return np.stack([one[a[order]], two[b[order]]], 1)
 
 
+def traversal_limit(x: np.ndarray, books: list[np.ndarray], threshold: float, recall: float = RECALL, seed: int = 11) -> float:
+    """Summed least distance within which the share `recall` of partners at the threshold is found."""
+    aside = np.random.default_rng(seed).normal(size=x.shape)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    partner = threshold * x + np.sqrt(1 - threshold**2) * aside
+    half, total = books[0].shape[1], np.zeros(len(x))
+    for book, own, other in ((books[0], x[:, :half], partner[:, :half]), (books[1], x[:, half:], partner[:, half:])):
+        code, _ = least_distances(other, book)
+        total += least_distances(own, book)[1][np.arange(len(x)), code]
+    return float(np.quantile(total, recall))
+
+
 def _spanning(linked: np.ndarray) -> np.ndarray:
     """Links (row, column index) that connect what a matrix of links connects, at most one per row and column."""
     n, m = linked.shape
@@ -135,9 +150,9 @@ def _search(vectors: DataFrame, size: int, threshold: float) -> tuple[DataFrame,
     """Numbers of linked vectors by id, and links that connect all linked vectors."""
     sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vec").toPandas()["vec"]
     x = unit_vectors(np.concatenate([np.asarray(v) for v in sample]), len(sample))
-    books = [fit_codebook(x[:, : size // 2], CODES), fit_codebook(x[:, size // 2 :], CODES)]
-    # Squared distance of unit vectors at the threshold, with room for rounding.
-    placed = stage(_place(vectors, books, 2 - 2 * threshold + 1e-6), "cells")
+    codes = int(min(MAX_CODES, max(2, np.sqrt(vectors.count() / CELL))))
+    books = [fit_codebook(x[:, : size // 2], codes), fit_codebook(x[:, size // 2 :], codes)]
+    placed = stage(_place(vectors, books, traversal_limit(x, books, threshold)), "cells")
     # Cells are compared in blocks of at most about PART by PART vectors.
     cells = placed.groupBy("label", "cell").agg(F.count_if("home").alias("homes"), F.count_if(~F.col("home")).alias("guests")).where("homes > 0 AND guests > 0")
     h, g = (F.ceil(F.col(c) / PART) for c in ("homes", "guests"))
