@@ -89,7 +89,7 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_fea
         own = np.maximum(np.take_along_axis(full, grades[:, None], 1) - np.take_along_axis(full, grades[:, None] + 1, 1), 1e-9)
         ds = (np.take_along_axis(slope, grades[:, None] + 1, 1) - np.take_along_axis(slope, grades[:, None], 1)) / own / len(grades)
         sign = np.where(np.arange(1, top + 1) == grades[:, None], 1.0, 0.0) - np.where(np.arange(1, top + 1) == grades[:, None] + 1, 1.0, 0.0)
-        dl = (sign * slope[:, 1:-1] / own).sum(0) / len(grades)
+        dl = (sign * slope[:, 1:-1] / own).sum(0) / max(1, len(grades))
         after = np.cumsum(dl[::-1])[::-1]
         g = np.concatenate([np.bincount(feature, ds[text, 0], n_features) + ridge * w, after[:1], after[1:] * gaps])
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g**2
