@@ -55,11 +55,12 @@ def test_forecast_matches_least_squares_and_beats_last_value(df, rows):
         for r in rows:
             if r[1] == dev:
                 daily.setdefault(r[2].date(), []).append(r[3])
-        days = sorted(daily)[-28:]
+        days = sorted(daily)
         last = days[-1]
         x = np.array([(d - last).days for d in days], dtype=float)
         y = np.array([np.mean(daily[d]) for d in days])
-        slope, intercept = np.polyfit(x, y, 1)
+        # polyfit squares its weights; a day's weight halves every seven days.
+        slope, intercept = np.polyfit(x, y, 1, w=2 ** (x / 14))
         assert got[dev].predicted_avg_temp == pytest.approx(intercept + slope, abs=0.01)
         assert got[dev].forecast_date == last + dt.timedelta(days=1)
     assert got["tiny"].n_days_used == 1

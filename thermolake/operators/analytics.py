@@ -15,13 +15,12 @@ from thermolake.config import shared_dir
 from thermolake.functions.numeric import round_half_away
 
 
-def reading_anomaly_scores(readings: DataFrame, threshold: float = 3.0, min_baseline: int = 10) -> DataFrame:
+def reading_anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Score each reading against its device's usual temperature at that hour of day.
 
     The baseline of (device, hour) is the mean and population standard
     deviation of all its readings; z_score = (temp - mean) / std. Readings with
-    |z| above the threshold, and a baseline of at least `min_baseline`
-    readings, are flagged. A zero spread gives a NULL score.
+    |z| above the threshold are flagged. A zero spread gives a NULL score.
     """
     hour = F.hour("noted_date").cast("int")
     base = readings.groupBy("device_id", hour.alias("hour_of_day")).agg(
@@ -34,34 +33,34 @@ def reading_anomaly_scores(readings: DataFrame, threshold: float = 3.0, min_base
     return scored.select(
         "id", "device_id", "noted_date", "temp", "hour_of_day", "n_baseline",
         "baseline_mean", "baseline_std", z.alias("z_score"),
-        (F.coalesce(F.abs(z) > threshold, F.lit(False)) & (F.col("n_baseline") >= min_baseline)).alias("is_anomaly"),
+        F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
     )
 
 
-def device_temp_forecast(readings: DataFrame, history_days: int = 28) -> DataFrame:
+def device_temp_forecast(readings: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Per device, the day after its last reading: predicted mean, max and min temperature.
 
-    Over the device's last `history_days` calendar days (relative to its last
-    reading), daily mean, max and min are fitted with a least-squares line on
-    the day index, from aggregated sums only; the line is evaluated one day
-    after the last day. With one usable day the forecast is that day's value.
+    Daily mean, max and min over all of the device's days are fitted with a
+    weighted least-squares line on the day index, from aggregated sums only; a
+    day's weight halves every `half_life_days` before the last reading. The line
+    is evaluated one day after the last day. With one usable day the forecast is that day's value.
     """
     day = F.to_date("noted_date")
     daily = readings.groupBy("device_id", day.alias("d")).agg(
         F.avg("temp").alias("y_mean"), F.max("temp").alias("y_max"), F.min("temp").alias("y_min")
     )
     last = daily.groupBy("device_id").agg(F.max("d").alias("last_day"))
-    recent = daily.join(last, "device_id").withColumn("x", F.datediff("d", "last_day").cast("double")).where(
-        F.col("x") > -history_days
-    )
-    sums = [F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx")]
+    aged = daily.join(last, "device_id").withColumn("x", F.datediff("d", "last_day").cast("double"))
+    aged = aged.withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life_days))
+    wx = F.col("w") * F.col("x")
+    sums = [F.count(F.lit(1)).alias("days"), F.sum("w").alias("n"), F.sum(wx).alias("sx"), F.sum(wx * F.col("x")).alias("sxx")]
     for y in ("y_mean", "y_max", "y_min"):
-        sums += [F.sum(y).alias(f"s_{y}"), F.sum(F.col("x") * F.col(y)).alias(f"sxy_{y}")]
-    fit = recent.groupBy("device_id", "last_day").agg(*sums)
+        sums += [F.sum(F.col("w") * F.col(y)).alias(f"s_{y}"), F.sum(wx * F.col(y)).alias(f"sxy_{y}")]
+    fit = aged.groupBy("device_id", "last_day").agg(*sums)
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
 
     def predict(y: str):
-        slope = F.when(denom != 0, (F.col("n") * F.col(f"sxy_{y}") - F.col("sx") * F.col(f"s_{y}")) / denom).otherwise(
+        slope = F.when(F.col("days") > 1, (F.col("n") * F.col(f"sxy_{y}") - F.col("sx") * F.col(f"s_{y}")) / denom).otherwise(
             F.lit(0.0)
         )
         intercept = (F.col(f"s_{y}") - slope * F.col("sx")) / F.col("n")
@@ -70,7 +69,7 @@ def device_temp_forecast(readings: DataFrame, history_days: int = 28) -> DataFra
     return fit.select(
         "device_id",
         F.date_add("last_day", 1).alias("forecast_date"),
-        F.col("n").alias("n_days_used"),
+        F.col("days").alias("n_days_used"),
         predict("y_mean").alias("predicted_avg_temp"),
         predict("y_max").alias("predicted_max_temp"),
         predict("y_min").alias("predicted_min_temp"),
@@ -108,8 +107,7 @@ def device_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> D
     vectors = hourly_profile_vectors(readings).checkpoint(eager=True)
     cols = [f"h{h:02d}" for h in range(24)]
     features = VectorAssembler(inputCols=cols, outputCol="features").transform(vectors)
-    n_devices = vectors.count()
-    model = KMeans(k=max(1, min(k, n_devices)), seed=seed, featuresCol="features", predictionCol="cluster").fit(
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
         features
     )
     centers = model.clusterCenters()

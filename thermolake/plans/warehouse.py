@@ -140,12 +140,17 @@ class ReadingsWarehouse:
 
         The insert writes the batch folder through Spark's commit protocol and
         registers the partition only after the job has committed. Device ids
-        longer than the column allows fail the write before anything is visible.
+        longer than the column allows, and nulls in required columns, fail the
+        write before anything is visible.
         The batch's row count and highest id then go to the batch log, read from
         the new partition alone. Returns the batch id.
         """
         batch = uuid.uuid4().hex
-        staged = rows.select(*READING_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch))
+        checked = {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
+            for c in ("id", "device_id", "noted_date", "temp")
+        }
+        staged = rows.select(*READING_COLUMNS).withColumns(checked).withColumn(BATCH_COLUMN, F.lit(batch))
         staged.write.insertInto(self.table)
         stats = (
             self.spark.table(self.table)

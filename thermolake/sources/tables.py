@@ -16,28 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan has fewer splits than cores.
-
-    Parsing raw text is CPU-bound. A large table arrives in many splits and is
-    left alone; a table stored as a few big row groups would otherwise be
-    parsed by a handful of tasks. Rows are never relied on for order (the order
-    lives in columns), so a round-robin spread is safe.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw_readings(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """The raw reading log as landed: one row per CSV data line, all text.
 
     Columns: source_file, line_no, arrived_at, id, room_id, noted_date, temp,
     out_in. (source_file, line_no) is the file order; copies of a line that
-    landed twice share it.
+    landed twice share it. Pass `partitions` to spread a table that is stored in
+    too few row groups to be parsed in parallel.
     """
-    return spread(read_table(spark, data_dir, "raw_readings"))
+    raw = read_table(spark, data_dir, "raw_readings")
+    return raw.repartition(partitions) if partitions else raw
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +40,4 @@ def read_dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of landed CSV files: source_file, line_no, arrived_at, line."""
-    return spread(read_table(spark, data_dir, "landed_lines"))
+    return read_table(spark, data_dir, "landed_lines")
