@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermolake.config import new_run_dir
+
 
 def number_in_order(
     df: DataFrame,
@@ -74,6 +76,27 @@ def number_in_order(
     return out.drop(*bucket_names, "_rn")
 
 
+def number_sorted(df: DataFrame, order: Sequence[str], name: str = "id", start: int = 1) -> DataFrame:
+    """Add column `name` = start + rank of the row in `order`, for tables of any size.
+
+    Rows are dealt to tasks by ranges of the order, sorted there and stored with
+    their place in the task. Only the tasks' row counts, one row each, are then
+    summed up to give every range its offset; the rows are not shuffled again.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'numbered')}/rows"
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The generated id counts up from 0 within a task, in its lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    dealt.withColumns({"_range": F.spark_partition_id(), "_place": place}).write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = stored.join(F.broadcast(offsets), "_range")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_place") + start).cast("long").alias(name))
+
+
 def rank_by(
     df: DataFrame,
     order: Sequence[Column],

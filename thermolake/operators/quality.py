@@ -9,7 +9,7 @@ map-side, so a key repeated many times never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.config import ALLOWED_LOCATIONS, DEVICE_ID_MAX_LEN, TEMP_MAX, TEMP_MIN
@@ -50,17 +50,13 @@ def repair_rows(readings: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX)
 
     Out-of-range rows go first (they never claim a key); of the rest, each
     (device, time) keeps its smallest id; locations other than In/Out become
-    NULL. Repairing a repaired table changes nothing.
+    NULL. Repairing a repaired table changes nothing. Further columns stay as they are.
     """
+    others = [c for c in readings.columns if c not in ("id", *KEY)]
     in_range = readings.where(F.col("temp").between(lo, hi))
-    first = in_range.groupBy(*KEY).agg(F.min(F.struct("id", "temp", "location")).alias("_f"))
-    return first.select(
-        F.col("_f.id").alias("id"),
-        "device_id",
-        "noted_date",
-        F.col("_f.temp").alias("temp"),
-        normalize_location(F.col("_f.location")).alias("location"),
-    )
+    first = in_range.groupBy(*KEY).agg(F.min(F.struct("id", *others)).alias("_f"))
+    kept = first.select("_f.id", *KEY, *[f"_f.{c}" for c in others])
+    return kept.withColumn("location", normalize_location(F.col("location")))
 
 
 def device_id_variants(readings: DataFrame) -> DataFrame:
@@ -77,3 +73,36 @@ def device_id_variants(readings: DataFrame) -> DataFrame:
         F.sum("n").alias("n_readings"),
     )
     return grouped.where(F.col("n_variants") >= 2)
+
+
+def compare_with_log(kept: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per (device, time) of the kept log rows or the table, with how the two agree.
+
+    `state` is missing (only in the log), extra (only in the table), equal (some
+    table row has the log row's temperature and location) or differing. Log rows
+    carry their source file and line.
+    """
+    stored = readings.groupBy(*KEY, "temp", "location").agg(F.lit(True).alias("stored"))
+    logged = kept.select(*KEY, F.struct("temp", "location").alias("logged"), "source_file", "line_no")
+    both = logged.join(stored, list(KEY), "full").withColumn("same", F.struct("temp", "location").eqNullSafe(F.col("logged")))
+    # The log has one row per key, so the groups only hold the table's versions of a key.
+    keys = both.groupBy(*KEY).agg(
+        F.max("source_file").alias("source_file"), F.max("line_no").alias("line_no"),
+        F.max("stored").alias("stored"), F.max("same").alias("same"),
+    )
+    state = (
+        F.when(F.col("stored").isNull(), "missing").when(F.col("source_file").isNull(), "extra")
+        .when(F.col("same"), "equal").otherwise("differing")
+    )
+    return keys.select(*KEY, "source_file", "line_no", state.alias("state"))
+
+
+def agreement_by_day(compared: DataFrame) -> DataFrame:
+    """Per calendar day, the keys of log and table, and how many agree, differ or stand on one side only."""
+    def n(*states: str) -> Column:
+        return F.count_if(F.col("state").isin(*states))
+
+    return compared.groupBy(F.to_date("noted_date").alias("reading_date")).agg(
+        n("equal", "differing", "missing").alias("n_log"), n("equal", "differing", "extra").alias("n_table"),
+        n("equal").alias("n_equal"), n("differing").alias("n_differing"), n("missing").alias("n_missing"), n("extra").alias("n_extra"),
+    )

@@ -22,6 +22,7 @@ from thermolake.functions.timeutil import (
     MICROS_PER_SECOND,
     diff_micros,
     epoch_micros,
+    micros_to_ntz,
 )
 
 DEVICE = ("device_id",)
@@ -215,3 +216,56 @@ def alert_episodes(readings: DataFrame, threshold: float = 40.0) -> DataFrame:
         "n_readings",
         "peak_temp",
     )
+
+
+def stuck_runs(readings: DataFrame, min_readings: int = 3, min_hours: float = 24.0) -> DataFrame:
+    """Stretches of at least `min_readings` rows and `min_hours` in which a device repeats one temperature.
+
+    Rows are ordered by (noted_date, id); only another value ends a stretch, silence does not.
+    """
+    prev = with_previous(readings.select("id", "device_id", "noted_date", "temp"), ["noted_date", "id"], ["temp"])
+    opens = ~F.col("temp").eqNullSafe(F.col("prev_temp"))
+    marked = prev.withColumn("_open", F.when(opens, F.struct("noted_date", "id")))
+    runs = latest_marker(marked, "_open", ["noted_date", "id"], "_run_of").groupBy("device_id", "_run_of").agg(
+        F.max("noted_date").alias("run_end"), F.count(F.lit(1)).alias("n_readings"), F.max("temp").alias("temp")
+    )
+    runs = runs.select("device_id", F.col("_run_of.id").alias("first_id"), F.col("_run_of.noted_date").alias("run_start"), "run_end", "n_readings", "temp")
+    return runs.where((F.col("n_readings") >= min_readings) & (_diff_micros("run_end", "run_start") >= F.lit(min_hours * MICROS_PER_HOUR)))
+
+
+def indoor_outdoor_difference(readings: DataFrame, max_age_minutes: float = 60.0) -> DataFrame:
+    """Each indoor reading beside the outdoor one its device last reported, at most `max_age_minutes` before.
+
+    Outdoor readings of the same minute count as reported before; of several at
+    one time the largest id is used. Indoor readings without one are left out.
+    """
+    placed = readings.where(F.col("location").isin("In", "Out")).withColumn("_inside", F.col("location") == "In")
+    marked = placed.withColumn("_seen", F.when(~F.col("_inside"), F.struct("noted_date", "id", "temp")))
+    inside = latest_marker(marked, "_seen", ["noted_date", "_inside", "id"], "_out").where("_inside")
+    age = diff_micros(F.col("noted_date"), F.col("_out.noted_date"))
+    return inside.where(age <= F.lit(max_age_minutes * MICROS_PER_MINUTE)).select(
+        "id", "device_id", "noted_date", "temp",
+        F.col("_out.id").alias("outdoor_id"), F.col("_out.temp").alias("outdoor_temp"), (F.col("temp") - F.col("_out.temp")).alias("difference"),
+    )
+
+
+def hourly_series(readings: DataFrame, max_gap_hours: int = 24) -> DataFrame:
+    """Mean temperature per device and clock hour, with short gaps filled on a straight line.
+
+    Empty hours are filled where the hours with readings around them start at most
+    `max_gap_hours` apart; filled hours have no readings.
+    """
+    hour = F.floor(epoch_micros(F.col("noted_date")) / F.lit(MICROS_PER_HOUR))
+    hours = readings.groupBy("device_id", hour.alias("_h")).agg(F.count(F.lit(1)).alias("n"), F.avg("temp").alias("value"))
+    hours = hours.withColumn("hour_start", micros_to_ntz(F.col("_h") * MICROS_PER_HOUR))
+    prev = with_previous(hours, ["hour_start"], ["_h", "value"], width_micros=32 * MICROS_PER_DAY)
+    near = F.col("_h") - F.col("prev__h") <= max_gap_hours
+    filled = prev.withColumn("_at", F.explode(F.sequence(F.when(near, F.col("prev__h") + 1).otherwise(F.col("_h")), F.col("_h"))))
+    own = F.col("_at") == F.col("_h")
+    part = (F.col("_at") - F.col("prev__h")) / (F.col("_h") - F.col("prev__h"))
+    return filled.select(
+        "device_id",
+        micros_to_ntz(F.col("_at") * MICROS_PER_HOUR).alias("hour_start"),
+        F.when(own, F.col("n")).otherwise(0).cast("long").alias("n_readings"),
+        F.when(own, F.col("value")).otherwise(F.col("prev_value") + (F.col("value") - F.col("prev_value")) * part).alias("temp"),
+    )

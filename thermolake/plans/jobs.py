@@ -1,10 +1,9 @@
 """Load, append, merge, repair and publish jobs on the readings warehouse.
 
-The load is staged: one pass over the raw rows (scan, parse, one shuffle on
-(stage, device, time)) writes a staging table of kept rows plus the null and
-outlier counts. Everything after that (report, ids, publish) reads the staging
-table, so the raw input is scanned once, lineage is cut at a durable folder,
-and a lost executor only re-runs tasks of the current stage.
+Cleaning is staged: one pass over the raw rows writes them parsed, each with the
+stage that rejects it, and one aggregate over those gives the kept rows. Everything
+after that (report, rejected lines, ids, publish) reads the staged tables, so the
+raw input is scanned once, and a lost executor only re-runs tasks of the current step.
 """
 
 from __future__ import annotations
@@ -18,11 +17,9 @@ from pyspark.sql import functions as F
 
 from thermolake.config import TEMP_MAX, TEMP_MIN
 from thermolake.operators import cleaning, reports
-from thermolake.operators.keys import number_in_order
-from thermolake.plans.warehouse import READING_COLUMNS, ReadingsWarehouse
-
-# Lines per numbering bucket; one bucket is numbered inside one task.
-LINE_BLOCK = 1 << 16
+from thermolake.operators.keys import number_sorted
+from thermolake.operators.quality import repair_rows
+from thermolake.plans.warehouse import READING_COLUMNS, ReadingsWarehouse, new_batch
 
 
 @dataclass
@@ -35,23 +32,31 @@ class LoadResult:
 
 def number_kept_rows(kept: DataFrame, start: int = 1) -> DataFrame:
     """Ids start, start+1, ... over kept rows in file order (source_file, line_no)."""
-    return number_in_order(
-        kept,
-        order=[F.col("source_file"), F.col("line_no")],
-        buckets=[F.col("source_file"), F.floor(F.col("line_no") / LINE_BLOCK)],
-        start=start,
-    )
+    return number_sorted(kept, cleaning.ORDER_COLUMNS, start=start)
+
 
+def clean_batch(
+    warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX
+) -> tuple[str, DataFrame]:
+    """Clean raw rows for a batch that is still to be published; returns its id and the kept rows.
+
+    The cleaning report and the rejected lines are stored under the batch id. They
+    count once the batch is published, so a run stopped before that leaves no trace
+    in them, and a published batch always has both.
+    """
+    batch = new_batch()
+    staging = f"{warehouse.root}/_staging/{batch}"
+    parsed = _stored(cleaning.parse_raw(raw, lo, hi), f"{staging}/parsed")
+    groups = _stored(cleaning.stage_groups(parsed), f"{staging}/stage_groups")
+    kept = cleaning.kept_from_groups(groups)
+    warehouse.write_output("cleaning_report", batch, reports.report_from_groups(groups))
+    warehouse.write_output("quarantine", batch, reports.rejected_rows(parsed, kept))
+    return batch, kept
 
-def stage_cleaning(
-    spark: SparkSession, raw: DataFrame, staging_dir: str, lo: float = TEMP_MIN, hi: float = TEMP_MAX
-) -> tuple[DataFrame, DataFrame]:
-    """Run the cleaning once and stage it; returns (kept rows, cleaning report)."""
-    groups = cleaning.stage_groups(cleaning.parse_raw(raw, lo, hi))
-    path = f"{staging_dir}/stage_groups"
-    groups.write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
-    return cleaning.kept_from_groups(staged), reports.report_from_groups(staged)
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def load_readings(
@@ -59,60 +64,41 @@ def load_readings(
     read_raw: Callable[[], DataFrame],
     lo: float = TEMP_MIN,
     hi: float = TEMP_MAX,
-    quarantine: bool = True,
 ) -> LoadResult:
     """The load job: create the table if absent, refresh the views, load once.
 
     The guard runs before the source is even opened: if the table holds any row,
     nothing is read or written. Otherwise the raw rows are cleaned, numbered
     1..N in file order after the highest id in the table, and published as one
-    batch. The cleaning report (and the quarantine of rejected lines) are
-    written beside the table after the publish succeeded.
+    batch, with its cleaning report and rejected lines.
     """
-    spark = warehouse.spark
     warehouse.create_table()
     warehouse.register_views()
     if warehouse.has_rows():
         return LoadResult(False, warehouse.rows().count(), None, None)
-    raw = read_raw()
-    staging = f"{warehouse.root}/_staging/{uuid.uuid4().hex}"
-    kept, report = stage_cleaning(spark, raw, staging, lo, hi)
-    numbered = number_kept_rows(kept, start=warehouse.max_id() + 1)
-    batch = warehouse.publish(numbered)
-    report.withColumn("load_batch", F.lit(batch)).write.mode("append").parquet(f"{warehouse.root}/cleaning_report")
-    if quarantine:
-        parsed = cleaning.parse_raw(raw, lo, hi)
-        reports.rejected_rows(parsed, kept).withColumn("load_batch", F.lit(batch)).write.mode("append").parquet(
-            f"{warehouse.root}/quarantine"
-        )
-    return LoadResult(True, 0, batch, spark.read.parquet(f"{warehouse.root}/cleaning_report").where(
-        F.col("load_batch") == batch).drop("load_batch"))
-
-
-def append_readings(warehouse: ReadingsWarehouse, kept: DataFrame) -> str:
+    batch, kept = clean_batch(warehouse, read_raw(), lo, hi)
+    append_readings(warehouse, kept, batch)
+    return LoadResult(True, 0, batch, warehouse.read_output("cleaning_report").where(F.col("load_batch") == batch).drop("load_batch"))
+
+
+def append_readings(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
     """Append kept rows as one batch, ids continuing after the highest used id, in file order."""
-    return warehouse.publish(number_kept_rows(kept, start=warehouse.max_id() + 1))
+    return warehouse.publish(number_kept_rows(kept, start=warehouse.max_id() + 1), batch)
 
 
-def merge_new_readings(warehouse: ReadingsWarehouse, kept: DataFrame) -> str:
+def merge_new_readings(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
     """Insert the kept rows whose (device, time) the table lacks; existing rows stay.
 
     The anti-join shuffles both sides on the key; the table side contributes
     only its two key columns. Merging the same rows again inserts nothing.
     """
     existing = warehouse.rows().select(*cleaning.KEY)
-    new = kept.join(existing, list(cleaning.KEY), "left_anti")
-    return warehouse.publish(number_kept_rows(new, start=warehouse.max_id() + 1))
+    return append_readings(warehouse, kept.join(existing, list(cleaning.KEY), "left_anti"), batch)
 
 
 def repair_table(warehouse: ReadingsWarehouse, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> None:
-    """Rewrite the table to meet the load rules again, replacing it in one swap."""
-    from thermolake.operators.quality import repair_rows
-
-    repaired = repair_rows(warehouse.rows(), lo, hi)
-    staging = f"{warehouse.root}/_staging/{uuid.uuid4().hex}/repaired"
-    repaired.write.parquet(staging)
-    warehouse.replace_with(warehouse.spark.read.parquet(staging))
+    """Rewrite the table to meet the load rules again, replacing it in one step."""
+    warehouse.replace_with(lambda rows: repair_rows(rows, lo, hi))
 
 
 def publish_partitioned(
@@ -135,7 +121,8 @@ def publish_partitioned(
     )
     writer = F.pmod(F.xxhash64("id"), F.col("_writers"))
     (
-        dated.join(per_date, "reading_date")
+        # One row per day.
+        dated.join(F.broadcast(per_date), "reading_date")
         .repartition("reading_date", writer)
         .drop("_writers")
         .write.partitionBy("reading_date")

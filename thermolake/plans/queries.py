@@ -9,11 +9,13 @@ their files in a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+import warnings
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.config import VIEW_NAMES, new_run_dir
+from thermolake.config import READINGS_TABLE, VIEW_NAMES, new_run_dir, table_path
 from thermolake.operators import (
     analytics,
     cleaning,
@@ -27,7 +29,7 @@ from thermolake.operators import (
     sequences,
 )
 from thermolake.plans import jobs
-from thermolake.plans.warehouse import AttachedViews, ReadingsWarehouse
+from thermolake.plans.warehouse import ReadingsWarehouse, read_stored_view, register_stored_views
 from thermolake.sources import csv_files
 from thermolake.sources.tables import (
     read_dashboard_filters,
@@ -278,8 +280,10 @@ def cleaning_report_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected raw lines with the stage that rejected them."""
-    return reports.rejected_rows(*_parsed_and_kept(spark, data_dir))
+    """Rejected raw lines with the stage that rejected them, as the load job stores them beside the table."""
+    wh = ReadingsWarehouse(spark, new_run_dir(spark, "ingest"))
+    jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir))
+    return wh.read_output("quarantine").drop("load_batch")
 
 
 def quarantine_by_reason_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +340,21 @@ def device_alert_episodes(spark: SparkSession, data_dir: str, threshold: float =
     return sequences.alert_episodes(read_readings(spark, data_dir), threshold)
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frozen sensors: a day or more of exactly the same temperature."""
+    return sequences.stuck_runs(read_readings(spark, data_dir))
+
+
+def indoor_outdoor_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each indoor reading is from the outdoor one its device last reported."""
+    return sequences.indoor_outdoor_difference(read_readings(spark, data_dir))
+
+
+def fill_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An even hourly series per device, gaps of up to a day filled, as input for forecasts."""
+    return sequences.hourly_series(read_readings(spark, data_dir))
+
+
 def device_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 95th percentile of temperature per device."""
     return distribution.device_temp_percentiles(read_readings(spark, data_dir))
@@ -364,6 +383,20 @@ def check_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_readings_table(read_readings(spark, data_dir))
 
 
+def reconcile_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Day by day, whether the readings table holds what the raw log should have given.
+
+    The missing and differing readings are written to the folder `to_reload` under
+    `root`, with their source file and line.
+    """
+    root = root or new_run_dir(spark, "reconcile")
+    kept = cleaning.kept_rows(read_raw_readings(spark, data_dir))
+    quality.compare_with_log(kept, read_readings(spark, data_dir)).write.parquet(f"{root}/compared")
+    compared = spark.read.parquet(f"{root}/compared")
+    compared.where(F.col("state").isin("missing", "differing")).write.parquet(f"{root}/to_reload")
+    return quality.agreement_by_day(compared)
+
+
 def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device ids differing only in case or outer white space."""
     return quality.device_id_variants(read_readings(spark, data_dir))
@@ -392,35 +425,26 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- saved selections
 
 
-def _filters_and_views(spark: SparkSession, data_dir: str):
-    views = AttachedViews(spark, read_readings(spark, data_dir))
-    return read_dashboard_filters(spark, data_dir), views
-
-
 def dashboard_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered dashboard figures for every saved selection at once."""
-    filters, views = _filters_and_views(spark, data_dir)
-    return selections.dashboard_for_saved_filters(
-        filters, views.read_view("device_summary"), views.read_view("daily_range")
-    )
+    devices, _, days = _views(spark, data_dir)
+    return selections.dashboard_for_saved_filters(read_dashboard_filters(spark, data_dir), devices, days)
 
 
 def has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, whether its filters leave rows to show."""
-    filters, views = _filters_and_views(spark, data_dir)
-    return selections.has_data(filters, views.read_view("device_summary"), views.read_view("daily_range"))
+    devices, _, days = _views(spark, data_dir)
+    return selections.has_data(read_dashboard_filters(spark, data_dir), devices, days)
 
 
 def ranking_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hottest-first device ranking of every saved selection."""
-    filters, views = _filters_and_views(spark, data_dir)
-    return selections.ranking_for_saved_filters(filters, views.read_view("device_summary"))
+    return selections.ranking_for_saved_filters(read_dashboard_filters(spark, data_dir), device_summary(spark, data_dir))
 
 
 def daily_series_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series inside every saved selection's period."""
-    filters, views = _filters_and_views(spark, data_dir)
-    return selections.daily_series_for_saved_filters(filters, views.read_view("daily_range"))
+    return selections.daily_series_for_saved_filters(read_dashboard_filters(spark, data_dir), daily_range(spark, data_dir))
 
 
 # ---------------------------------------------------------------- views and warehouse jobs
@@ -428,31 +452,30 @@ def daily_series_for_saved_filters(spark: SparkSession, data_dir: str) -> DataFr
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the three views over the readings table; one row per view with its row count."""
-    views = AttachedViews(spark, read_readings(spark, data_dir))
-    parts = [
-        views.read_view(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("view_name"), "n_rows")
+    register_stored_views(spark, table_path(data_dir, READINGS_TABLE))
+    counts = [
+        read_stored_view(spark, name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("n_rows"))
         for name in VIEW_NAMES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_view(spark: SparkSession, data_dir: str, view_name: str) -> DataFrame:
     """Rows of one registered view by name; other names raise ValueError."""
-    return AttachedViews(spark, read_readings(spark, data_dir)).read_view(view_name)
+    register_stored_views(spark, table_path(data_dir, READINGS_TABLE))
+    return read_stored_view(spark, view_name)
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard figure with default selections, from the views and the table count."""
-    views = AttachedViews(spark, read_readings(spark, data_dir))
-    return dashboard.dashboard_snapshot(
-        views.read_view("device_summary"),
-        views.read_view("hourly_profile"),
-        views.read_view("daily_range"),
-        views.count_rows(),
-    )
+    """Every dashboard figure with default selections, from the views and the table count.
+
+    Without readings there is no row, and a warning says so.
+    """
+    readings = read_readings(spark, data_dir)
+    if readings.isEmpty():
+        warnings.warn("the dashboard has no data: the readings table is empty", stacklevel=2)
+    register_stored_views(spark, table_path(data_dir, READINGS_TABLE))
+    return dashboard.dashboard_snapshot(*[read_stored_view(spark, name) for name in VIEW_NAMES], readings.agg(F.count(F.lit(1)).alias("n_readings")))
 
 
 def ingest_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -393,7 +393,44 @@ SELECT device_id, min(noted_date) AS episode_start, max(noted_date) AS episode_e
 FROM m WHERE temp >= 40 GROUP BY device_id, eid"""
 
 # Query name -> reference SQL.
+STUCK_SENSOR_RUNS_SQL = """
+WITH p AS (SELECT *, lag(temp) OVER (PARTITION BY device_id ORDER BY noted_date, id) AS before FROM temperature_readings),
+r AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR before <> temp) OVER (PARTITION BY device_id ORDER BY noted_date, id) AS run FROM p)
+SELECT device_id, arg_min(id, (noted_date, id)) AS first_id, min(noted_date) AS run_start, max(noted_date) AS run_end,
+       count(*) AS n_readings, min(temp) AS temp
+FROM r GROUP BY device_id, run HAVING count(*) >= 3 AND max(noted_date) - min(noted_date) >= INTERVAL 24 HOURS"""
+
+INDOOR_OUTDOOR_DIFFERENCE_SQL = """
+SELECT i.id, i.device_id, i.noted_date, any_value(i.temp) AS temp, arg_max(o.id, (o.noted_date, o.id)) AS outdoor_id,
+       arg_max(o.temp, (o.noted_date, o.id)) AS outdoor_temp, any_value(i.temp) - arg_max(o.temp, (o.noted_date, o.id)) AS difference
+FROM temperature_readings i JOIN temperature_readings o
+  ON o.device_id = i.device_id AND o.noted_date BETWEEN i.noted_date - INTERVAL 60 MINUTES AND i.noted_date
+WHERE i.location = 'In' AND o.location = 'Out' GROUP BY i.id, i.device_id, i.noted_date"""
+
+FILL_HOURLY_SERIES_SQL = """
+WITH h AS (SELECT device_id, date_trunc('hour', noted_date) AS h, count(*) AS n, avg(temp) AS v FROM temperature_readings GROUP BY 1, 2),
+p AS (SELECT *, lead(h) OVER w AS next_h, lead(v) OVER w AS next_v FROM h WINDOW w AS (PARTITION BY device_id ORDER BY h)),
+g AS (SELECT *, date_diff('hour', h, next_h) AS gap FROM p)
+SELECT device_id, h AS hour_start, n AS n_readings, v AS temp FROM g
+UNION ALL
+SELECT device_id, h + to_hours(k), 0, v + (next_v - v) * k / gap FROM g, range(1, 24) s(k) WHERE gap <= 24 AND k < gap"""
+
+RECONCILE_READINGS_SQL = f"""
+WITH {PARSED_RAW_CTE},
+t AS (SELECT device_id, noted_date, list((temp, coalesce(location, '-'))) AS versions FROM temperature_readings GROUP BY 1, 2),
+b AS (SELECT coalesce(k.noted_date, t.noted_date) AS noted_date, k.device_id IS NOT NULL AS l, t.device_id IS NOT NULL AS s,
+             coalesce(list_contains(versions, (k.temp, coalesce(k.location, '-'))), false) AS same
+      FROM kept k FULL JOIN t ON k.device_id = t.device_id AND k.noted_date = t.noted_date)
+SELECT CAST(noted_date AS DATE) AS reading_date, count(*) FILTER (WHERE l) AS n_log, count(*) FILTER (WHERE s) AS n_table,
+       count(*) FILTER (WHERE l AND s AND same) AS n_equal, count(*) FILTER (WHERE l AND s AND NOT same) AS n_differing,
+       count(*) FILTER (WHERE l AND NOT s) AS n_missing, count(*) FILTER (WHERE s AND NOT l) AS n_extra
+FROM b GROUP BY 1"""
+
 BY_QUERY = {
+    "stuck_sensor_runs": STUCK_SENSOR_RUNS_SQL,
+    "indoor_outdoor_difference": INDOOR_OUTDOOR_DIFFERENCE_SQL,
+    "fill_hourly_series": FILL_HOURLY_SERIES_SQL,
+    "reconcile_readings": RECONCILE_READINGS_SQL,
     "cleaning_report": CLEANING_REPORT_SQL,
     "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
     "drop_null_required": DROP_NULL_REQUIRED_SQL,

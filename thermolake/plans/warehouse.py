@@ -1,27 +1,33 @@
 """The readings table, its views, and all-or-nothing publishing.
 
-The table is a Parquet catalog table partitioned by ``load_batch``. Every
-publish writes one new batch folder and registers it as a partition in a single
-catalog step; until then the folder is invisible to readers. A run stopped
-halfway therefore publishes nothing, and the load-once guard, which counts only
+Readers use one stable name, a view over the current version of the table. A
+version is a typed Parquet table partitioned by ``load_batch``. Every publish
+writes one new batch folder and registers it as a partition in a single catalog
+step; until then the folder is invisible to readers. A run stopped halfway
+therefore publishes nothing, and the load-once guard, which counts only
 registered rows, sees no partial load. Appends never rewrite existing batches.
 
-The three views are stored as SQL over the table, so reading a view always
-reflects the table's current batches.
+A change to stored rows writes a whole new version and then points the stable
+name at it, again in a single catalog step.
+
+What belongs to a batch (its log entry, cleaning report, rejected lines) is kept
+in folders by batch id and counts only once the batch is registered, so it can be
+written before the publish.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.config import DEVICE_ID_MAX_LEN, LOCATION_MAX_LEN, READINGS_TABLE, VIEW_NAMES, local_path
+from thermolake.config import DEVICE_ID_MAX_LEN, LOCATION_MAX_LEN, READINGS_TABLE, VIEW_NAMES
 
 READING_COLUMNS = ("id", "device_id", "noted_date", "temp", "location")
 BATCH_COLUMN = "load_batch"
+LOG_SCHEMA = f"{BATCH_COLUMN} string, n_rows bigint, max_id bigint"
 
 
 def _rounded(expr: str, digits: int = 2) -> str:
@@ -48,6 +54,17 @@ def view_sql(table: str) -> dict[str, str]:
     }
 
 
+def _allowed(name: str) -> str:
+    if not isinstance(name, str) or name not in VIEW_NAMES:
+        raise ValueError(f"unknown view: {name!r}; allowed: {', '.join(VIEW_NAMES)}")
+    return name
+
+
+def new_batch() -> str:
+    """The id of a batch to be published."""
+    return uuid.uuid4().hex
+
+
 class ReadingsWarehouse:
     """A database holding the readings table and its views, rooted at a shared folder."""
 
@@ -56,7 +73,6 @@ class ReadingsWarehouse:
         self.root = root.rstrip("/")
         self.database = database or f"thermolake_{uuid.uuid4().hex[:10]}"
         self.table = f"{self.database}.{READINGS_TABLE}"
-        self.table_dir = f"{self.root}/{READINGS_TABLE}"
 
     # ------------------------------------------------------------ table
 
@@ -74,17 +90,30 @@ class ReadingsWarehouse:
         self.create_database()
         if self.exists():
             return False
+        # An empty log, so that later reads find its folder on any storage.
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/batch_log")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.table} AS SELECT * FROM {self._new_version()}")
+        return True
+
+    def _new_version(self) -> str:
+        """Create an empty version of the table that no reader sees yet."""
+        name = f"{READINGS_TABLE}_{uuid.uuid4().hex[:12]}"
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table} (
+            f"""CREATE TABLE {self.database}.{name} (
                 id BIGINT NOT NULL,
                 device_id VARCHAR({DEVICE_ID_MAX_LEN}) NOT NULL,
                 noted_date TIMESTAMP_NTZ NOT NULL,
                 temp DOUBLE NOT NULL,
                 location VARCHAR({LOCATION_MAX_LEN}),
                 {BATCH_COLUMN} STRING)
-            USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.table_dir}'"""
+            USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.root}/{name}'"""
         )
-        return True
+        return f"{self.database}.{name}"
+
+    def current_version(self) -> str:
+        """The table behind the stable name."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}")
+        return described.where("col_name = 'View Text'").first()["data_type"].split()[-1]
 
     def rows(self) -> DataFrame:
         """The table's rows, without the batch column."""
@@ -94,48 +123,34 @@ class ReadingsWarehouse:
         """Whether the table exists and holds a row; reads at most one row."""
         return self.exists() and not self.spark.table(self.table).select("id").isEmpty()
 
-    def batches(self) -> list[str]:
-        """Ids of the batches registered in the table (catalog metadata only)."""
-        if not self.exists():
-            return []
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
-        return [r[0].split("=", 1)[1] for r in rows]
+    def batches(self) -> DataFrame:
+        """Ids of the batches registered in the table, from the catalog alone."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.current_version()}")
+        return partitions.select(F.substring_index("partition", "=", -1).alias(BATCH_COLUMN))
 
-    def _batch_log(self) -> DataFrame:
-        return self.spark.read.schema(f"{BATCH_COLUMN} string, n_rows bigint, max_id bigint").parquet(
-            f"{self.root}/_batch_log"
-        )
+    def write_output(self, name: str, batch: str, rows: DataFrame) -> None:
+        """Store what belongs to a batch beside the table; it counts once the batch is published."""
+        rows.write.parquet(f"{self.root}/{name}/{BATCH_COLUMN}={batch}")
+
+    def read_output(self, name: str) -> DataFrame:
+        """What was stored under `name` for all published batches, with their ids."""
+        return self.spark.read.parquet(f"{self.root}/{name}").join(self.batches(), BATCH_COLUMN, "left_semi")
 
     def max_id(self) -> int:
-        """The highest id in the table, 0 when empty.
+        """The highest id used so far, 0 when there is none.
 
-        Read from the batch log of registered batches; only registered batches
-        without a log entry (a publish stopped after registering) are scanned,
-        and only their partitions. The table's id column is never read in full.
+        Read from the batch log. Only batches without an entry (a publish stopped
+        right after registering) are scanned, and only their partitions.
         """
-        registered = self.batches()
-        if not registered:
-            return 0
-        logged = {}
-        if self._log_exists():
-            for r in self._batch_log().where(F.col(BATCH_COLUMN).isin(registered)).collect():
-                logged[r[BATCH_COLUMN]] = r["max_id"]
-        missing = [b for b in registered if b not in logged]
-        best = max([v for v in logged.values() if v is not None], default=0)
-        if missing:
-            scanned = (
-                self.spark.table(self.table).where(F.col(BATCH_COLUMN).isin(missing)).agg(F.max("id")).first()[0]
-            )
-            best = max(best, int(scanned or 0))
-        return int(best)
-
-    def _log_exists(self) -> bool:
-        path = f"{self.root}/_batch_log"
-        if "://" in path and not path.startswith("file:"):
-            return True
-        return os.path.isdir(local_path(path))
-
-    def publish(self, rows: DataFrame) -> str:
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/batch_log")
+        best = log.join(self.batches(), BATCH_COLUMN, "left_semi").agg(F.max("max_id")).first()[0] or 0
+        unlogged = [r[0] for r in self.batches().join(log, BATCH_COLUMN, "left_anti").collect()]
+        if unlogged:
+            scanned = self.spark.table(self.table).where(F.col(BATCH_COLUMN).isin(unlogged)).agg(F.max("id")).first()[0]
+            best = max(best, scanned or 0)
+        return best
+
+    def publish(self, rows: DataFrame, batch: str | None = None) -> str:
         """Append rows as one new batch, visible all at once or not at all.
 
         The insert writes the batch folder through Spark's commit protocol and
@@ -145,39 +160,35 @@ class ReadingsWarehouse:
         The batch's row count and highest id then go to the batch log, read from
         the new partition alone. Returns the batch id.
         """
-        batch = uuid.uuid4().hex
-        checked = {
-            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
-            for c in ("id", "device_id", "noted_date", "temp")
-        }
-        staged = rows.select(*READING_COLUMNS).withColumns(checked).withColumn(BATCH_COLUMN, F.lit(batch))
-        staged.write.insertInto(self.table)
+        batch = batch or new_batch()
+        self._insert(rows.withColumn(BATCH_COLUMN, F.lit(batch)), self.current_version())
         stats = (
             self.spark.table(self.table)
             .where(F.col(BATCH_COLUMN) == batch)
             .agg(F.lit(batch).alias(BATCH_COLUMN), F.count(F.lit(1)).alias("n_rows"), F.max("id").alias("max_id"))
         )
-        stats.write.mode("append").parquet(f"{self.root}/_batch_log")
+        stats.write.mode("append").parquet(f"{self.root}/batch_log")
         return batch
 
-    def replace_with(self, rows: DataFrame) -> None:
-        """Replace every row of the table by `rows`.
+    def _insert(self, rows: DataFrame, version: str) -> None:
+        checked = {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
+            for c in ("id", "device_id", "noted_date", "temp")
+        }
+        rows.select(*READING_COLUMNS, BATCH_COLUMN).withColumns(checked).write.insertInto(version)
+
+    def replace_with(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by `change` of its rows, which carry their batch id.
 
-        The new rows are written and committed as a new table first; the swap
-        is then a rename in the catalog. Readers see the old table or the new
-        one, never a mix.
+        The result is written as a new version first. One catalog step then points
+        the stable name at it: readers see the old rows or the new ones, never a
+        mix or nothing, and the views follow. The files of the old version stay for
+        readers that still use them; its folder can be deleted when none do.
         """
-        new_db_table = f"{self.database}.{READINGS_TABLE}_{uuid.uuid4().hex[:8]}"
-        new_dir = f"{self.root}/{READINGS_TABLE}_{uuid.uuid4().hex[:8]}"
-        self.spark.sql(
-            f"CREATE TABLE {new_db_table} LIKE {self.table} LOCATION '{new_dir}'"
-        )
-        rows.select(*READING_COLUMNS).withColumn(BATCH_COLUMN, F.lit(uuid.uuid4().hex)).write.insertInto(new_db_table)
-        old = f"{self.database}.{READINGS_TABLE}_old_{uuid.uuid4().hex[:8]}"
-        self.spark.sql(f"ALTER TABLE {self.table} RENAME TO {old}")
-        self.spark.sql(f"ALTER TABLE {new_db_table} RENAME TO {self.table}")
-        self.table_dir = new_dir
-        self.register_views()
+        old, new = self.current_version(), self._new_version()
+        self._insert(change(self.spark.table(self.table)), new)
+        self.spark.sql(f"ALTER VIEW {self.table} AS SELECT * FROM {new}")
+        self.spark.sql(f"DROP TABLE {old}")
 
     # ------------------------------------------------------------ views
 
@@ -189,35 +200,22 @@ class ReadingsWarehouse:
 
     def read_view(self, name: str) -> DataFrame:
         """Rows of one registered view; any name outside the three is refused."""
-        if not isinstance(name, str) or name not in VIEW_NAMES:
-            raise ValueError(f"unknown view: {name!r}; allowed: {', '.join(VIEW_NAMES)}")
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(f"{self.database}.{_allowed(name)}")
 
     def count_rows(self) -> DataFrame:
         """One row: the table's row count (the dashboard's total)."""
         return self.spark.table(self.table).agg(F.count(F.lit(1)).alias("n_readings"))
 
 
-class AttachedViews:
-    """The three views as temporary views over readings that are already stored.
+def register_stored_views(spark: SparkSession, path: str) -> None:
+    """Create or replace the three views, under their own names in the current database, over readings stored at `path`.
 
-    Used by read-only jobs (dashboards, audits) that run against an existing
-    table or folder without taking over its management.
+    The views hold the path, not its content: rows appended there show up in them.
     """
+    for name, sql in view_sql(f"parquet.`{path}`").items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
 
-    def __init__(self, spark: SparkSession, readings: DataFrame, prefix: str | None = None):
-        self.spark = spark
-        self.prefix = prefix or f"readings_{uuid.uuid4().hex[:10]}"
-        readings.createOrReplaceTempView(self.prefix)
-        for name, sql in view_sql(self.prefix).items():
-            spark.sql(f"CREATE OR REPLACE TEMP VIEW {self.prefix}_{name} AS {sql}")
-
-    def read_view(self, name: str) -> DataFrame:
-        """Rows of one view; any name outside the three is refused."""
-        if not isinstance(name, str) or name not in VIEW_NAMES:
-            raise ValueError(f"unknown view: {name!r}; allowed: {', '.join(VIEW_NAMES)}")
-        return self.spark.table(f"{self.prefix}_{name}")
 
-    def count_rows(self) -> DataFrame:
-        """One row: the number of stored readings."""
-        return self.spark.table(self.prefix).agg(F.count(F.lit(1)).alias("n_readings"))
+def read_stored_view(spark: SparkSession, name: str) -> DataFrame:
+    """Rows of one view of the current database; any name outside the three is refused."""
+    return spark.table(_allowed(name))
