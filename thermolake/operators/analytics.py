@@ -8,11 +8,15 @@ Spark MLlib's distributed k-means.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.config import shared_dir
 from thermolake.functions.numeric import round_half_away
+from thermolake.operators import dashboard, rollups, sequences
+
+SPREAD = 16
 
 
 def reading_anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -21,6 +25,9 @@ def reading_anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataF
     The baseline of (device, hour) is the mean and population standard
     deviation of all its readings; z_score = (temp - mean) / std. Readings with
     |z| above the threshold are flagged. A zero spread gives a NULL score.
+
+    Each baseline, one small row, is repeated under `SPREAD` keys, so that the
+    readings of a busy device and hour are joined by as many tasks.
     """
     hour = F.hour("noted_date").cast("int")
     base = readings.groupBy("device_id", hour.alias("hour_of_day")).agg(
@@ -28,7 +35,9 @@ def reading_anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataF
         F.avg("temp").alias("baseline_mean"),
         F.stddev_pop("temp").alias("baseline_std"),
     )
-    scored = readings.withColumn("hour_of_day", hour).join(base, ["device_id", "hour_of_day"])
+    base = base.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    keyed = readings.withColumns({"hour_of_day": hour, "_part": F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")})
+    scored = keyed.join(base, ["device_id", "hour_of_day", "_part"])
     z = F.when(F.col("baseline_std") > 0, (F.col("temp") - F.col("baseline_mean")) / F.col("baseline_std"))
     return scored.select(
         "id", "device_id", "noted_date", "temp", "hour_of_day", "n_baseline",
@@ -60,7 +69,7 @@ def device_temp_forecast(readings: DataFrame, half_life_days: float = 7.0) -> Da
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
 
     def predict(y: str):
-        slope = F.when(F.col("days") > 1, (F.col("n") * F.col(f"sxy_{y}") - F.col("sx") * F.col(f"s_{y}")) / denom).otherwise(
+        slope = F.when(denom > 0, (F.col("n") * F.col(f"sxy_{y}") - F.col("sx") * F.col(f"s_{y}")) / denom).otherwise(
             F.lit(0.0)
         )
         intercept = (F.col(f"s_{y}") - slope * F.col("sx")) / F.col("n")
@@ -76,6 +85,54 @@ def device_temp_forecast(readings: DataFrame, half_life_days: float = 7.0) -> Da
     )
 
 
+def forecast_backtest(readings: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Every past day of a device: its mean, the mean of its last day before, and the forecast made after that day.
+
+    The forecast is the one of `device_temp_forecast` on earlier dates only; it
+    stands until the device reports again. Its sums are carried from day to day, so
+    a device's history, one row per day, is read once.
+    """
+    daily = readings.groupBy("device_id", F.to_date("noted_date").alias("reading_date")).agg(F.avg("temp").alias("actual"))
+    schema = "device_id string, reading_date date, actual double, naive double, forecast double"
+
+    def replay(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("reading_date", ignore_index=True)
+        n = sx = sxx = sy = sxy = 0.0
+        forecasts, last = [], None
+        for date, y in zip(days["reading_date"], days["actual"]):
+            if last is not None:
+                denom = n * sxx - sx * sx
+                slope = (n * sxy - sx * sy) / denom if denom > 0 else 0.0
+                forecasts.append((sy - slope * sx) / n + slope)
+                # Days are counted back from the latest one, and fade with age.
+                gap = (date - last).days
+                fade = 2.0 ** (-gap / half_life_days)
+                sxx, sxy = fade * (sxx - 2 * gap * sx + gap * gap * n), fade * (sxy - gap * sy)
+                n, sx, sy = fade * n, fade * (sx - gap * n), fade * sy
+            n, sy, last = n + 1, sy + y, date
+        later = days.iloc[1:]
+        return later.assign(naive=days["actual"].to_numpy()[:-1], forecast=forecasts)
+
+    replayed = daily.groupBy("device_id").applyInPandas(replay, schema)
+    return replayed.select("device_id", "reading_date", *[round_half_away(F.col(c)).alias(f"{c}_avg") for c in ("actual", "naive", "forecast")])
+
+
+def maintenance_report(readings: DataFrame) -> DataFrame:
+    """Per device, hottest first: mean, readings, last reading, and how many warning signs of each kind it shows."""
+    signs = {
+        "n_gaps": sequences.device_reading_gaps(readings),
+        "n_jumps": sequences.temp_jumps(readings),
+        "n_stuck": sequences.stuck_runs(readings),
+        "n_anomalies": reading_anomaly_scores(readings).where("is_anomaly"),
+    }
+    report = dashboard.device_ranking(rollups.device_summary(readings))
+    report = report.join(readings.groupBy("device_id").agg(F.max("noted_date").alias("last_noted")), "device_id")
+    for name, found in signs.items():
+        report = report.join(found.groupBy("device_id").agg(F.count(F.lit(1)).alias(name)), "device_id", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in signs]
+    return report.select("position", "device_id", "avg_temp", "n_readings", "last_noted", *counts)
+
+
 def hourly_profile_vectors(readings: DataFrame) -> DataFrame:
     """Per device: its mean temperature at each hour of day minus its overall mean.
 

@@ -142,27 +142,15 @@ def kept_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def fates_by(parsed: DataFrame, kept: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group: n_raw and the rows charged to each stage or kept.
+def latest_versions(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
+    """The current version of every (device, time): the candidate row that arrived last.
 
-    A candidate row is either the kept row of its key or a duplicate, so per
-    group ``n_duplicate = candidates - kept``. Both sides are aggregates small
-    next to the input, so no row-level join is needed.
+    Of rows with one arrival time the greatest file name counts, then the first
+    line. Returns the key, arrived_at, source_file, line_no, temp and location.
     """
-    counts = parsed.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_raw"),
-        F.count_if(F.col("stage") == STAGE_NULL).alias("n_null"),
-        F.count_if(F.col("stage") == STAGE_OUTLIER).alias("n_outlier"),
-        F.count_if(F.col("stage") == STAGE_CANDIDATE).alias("_candidates"),
-    )
-    kept_counts = kept.groupBy(*group).agg(F.count(F.lit(1)).alias("n_valid"))
-    joined = counts.join(kept_counts, on=[counts[g].eqNullSafe(kept_counts[g]) for g in group], how="left")
-    n_valid = F.coalesce(kept_counts["n_valid"], F.lit(0)).cast("long")
-    return joined.select(
-        *[counts[g] for g in group],
-        counts["n_raw"],
-        counts["n_null"],
-        counts["n_outlier"],
-        (counts["_candidates"] - n_valid).alias("n_duplicate"),
-        n_valid.alias("n_valid"),
-    )
+    parsed = parse_fields(project_canonical(raw, keep=(*ORDER_COLUMNS, "arrived_at")))
+    version = F.struct("arrived_at", "source_file", (-F.col("line_no")).alias("_up"), "line_no", "temp", "location")
+    # As in stage_groups, candidates are picked after the aggregate.
+    latest = F.max(F.when(stage_expr(lo, hi) == STAGE_CANDIDATE, version)).alias("_latest")
+    found = parsed.groupBy(*KEY).agg(latest).where(F.col("_latest").isNotNull())
+    return found.select(*KEY, *[F.col(f"_latest.{c}").alias(c) for c in ("arrived_at", *ORDER_COLUMNS, "temp", "location")])

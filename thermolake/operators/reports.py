@@ -7,7 +7,7 @@ collapse in map-side partial aggregates before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.functions.numeric import percent
@@ -20,7 +20,6 @@ from thermolake.operators.cleaning import (
     STAGE_NULL,
     STAGE_OUTLIER,
     candidates_of,
-    fates_by,
 )
 from thermolake.operators.conform import project_canonical
 
@@ -67,14 +66,46 @@ def report_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_report_by_file(parsed: DataFrame, kept: DataFrame) -> DataFrame:
-    """The cleaning report per landed file; duplicates may have their first copy elsewhere."""
-    return fates_by(parsed, kept, ["source_file"])
+def _fates(groups: DataFrame, by: str, kept: Column) -> DataFrame:
+    """The report per value of `by`, from counted groups of which those with `kept` hold one kept row each."""
 
+    def charged(stage: str) -> Column:
+        return F.sum(F.when(F.col("stage") == stage, F.col("n")).otherwise(0))
+
+    totals = groups.groupBy(by).agg(
+        F.sum("n").alias("n_raw"),
+        charged(STAGE_NULL).alias("n_null"),
+        charged(STAGE_OUTLIER).alias("n_outlier"),
+        charged(STAGE_CANDIDATE).alias("_candidates"),
+        F.count_if(kept).alias("n_valid"),
+    )
+    duplicate = (F.col("_candidates") - F.col("n_valid")).alias("n_duplicate")
+    return totals.select(by, "n_raw", "n_null", "n_outlier", duplicate, "n_valid")
+
+
+def cleaning_report_by_file(parsed: DataFrame) -> DataFrame:
+    """The cleaning report per landed file; duplicates may have their first copy elsewhere.
+
+    Rows are counted per (key, file) first. A key's kept row is in the first of its
+    files; null and outlier rows have no key and stay apart by file.
+    """
+    is_cand = F.col("stage") == STAGE_CANDIDATE
+    key = [F.when(is_cand, F.col(k)).alias(k) for k in KEY]
+    groups = parsed.select("stage", "source_file", *key).groupBy("stage", *KEY, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    apart = F.when(~is_cand, F.col("source_file"))
+    first = F.row_number().over(Window.partitionBy("stage", *KEY, apart).orderBy("source_file")) == 1
+    return _fates(groups.withColumn("_first", first), "source_file", is_cand & F.col("_first"))
 
-def cleaning_report_by_device(parsed: DataFrame, kept: DataFrame) -> DataFrame:
-    """The cleaning report per device id; rows without a device form one NULL group."""
-    return fates_by(parsed, kept, ["device_id"])
+
+def cleaning_report_by_device(parsed: DataFrame) -> DataFrame:
+    """The cleaning report per device id; rows without a device form one NULL group.
+
+    Every key with a candidate row keeps exactly one, whichever it is.
+    """
+    is_cand = F.col("stage") == STAGE_CANDIDATE
+    time = F.when(is_cand, F.col("noted_date")).alias("noted_date")
+    groups = parsed.select("stage", "device_id", time).groupBy("stage", *KEY).agg(F.count(F.lit(1)).alias("n"))
+    return _fates(groups, "device_id", is_cand)
 
 
 def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
@@ -156,13 +187,15 @@ def null_cause_counts(raw: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(parsed: DataFrame) -> DataFrame:
     """Keys held by two or more candidate rows: do the copies disagree, which one stayed."""
-    cand = candidates_of(parsed)
-    loc = F.col("location")
-    agg = cand.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("temp").alias("n_temps"),
-        (F.count_distinct(loc) + F.max(F.when(loc.isNull(), 1).otherwise(0))).cast("long").alias("n_locations"),
-        F.min(F.struct("source_file", "line_no", "temp")).alias("_kept"),
+    # Equal copies are combined first, so few rows per key are left to compare.
+    values = candidates_of(parsed).groupBy(*KEY, "temp", "location").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("source_file", "line_no")).alias("_line")
+    )
+    agg = values.groupBy(*KEY).agg(
+        F.sum("n").alias("n_rows"),
+        F.size(F.collect_set("temp")).cast("long").alias("n_temps"),
+        F.size(F.collect_set(F.coalesce("location", F.lit("")))).cast("long").alias("n_locations"),
+        F.min(F.struct("_line.source_file", "_line.line_no", "temp")).alias("_kept"),
     )
     return agg.where(F.col("n_rows") >= 2).select(
         *KEY,

@@ -9,7 +9,7 @@ exact. Calendar fields come from the wall clock with no time-zone shift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.numeric import round_half_away
@@ -61,6 +61,24 @@ def device_daily_range(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_sums(readings: DataFrame) -> DataFrame:
+    """Per device and calendar day: what later parts can be added to (count, sum, extremes)."""
+    return readings.groupBy("device_id", F.to_date("noted_date").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temp").alias("s"), F.max("temp").alias("hi"), F.min("temp").alias("lo")
+    )
+
+
+def combine_daily_sums(parts: DataFrame, new: Column) -> DataFrame:
+    """The figures of `device_daily_range` from stored sums; n_new counts readings of parts where `new` holds."""
+    return parts.groupBy("device_id", "reading_date").agg(
+        F.sum("n").alias("n_readings"),
+        round_half_away(F.max("hi")).alias("max_temp"),
+        round_half_away(F.min("lo")).alias("min_temp"),
+        round_half_away(F.sum("s") / F.sum("n")).alias("avg_temp"),
+        F.sum(F.when(new, F.col("n")).otherwise(0)).alias("n_new"),
+    )
+
+
 def device_location_summary(readings: DataFrame) -> DataFrame:
     """Per device and stored location (NULL is one group): readings and rounded mean."""
     return readings.groupBy("device_id", "location").agg(*_stats())

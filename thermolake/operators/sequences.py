@@ -9,8 +9,9 @@ bounded by the time span, not by the number of readings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,23 +147,22 @@ def device_sessions(readings: DataFrame, gap_minutes: float = 30.0) -> DataFrame
 def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
     """Each reading with its device's count and mean temp over (t - hours, t].
 
-    Rows are placed in day-long buckets; every row is also copied into the
-    following buckets its window can reach, as context. A range window inside
-    (device, bucket) then sees every row it needs, and only the bucket's own
-    rows are kept. Work per task is bounded by a few days of one device.
+    Readings of one time are summed first. The sums are placed in day-long buckets,
+    and also copied into the following buckets their window can reach, as context.
+    A range window inside (device, bucket) then sees every sum it needs, and only
+    the bucket's own times are kept and joined back to their readings.
     """
     width = max(MICROS_PER_DAY, hours * MICROS_PER_HOUR)
     span = hours * MICROS_PER_HOUR
-    micros = epoch_micros(F.col("noted_date"))
-    base = readings.select("id", "device_id", "noted_date", "temp", micros.alias("_t"))
+    times = readings.groupBy("device_id", "noted_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("temp").alias("_s"))
+    base = times.withColumn("_t", epoch_micros(F.col("noted_date")))
     own = F.floor(F.col("_t") / F.lit(width))
     reach = F.floor((F.col("_t") + F.lit(span - 1)) / F.lit(width))
     copies = base.withColumn("_own", own).withColumn("_bucket", F.explode(F.sequence(own, reach)))
     w = Window.partitionBy("device_id", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
-    out = copies.withColumns({"n_window": F.count(F.lit(1)).over(w), "mean_24h": F.avg("temp").over(w)})
-    return out.where(F.col("_bucket") == F.col("_own")).select(
-        "id", "device_id", "noted_date", "temp", "n_window", "mean_24h"
-    )
+    means = copies.withColumns({"n_window": F.sum("_n").over(w), "_sum": F.sum("_s").over(w)}).where(F.col("_bucket") == F.col("_own"))
+    means = means.select("device_id", "noted_date", "n_window", (F.col("_sum") / F.col("n_window")).alias("mean_24h"))
+    return readings.join(means, ["device_id", "noted_date"]).select("id", "device_id", "noted_date", "temp", "n_window", "mean_24h")
 
 
 def latest_marker(df: DataFrame, marker: str, order: Sequence[str], out: str) -> DataFrame:
@@ -233,6 +233,38 @@ def stuck_runs(readings: DataFrame, min_readings: int = 3, min_hours: float = 24
     return runs.where((F.col("n_readings") >= min_readings) & (_diff_micros("run_end", "run_start") >= F.lit(min_hours * MICROS_PER_HOUR)))
 
 
+def thin_readings(readings: DataFrame, band: float = 0.5) -> DataFrame:
+    """Readings that differ by more than `band` degrees from the last one kept, per device and day.
+
+    Rows are ordered by (noted_date, id) and the first of a day is kept; n_covered
+    counts a kept row and the dropped ones it stands for. Whether a row stays depends
+    on all before it, so each day of a device is read in order, in batches, by one task.
+    """
+    schema = "id long, device_id string, noted_date timestamp_ntz, temp double, n_covered long"
+    arrow = pa.schema([("id", pa.int64()), ("device_id", pa.string()), ("noted_date", pa.timestamp("us")), ("temp", pa.float64()), ("n_covered", pa.int64())])
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, day, covered = None, None, 0
+        for batch in batches:
+            done = []
+            for row in zip(*[batch.column(c).to_pylist() for c in arrow.names[:4]]):
+                this_day = row[1], row[2].date()
+                # A comparison with NaN is false, so such a row is kept.
+                if this_day == day and round(abs(row[3] - kept[3]), 6) <= band:
+                    covered += 1
+                    continue
+                if kept is not None:
+                    done.append((*kept, covered))
+                kept, day, covered = row, this_day, 1
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), arrow.types)], schema=arrow)
+        if kept is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((*kept, covered), arrow.types)], schema=arrow)
+
+    by_day = readings.select(*arrow.names[:4]).repartition("device_id", F.to_date("noted_date"))
+    return by_day.sortWithinPartitions("device_id", "noted_date", "id").mapInArrow(thin, schema)
+
+
 def indoor_outdoor_difference(readings: DataFrame, max_age_minutes: float = 60.0) -> DataFrame:
     """Each indoor reading beside the outdoor one its device last reported, at most `max_age_minutes` before.
 

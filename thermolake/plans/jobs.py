@@ -8,6 +8,7 @@ raw input is scanned once, and a lost executor only re-runs tasks of the current
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.config import TEMP_MAX, TEMP_MIN
-from thermolake.operators import cleaning, reports
+from thermolake.operators import cleaning, reports, rollups
 from thermolake.operators.keys import number_sorted
 from thermolake.operators.quality import repair_rows
 from thermolake.plans.warehouse import READING_COLUMNS, ReadingsWarehouse, new_batch
@@ -101,6 +102,87 @@ def repair_table(warehouse: ReadingsWarehouse, lo: float = TEMP_MIN, hi: float =
     warehouse.replace_with(lambda rows: repair_rows(rows, lo, hi))
 
 
+def merge_and_summarise(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
+    """Merge as `merge_new_readings`, and keep the stored daily summary of the table up to date.
+
+    The summary is stored as sums, one part per batch, written before the batch is
+    published and counted only from then on. So table and summary always agree,
+    and history is never summarised again. Replacing the table's rows does not
+    change parts already stored.
+    """
+    batch = batch or new_batch()
+    existing = warehouse.rows().select(*cleaning.KEY)
+    new = _stored(kept.join(existing, list(cleaning.KEY), "left_anti"), f"{warehouse.root}/_staging/{batch}/new")
+    warehouse.write_output("daily_summary", batch, rollups.daily_sums(new))
+    return append_readings(warehouse, new, batch)
+
+
+def read_daily_summary(warehouse: ReadingsWarehouse, batch: str) -> DataFrame:
+    """The stored summary per device and date; n_new counts the readings that `batch` added."""
+    parts = warehouse.read_output("daily_summary")
+    return rollups.combine_daily_sums(parts, F.col("load_batch") == batch)
+
+
+ARCHIVE_SCHEMA = "id bigint, device_id string, noted_date timestamp_ntz, temp double, location string"
+CORRECTION_SCHEMA = (
+    "id bigint, device_id string, noted_date timestamp_ntz, old_temp double, old_location string, "
+    "new_temp double, new_location string, arrived_at timestamp_ntz, source_file string, line_no bigint"
+)
+
+
+def archive_before(warehouse: ReadingsWarehouse, cutoff: dt.datetime) -> None:
+    """Move readings from before `cutoff` (wall clock) out of the table into its archive.
+
+    Archive and table change in the same catalog step, so a reading is always in
+    exactly one of them. Without such readings nothing is written.
+    """
+    old = F.col("noted_date") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    moved = warehouse.rows().where(old)
+    if not moved.isEmpty():
+        warehouse.replace_with(lambda rows: rows.where(~old), archive=moved)
+
+
+def read_with_archive(warehouse: ReadingsWarehouse) -> DataFrame:
+    """All readings, of the table and of its archive, and whether they are archived."""
+    archive = warehouse.read_change_output("archive", ARCHIVE_SCHEMA)
+    return warehouse.rows().withColumn("archived", F.lit(False)).union(archive.withColumn("archived", F.lit(True)))
+
+
+def apply_corrections(warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> None:
+    """Bring temperatures and locations of the table up to their latest version in the raw log.
+
+    No reading is added or removed. Replaced values are kept beside the table with
+    the file and line that corrected them. Without differences nothing is written.
+    """
+    latest = cleaning.latest_versions(raw, lo, hi)
+    same = F.col("old_temp").eqNullSafe(F.col("new_temp")) & F.col("old_location").eqNullSafe(F.col("new_location"))
+    current = warehouse.rows().withColumnsRenamed({"temp": "old_temp", "location": "old_location"})
+    found = current.join(latest.withColumnsRenamed({"temp": "new_temp", "location": "new_location"}), list(cleaning.KEY)).where(~same)
+    columns = [c.split()[0] for c in CORRECTION_SCHEMA.split(", ")]
+    found = _stored(found.select(*columns), f"{warehouse.root}/_staging/{new_batch()}/corrections")
+    if found.isEmpty():
+        return
+    new = found.select("id", F.struct("new_temp", "new_location").alias("_new"))
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        values = {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.new_{c}")) for c in ("temp", "location")}
+        return rows.join(new, "id", "left").withColumns(values).drop("_new")
+
+    warehouse.replace_with(corrected, corrections=found)
+
+
+def read_with_first_values(warehouse: ReadingsWarehouse) -> DataFrame:
+    """The table's rows beside their values as first loaded, and whether a correction changed them."""
+    order = F.struct("arrived_at", "source_file", -F.col("line_no"))
+    record = warehouse.read_change_output("corrections", CORRECTION_SCHEMA)
+    first = record.groupBy("id").agg(F.min_by(F.struct("old_temp", "old_location"), order).alias("_first"))
+    rows = warehouse.rows().join(first, "id", "left")
+    for c in ("temp", "location"):
+        rows = rows.withColumn(f"first_{c}", F.when(F.col("_first").isNull(), F.col(c)).otherwise(F.col(f"_first.old_{c}")))
+    same = F.col("temp").eqNullSafe(F.col("first_temp")) & F.col("location").eqNullSafe(F.col("first_location"))
+    return rows.select(*READING_COLUMNS, "first_temp", "first_location", (~same).alias("corrected"))
+
+
 def publish_partitioned(
     spark: SparkSession, readings: DataFrame, root: str, name: str, rows_per_file: int = 1_000_000
 ) -> DataFrame:

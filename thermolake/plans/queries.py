@@ -271,12 +271,12 @@ def _parsed_and_kept(spark: SparkSession, data_dir: str):
 
 def cleaning_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning report per landed file."""
-    return reports.cleaning_report_by_file(*_parsed_and_kept(spark, data_dir))
+    return reports.cleaning_report_by_file(_parsed(spark, data_dir))
 
 
 def cleaning_report_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning report per device."""
-    return reports.cleaning_report_by_device(*_parsed_and_kept(spark, data_dir))
+    return reports.cleaning_report_by_device(_parsed(spark, data_dir))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,6 +345,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.stuck_runs(read_readings(spark, data_dir))
 
 
+def thin_readings(spark: SparkSession, data_dir: str, band: float = 0.5) -> DataFrame:
+    """Only readings that tell something new, to see how far sampling rates could drop."""
+    return sequences.thin_readings(read_readings(spark, data_dir), band)
+
+
 def indoor_outdoor_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each indoor reading is from the outdoor one its device last reported."""
     return sequences.indoor_outdoor_difference(read_readings(spark, data_dir))
@@ -412,6 +417,16 @@ def device_temp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.device_temp_forecast(read_readings(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily forecast replayed over past days, beside repeating the last known day."""
+    return analytics.forecast_backtest(read_readings(spark, data_dir))
+
+
+def maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All warning signs of every device side by side, for planning inspections."""
+    return analytics.maintenance_report(read_readings(spark, data_dir))
+
+
 def device_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Devices grouped by the shape of their hourly temperature profile."""
     return analytics.device_profile_clusters(read_readings(spark, data_dir), k)
@@ -485,6 +500,14 @@ def ingest_readings(spark: SparkSession, data_dir: str, root: str | None = None)
     return wh.rows()
 
 
+def apply_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the raw log, then bring the table up to date with values from re-sent files."""
+    wh = ReadingsWarehouse(spark, root or new_run_dir(spark, "corrections"))
+    jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir))
+    jobs.apply_corrections(wh, read_raw_readings(spark, data_dir))
+    return jobs.read_with_first_values(wh)
+
+
 def publish_partitioned_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The readings table written into date partitions and read back."""
     root = root or new_run_dir(spark, "by-date")

@@ -8,7 +8,9 @@ therefore publishes nothing, and the load-once guard, which counts only
 registered rows, sees no partial load. Appends never rewrite existing batches.
 
 A change to stored rows writes a whole new version and then points the stable
-name at it, again in a single catalog step.
+name at it, again in a single catalog step. What a change leaves beside the table
+(archived rows, replaced values) is written first and listed in the properties of
+the new version, so it counts from that same step on.
 
 What belongs to a batch (its log entry, cleaning report, rejected lines) is kept
 in folders by batch id and counts only once the batch is registered, so it can be
@@ -28,6 +30,7 @@ from thermolake.config import DEVICE_ID_MAX_LEN, LOCATION_MAX_LEN, READINGS_TABL
 READING_COLUMNS = ("id", "device_id", "noted_date", "temp", "location")
 BATCH_COLUMN = "load_batch"
 LOG_SCHEMA = f"{BATCH_COLUMN} string, n_rows bigint, max_id bigint"
+CHANGE_PROPERTY = "thermolake.changes."
 
 
 def _rounded(expr: str, digits: int = 2) -> str:
@@ -95,9 +98,11 @@ class ReadingsWarehouse:
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.table} AS SELECT * FROM {self._new_version()}")
         return True
 
-    def _new_version(self) -> str:
-        """Create an empty version of the table that no reader sees yet."""
+    def _new_version(self, changes: dict[str, list[str]] | None = None) -> str:
+        """Create an empty version of the table that no reader sees yet; `changes` lists what belongs to it, by name."""
         name = f"{READINGS_TABLE}_{uuid.uuid4().hex[:12]}"
+        listed = ", ".join(f"'{CHANGE_PROPERTY}{k}' = '{','.join(ids)}'" for k, ids in (changes or {}).items())
+        properties = f"TBLPROPERTIES ({listed})" if listed else ""
         self.spark.sql(
             f"""CREATE TABLE {self.database}.{name} (
                 id BIGINT NOT NULL,
@@ -106,7 +111,7 @@ class ReadingsWarehouse:
                 temp DOUBLE NOT NULL,
                 location VARCHAR({LOCATION_MAX_LEN}),
                 {BATCH_COLUMN} STRING)
-            USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.root}/{name}'"""
+            USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.root}/{name}' {properties}"""
         )
         return f"{self.database}.{name}"
 
@@ -137,13 +142,13 @@ class ReadingsWarehouse:
         return self.spark.read.parquet(f"{self.root}/{name}").join(self.batches(), BATCH_COLUMN, "left_semi")
 
     def max_id(self) -> int:
-        """The highest id used so far, 0 when there is none.
+        """The highest id used so far, 0 when there is none; ids of rows that have left the table count too.
 
-        Read from the batch log. Only batches without an entry (a publish stopped
+        Read from the batch log, which lists published batches only. Only batches without an entry (a publish stopped
         right after registering) are scanned, and only their partitions.
         """
         log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/batch_log")
-        best = log.join(self.batches(), BATCH_COLUMN, "left_semi").agg(F.max("max_id")).first()[0] or 0
+        best = log.agg(F.max("max_id")).first()[0] or 0
         unlogged = [r[0] for r in self.batches().join(log, BATCH_COLUMN, "left_anti").collect()]
         if unlogged:
             scanned = self.spark.table(self.table).where(F.col(BATCH_COLUMN).isin(unlogged)).agg(F.max("id")).first()[0]
@@ -177,15 +182,30 @@ class ReadingsWarehouse:
         }
         rows.select(*READING_COLUMNS, BATCH_COLUMN).withColumns(checked).write.insertInto(version)
 
-    def replace_with(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def _changes(self) -> dict[str, list[str]]:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.current_version()}").collect()
+        return {p.key.removeprefix(CHANGE_PROPERTY): p.value.split(",") for p in properties if p.key.startswith(CHANGE_PROPERTY)}
+
+    def read_change_output(self, name: str, schema: str) -> DataFrame:
+        """What all completed changes of the table have left under `name`."""
+        paths = [f"{self.root}/{name}/{change}" for change in self._changes().get(name, [])]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace_with(self, change: Callable[[DataFrame], DataFrame], **outputs: DataFrame) -> None:
         """Replace the table by `change` of its rows, which carry their batch id.
 
+        `outputs` are kept beside the table, by name, and count once the change is complete.
+
         The result is written as a new version first. One catalog step then points
         the stable name at it: readers see the old rows or the new ones, never a
         mix or nothing, and the views follow. The files of the old version stay for
         readers that still use them; its folder can be deleted when none do.
         """
-        old, new = self.current_version(), self._new_version()
+        done, this = self._changes(), uuid.uuid4().hex
+        for name, rows in outputs.items():
+            rows.write.parquet(f"{self.root}/{name}/{this}")
+            done[name] = [*done.get(name, []), this]
+        old, new = self.current_version(), self._new_version(done)
         self._insert(change(self.spark.table(self.table)), new)
         self.spark.sql(f"ALTER VIEW {self.table} AS SELECT * FROM {new}")
         self.spark.sql(f"DROP TABLE {old}")
