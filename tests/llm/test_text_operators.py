@@ -83,6 +83,12 @@ def test_repeated_lines(docs):
     assert any(r.n_removed for r in got)
 
 
+def test_lines_are_equal_whatever_white_space_is_around_them(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo\nthree"), (2, "one\r\n\ttwo\r\n\t\r\nthree \r\nfour\r")], "doc_id long, text string")
+    got = {r["row"].doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {1: "one\ntwo\nthree", 2: "four\r"}
+
+
 def test_near_copies(docs):
     texts = {d.doc_id: (d.text or "").lower().split() for d in docs.collect()}
     units = {i: Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) if w else Counter() for i, w in texts.items()}

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from thermolake.llm.groups import stage
 
+WHITE_SPACE = " \t\r\v\f"
+
 
 def _once(value: Column) -> Column:
     """An array to explode as a column of its own, so that lambdas below read it instead of computing it again."""
@@ -38,7 +40,7 @@ def _windows(lines: Column, size: int) -> Column:
 def repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     """(id, text_hash, lines): for each document with repeated passages, the numbers of the lines to remove."""
     # Hashes stand for the lines, so windows stay small.
-    numbered = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line")))
+    numbered = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(WHITE_SPACE)).alias("line")))
     filled = F.transform(F.filter(numbered, lambda x: x["line"] != ""), lambda x: F.struct(x["at"].alias("at"), F.struct(F.xxhash64(x["line"]), F.xxhash64(F.lit(1), x["line"])).alias("line")))
     lines = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), _once(filled).alias("filled"))
     found = lines.select("id", "text_hash", F.inline(_windows(F.col("filled"), size)))
