@@ -107,6 +107,25 @@ def test_near_copies(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def template_pages(n, changed, shared):
+    """Pairs of pages made up for the test, all from one template of 400 words; `changed` stretches differ in each page, `shared` more in each pair."""
+    pages = []
+    for k in range(2 * n):
+        words = [f"w{i}" for i in range(400)]
+        for c in range(changed + shared):
+            words[c * 20 + 10] = f"x{k}.{c}" if c < changed else f"y{k // 2}.{c}"
+        pages.append((k, " ".join(words)))
+    return pages
+
+
+@pytest.mark.parametrize("n", [200])
+def test_near_copies_among_pages_of_one_template(spark, n):
+    # Pages of a pair are 0.82 similar, others 0.74.
+    pages = spark.createDataFrame(template_pages(n, 8, 4), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.near_copies(pages).collect()}
+    assert got == {k: k - k % 2 for k in range(2 * n)}
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(1)
     x = r.normal(size=(150, 16))

@@ -1,14 +1,13 @@
 """Near-duplicate documents: DartMinHash signatures, a banded join, an exact check.
 
 Documents with equal weighted shingles are one text from the start. Signatures are cut into
-bands; texts that agree in a whole band meet in a bucket. Within a bucket the strongest
-connections are kept as a tree, checked exactly on the shingles of both texts, and joined
-over all buckets into classes. So chains of similar texts form one class without listing
-all pairs.
+bands; texts that agree in a whole band meet in a bucket. Within a bucket texts are compared
+exactly, by their shingles: every text is held against those not yet reached from it, so
+near copies form one class without listing all pairs.
 
 A bucket of more than `CHUNK` texts is split; every part also gets the same few dozen
 members of the bucket, which connect the parts. A text has two dozen bands, each split
-another way, so no part sees the only chance for a link.
+another way.
 
 Texts without words (null, empty) are no copies of anything. Rows without an id join the
 class of their text but never name it. Repeated rows get the same class.
@@ -30,100 +29,121 @@ from thermolake.llm.groups import components, sorted_groups, stage
 BANDS, BAND_ROWS = 24, 6
 CHUNK, SHARED = 512, 32
 SIMILARITY = 0.8
-# How far an estimate from a signature may fall below the true similarity: about three standard errors.
-SLACK = 0.1
+
+
+def _text_keys(units: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """Equal keys for equal shingle counts; null without words."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(units), dtype=np.uint64)])[begin]
+    return pa.array(mix(np.diff(sums) + np.diff(begin).astype(np.uint64)).view(np.int64), mask=np.diff(begin) == 0)
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, signature): equal keys for equal shingle counts; null without words."""
+    """(doc_id, text_key, signature) of every document."""
     arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("signature", pa.binary())])
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, offsets in text_blocks(batches):
             units, begin = shingle_units(data, offsets)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(units), dtype=np.uint64)])[begin]
-            key = pa.array(mix(np.diff(sums) + np.diff(begin).astype(np.uint64)).view(np.int64), mask=np.diff(begin) == 0)
-            yield rows(arrow, block.column("doc_id"), key, [s.tobytes() for s in dart_signatures(units, begin, BANDS * BAND_ROWS)])
+            yield rows(arrow, block.column("doc_id"), _text_keys(units, begin), [s.tobytes() for s in dart_signatures(units, begin, BANDS * BAND_ROWS)])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, text_key long, signature binary")
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """(part, id, signature) of texts that share a band with others, sorted by part within partitions."""
+def _shingles(docs: DataFrame) -> DataFrame:
+    """(id, units) by text key, with all shingle units of each text as 32-bit hashes."""
+    arrow = pa.schema([("id", pa.int64()), ("units", pa.list_(pa.int32()))])
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_blocks(batches):
+            units, begin = shingle_units(data, offsets)
+            short = (units >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            yield rows(arrow, _text_keys(units, begin), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(short)))
+
+    return docs.select("text").mapInArrow(cut, "id long, units array<int>").where("id IS NOT NULL")
+
+
+def _bands(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(band, id) of all texts, and (band, n) of the bands that several texts have; of bands with the same texts, one."""
     width = 4 * BAND_ROWS
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("signature", b * width + 1, F.lit(width))))
-    members = texts.select(F.explode(keys).alias("band"), "id")
+    members = signatures.select(F.explode(keys).alias("band"), "id")
+    same = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"set{k}") for k in range(2)]
+    met = members.groupBy("band").agg(F.count("*").alias("n"), *same).where("n > 1")
     # Stored first, so that the join can split a band that a large part of the texts have.
-    met = stage(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "bands")
+    return members, stage(met.groupBy("n", "set0", "set1").agg(F.min("band").alias("band")).select("band", "n"), "bands")
+
+
+def _parts(members: DataFrame, met: DataFrame) -> DataFrame:
+    """(part, id) of texts that share a band with others."""
     parts = F.ceil(F.col("n") / CHUNK)
     own = F.pmod(F.xxhash64("id", "band"), parts)
     shared = (parts > 1) & (F.pmod(F.xxhash64("band", "id", F.lit(1)), F.col("n")) < SHARED)
     placed = members.join(met, "band").select("id", F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))).alias("k"), "band")
-    placed = placed.select("id", F.xxhash64("band", "k").alias("part"))
-    return placed.join(texts, "id").select("part", "id", "signature").repartition("part").sortWithinPartitions("part", "id")
-
-
-def strongest_tree(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Maximum spanning forest over the share of equal coordinates, without connections below `least`."""
-    n = len(signatures)
-    best, via, out, links = np.zeros(n), np.zeros(n, np.int64), np.ones(n, bool), []
-    at = 0
-    for _ in range(n - 1):
-        out[at] = False
-        same = (signatures == signatures[at]).mean(1)
-        closer = out & (same > best)
-        best[closer], via[closer] = same[closer], at
-        at = int(np.argmax(np.where(out, best, -1)))
-        if best[at] >= least:
-            links.append((int(via[at]), at))
+    return placed.select("id", F.xxhash64("band", "k").alias("part"))
+
+
+def near_links(units: np.ndarray, begin: np.ndarray, similarity: float, marks: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all texts of a group that are near copies of each other, directly or through others.
+
+    Text k has the units from begin[k] to begin[k + 1], numbers below the length of `marks`,
+    which is all zeros before and after.
+    """
+    size, links, reached = np.diff(begin), [], []
+    left, rest = np.arange(len(size)), units[begin[0] : begin[-1]]
+    while len(left):
+        if not reached:
+            reached, rest, left = [int(left[0])], rest[size[left[0]] :], left[1:]
+            continue
+        at = reached.pop()
+        own = units[begin[at] : begin[at + 1]]
+        marks[own] = 1
+        shared = np.add.reduceat(marks[rest], np.cumsum(size[left]) - size[left], dtype=np.int64)
+        marks[own] = 0
+        near = shared >= similarity * (size[at] + size[left] - shared)
+        if near.any():
+            links += [(at, int(k)) for k in left[near]]
+            reached += left[near].tolist()
+            rest, left = rest[np.repeat(~near, size[left])], left[~near]
     return links
 
 
-def _candidates(buckets: DataFrame, least: float) -> DataFrame:
+def _links(parts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) within each part, from rows (part, id, units)."""
     arrow = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in sorted_groups(batches, "part"):
-            ids = table.column("id").to_numpy()
-            signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(ids), -1)
-            links = []
+            ids, lists = table.column("id").to_numpy(), table.column("units").combine_chunks()
+            begin = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            known, units = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            marks, links = np.zeros(len(known), np.uint8), []
             for a, b in zip(bounds, bounds[1:]):
-                links += [(a + x, a + y) for x, y in strongest_tree(signatures[a:b], least)]
-            pairs = ids[np.array(links, np.int64).reshape(-1, 2)]
-            pairs = np.unique(np.sort(pairs, 1), axis=0)
+                links += [(a + x, a + y) for x, y in near_links(units, begin[a : b + 1], similarity, marks)]
+            pairs = np.unique(np.sort(ids[np.array(links, np.int64).reshape(-1, 2)], 1), axis=0)
             yield rows(arrow, pairs[:, 0], pairs[:, 1])
 
-    return buckets.mapInArrow(compare, "a long, b long").distinct()
-
-
-def _shingles(docs: DataFrame) -> DataFrame:
-    """(id, units) with all shingle units of each text as 32-bit hashes."""
-    arrow = pa.schema([("id", pa.int64()), ("units", pa.list_(pa.int32()))])
+    return parts.repartition("part").sortWithinPartitions("part", "id").mapInArrow(compare, "a long, b long").distinct()
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, data, offsets in text_blocks(batches):
-            units, begin = shingle_units(data, offsets)
-            short = (units >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield rows(arrow, block.column("id"), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(short)))
 
-    return docs.mapInArrow(cut, "id long, units array<int>")
+def _classes(docs: DataFrame, texts: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """(id, component) of the texts that have near copies."""
+    members, met = _bands(signatures)
+    parts = stage(_parts(members, met), "parts")
+    used = texts.join(parts.select("id").distinct(), "id", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
+    units = stage(_shingles(docs.join(used, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
+    return components(_links(parts.join(units, "id"), similarity))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest doc_id of its class) and whether it stands for the class."""
     signed = stage(_signatures(docs), "signatures")
-    # Documents of equal text have one signature; the smallest id stands for them.
-    texts = signed.where("text_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("id"))
-    texts = stage(texts, "texts")
-    signatures = signed.join(texts, (F.col("doc_id") == F.col("id")) & (signed["text_key"] == texts["text_key"])).select("id", "signature").dropDuplicates(["id"])
-    pairs = stage(_candidates(_buckets(signatures), similarity - SLACK), "pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    whole = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(used, "id", "left_semi")
-    units = stage(_shingles(whole).dropDuplicates(["id"]), "shingles")
-    both = pairs.join(units.select(F.col("id").alias("a"), F.col("units").alias("x")), "a").join(units.select(F.col("id").alias("b"), F.col("units").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    links = both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    classes = texts.join(components(links), "id", "left").select("text_key", F.coalesce("component", "id").alias("class_id"))
+    # Documents of equal text have one signature; the smallest id names them.
+    named = signed.where("text_key IS NOT NULL AND doc_id IS NOT NULL").withColumnRenamed("text_key", "id")
+    texts = stage(named.groupBy("id").agg(F.min("doc_id").alias("first_id")), "texts")
+    found = _classes(docs, texts, named.select("id", "signature").dropDuplicates(["id"]), similarity).join(texts, "id")
+    found = stage(found, "classes")
+    names = found.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    classes = texts.join(found.join(names, "component").select("id", "class_id"), "id", "left").select(F.col("id").alias("text_key"), F.coalesce("class_id", "first_id").alias("class_id"))
     return signed.select("doc_id", "text_key").join(classes, "text_key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
