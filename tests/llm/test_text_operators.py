@@ -118,9 +118,9 @@ def template_pages(n, changed, shared):
     return pages
 
 
-@pytest.mark.parametrize("n", [200])
+@pytest.mark.parametrize("n", [200, 1000])
 def test_near_copies_among_pages_of_one_template(spark, n):
-    # Pages of a pair are 0.82 similar, others 0.74.
+    # Pages of a pair are 0.82 similar, others 0.74; of 1,000 pairs, more than `CHUNK` pages meet in some buckets.
     pages = spark.createDataFrame(template_pages(n, 8, 4), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_copies.near_copies(pages).collect()}
     assert got == {k: k - k % 2 for k in range(2 * n)}

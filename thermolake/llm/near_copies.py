@@ -3,11 +3,12 @@
 Documents with equal weighted shingles are one text from the start. Signatures are cut into
 bands; texts that agree in a whole band meet in a bucket. Within a bucket texts are compared
 exactly, by their shingles: every text is held against those not yet reached from it, so
-near copies form one class without listing all pairs.
+near copies form one class without listing all pairs, and no link is left out.
 
-A bucket of more than `CHUNK` texts is split; every part also gets the same few dozen
-members of the bucket, which connect the parts. A text has two dozen bands, each split
-another way.
+A bucket of more than `CHUNK` texts is first split; every part also gets the same few dozen
+members of the bucket, which connect the parts. Where more than one class is left in such a
+bucket, its texts are compared across classes once more, by their rarest shingles: two near
+copies must share one of those, while pages that only have a template in common do not.
 
 Texts without words (null, empty) are no copies of anything. Rows without an id join the
 class of their text but never name it. Repeated rows get the same class.
@@ -19,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.llm.dart_signatures import dart_signatures, shingle_units
@@ -125,13 +126,48 @@ def _links(parts: DataFrame, similarity: float) -> DataFrame:
     return parts.repartition("part").sortWithinPartitions("part", "id").mapInArrow(compare, "a long, b long").distinct()
 
 
+def links_across(texts: DataFrame, similarity: float) -> DataFrame:
+    """All links (a, b) between near copies of different classes, from rows (id, class, units).
+
+    With the shingles of each text ordered from rare to frequent, the first one that two
+    near copies share stands so early in both that enough others can follow. In the
+    smaller text that is earlier still, before any shingle of a mere template.
+    """
+    each = texts.select("id", "class", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    counts = each.groupBy("unit").agg(F.count("*").alias("n"))
+    ranked = each.join(counts, "unit").withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("n", "unit")))
+    early = ranked.where((F.col("n") > 1) & (F.col("size") - F.col("place") + 1 >= similarity * F.col("size") - 1e-6))
+    early = stage(early.select("unit", "id", "class", "size", "place"), "rare")
+    # Members of a shingle's most frequent class meet only those of other classes.
+    usual = early.groupBy("unit").agg(F.mode("class").alias("usual"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    early = early.join(usual.select("unit", "usual"), "unit").withColumn("usual", F.col("class") == F.col("usual"))
+    least = similarity / (1 + similarity)
+    x, y = early.where(F.col("size") - F.col("place") + 1 >= 2 * least * F.col("size") - 1e-6).alias("x"), early.alias("y")
+    fits = F.expr("x.unit = y.unit AND x.class <> y.class AND (x.size < y.size OR x.size = y.size AND x.id < y.id)")
+    fits &= F.expr("least(x.size - x.place, y.size - y.place) + 1") >= least * F.expr("x.size + y.size") - 1e-6
+    pairs = x.where("NOT usual").join(y, fits).union(x.where("usual").join(y.where("NOT usual"), fits))
+    pairs = stage(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs")
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("units").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("units").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
 def _classes(docs: DataFrame, texts: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """(id, component) of the texts that have near copies."""
     members, met = _bands(signatures)
     parts = stage(_parts(members, met), "parts")
     used = texts.join(parts.select("id").distinct(), "id", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
     units = stage(_shingles(docs.join(used, "doc_id", "left_semi")).dropDuplicates(["id"]), "shingles")
-    return components(_links(parts.join(units, "id"), similarity))
+    classes = components(_links(parts.join(units, "id"), similarity))
+    crowded = met.where(F.col("n") > CHUNK)
+    if crowded.isEmpty():
+        return classes
+    placed = members.join(crowded, "band").join(classes, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class"))
+    placed = stage(placed, "crowded")
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    open_texts = placed.join(mixed, "band", "left_semi").select("id", "class").distinct()
+    more = links_across(stage(open_texts.join(units, "id"), "open"), similarity)
+    return components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
