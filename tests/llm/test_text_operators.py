@@ -126,6 +126,13 @@ def test_near_copies_among_pages_of_one_template(spark, n):
     assert got == {k: k - k % 2 for k in range(2 * n)}
 
 
+def test_toxicity_follows_the_share_of_labels(spark):
+    # Made-up labels: a tenth is toxic, and nothing in the texts tells which.
+    docs = spark.createDataFrame([(i, "plain words", int(i % 10 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), max_per_class=60)
+    assert abs(toxicity.score_severity(docs.limit(1), model).first().severity - 0.1) < 0.02
+
+
 def test_near_vectors(spark):
     r = np.random.default_rng(1)
     x = r.normal(size=(150, 16))

@@ -17,11 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from thermolake.llm.flat_text import LOWER_VALUES, find_words, prefix_hashes, rows, separators, span_hashes, text_blocks
-from thermolake.llm.labelled import labelled_sample
+from thermolake.llm.labelled import known_labels, labelled_sample
 
 PREFIX_BYTES = 5
 MAX_FEATURES = 1 << 15
@@ -72,10 +73,11 @@ def grade_by_markers(text: np.ndarray, feature: np.ndarray, toxic: np.ndarray, m
     return np.where(toxic > 0, 1 + (held > low) + (held > high), 0)
 
 
-def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 250, rate: float = 0.05, ridge: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ordered thresholds that maximise the likelihood of the grades, by Adam."""
+def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_features: int, weights: np.ndarray, steps: int = 250, rate: float = 0.05, ridge: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ordered thresholds that maximise the likelihood of the grades, each text counted by its weight, by Adam."""
     top = max(1, int(grades.max(initial=0)))
     above = (grades[:, None] > np.arange(top)).astype(np.float64)
+    share = weights[:, None] / max(1, weights.sum())
     # First threshold, then logarithms of the gaps, which keep the thresholds in order.
     w, b = np.zeros(n_features), np.append(1.0, np.full(top - 1, 0.5))
     params, m, v = np.append(w, b), np.zeros(n_features + top), np.zeros(n_features + top)
@@ -87,9 +89,9 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_fea
         full = np.hstack([np.ones((len(q), 1)), q, np.zeros((len(q), 1))])
         slope = full * (1 - full)
         own = np.maximum(np.take_along_axis(full, grades[:, None], 1) - np.take_along_axis(full, grades[:, None] + 1, 1), 1e-9)
-        ds = (np.take_along_axis(slope, grades[:, None] + 1, 1) - np.take_along_axis(slope, grades[:, None], 1)) / own / len(grades)
+        ds = (np.take_along_axis(slope, grades[:, None] + 1, 1) - np.take_along_axis(slope, grades[:, None], 1)) / own * share
         sign = np.where(np.arange(1, top + 1) == grades[:, None], 1.0, 0.0) - np.where(np.arange(1, top + 1) == grades[:, None] + 1, 1.0, 0.0)
-        dl = (sign * slope[:, 1:-1] / own).sum(0) / max(1, len(grades))
+        dl = (sign * slope[:, 1:-1] / own * share).sum(0)
         after = np.cumsum(dl[::-1])[::-1]
         g = np.concatenate([np.bincount(feature, ds[text, 0], n_features) + ridge * w, after[:1], after[1:] * gaps])
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g**2
@@ -102,7 +104,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_p
 
     Features must occur in `min_texts` sampled documents and their shares among toxic and
     other documents must differ by more than chance; at most `MAX_FEATURES` are used. Toxic documents are
-    graded by how many clear markers of toxicity they hold.
+    graded by how many clear markers of toxicity they hold. Each sampled document counts for
+    all labels of its class that it stands for, so probabilities follow the classes' true shares.
     """
     arrow = pa.schema([("label", pa.int32()), ("features", pa.binary())])
 
@@ -131,7 +134,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_p
     used = place[feature] >= 0
     text, feature = text[used], place[feature[used]]
     markers = (p1 > 20 * p0)[chosen]
-    weights, thresholds = fit_ordinal(text, feature, grade_by_markers(text, feature, toxic, markers), len(chosen))
+    labelled = dict(known_labels(labels, label).where("label IN (0, 1)").groupBy("label").agg(F.count("*")).collect())
+    stands_for = np.array([max(1, labelled.get(c, 0) / max_per_class) for c in (0, 1)])[toxic]
+    weights, thresholds = fit_ordinal(text, feature, grade_by_markers(text, feature, toxic, markers), len(chosen), stands_for)
     return SeverityModel(keys[chosen], weights, thresholds)
 
 
