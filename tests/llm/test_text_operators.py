@@ -126,6 +126,13 @@ def test_near_copies_among_pages_of_one_template(spark, n):
     assert got == {k: k - k % 2 for k in range(2 * n)}
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (2, two), (2, one + " end"), (2, two), (3, three), (3, two), (4, None), (4, three), (None, one)]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (3, three), (4, None), (None, one)], key=str)
+
+
 def test_toxicity_follows_the_share_of_labels(spark):
     # Made-up labels: a tenth is toxic, and nothing in the texts tells which.
     docs = spark.createDataFrame([(i, "plain words", int(i % 10 == 0)) for i in range(600)], "doc_id long, text string, toxic int")

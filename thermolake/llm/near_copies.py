@@ -39,15 +39,15 @@ def _text_keys(units: np.ndarray, begin: np.ndarray) -> pa.Array:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, signature) of every document."""
-    arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("signature", pa.binary())])
+    """(doc_id, version, text_key, signature) of every document; the version is a hash of the text as it stands."""
+    arrow = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("text_key", pa.int64()), ("signature", pa.binary())])
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, offsets in text_blocks(batches):
             units, begin = shingle_units(data, offsets)
-            yield rows(arrow, block.column("doc_id"), _text_keys(units, begin), [s.tobytes() for s in dart_signatures(units, begin, BANDS * BAND_ROWS)])
+            yield rows(arrow, block.column("doc_id"), block.column("version"), _text_keys(units, begin), [s.tobytes() for s in dart_signatures(units, begin, BANDS * BAND_ROWS)])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, text_key long, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version")).mapInArrow(sign, "doc_id long, version long, text_key long, signature binary")
 
 
 def _shingles(docs: DataFrame) -> DataFrame:
@@ -170,8 +170,8 @@ def _classes(docs: DataFrame, texts: DataFrame, signatures: DataFrame, similarit
     return components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
-def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, class_id (the smallest doc_id of its class) and whether it stands for the class."""
+def _classified(docs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, text_key, version) of all rows, and (text_key, component, class_id) of all texts; equal versions for equal text."""
     signed = stage(_signatures(docs), "signatures")
     # Documents of equal text have one signature; the smallest id names them.
     named = signed.where("text_key IS NOT NULL AND doc_id IS NOT NULL").withColumnRenamed("text_key", "id")
@@ -179,12 +179,25 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     found = _classes(docs, texts, named.select("id", "signature").dropDuplicates(["id"]), similarity).join(texts, "id")
     found = stage(found, "classes")
     names = found.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    classes = texts.join(found.join(names, "component").select("id", "class_id"), "id", "left").select(F.col("id").alias("text_key"), F.coalesce("class_id", "first_id").alias("class_id"))
-    return signed.select("doc_id", "text_key").join(classes, "text_key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    classes = texts.join(found.join(names, "component").select("id", "component", "class_id"), "id", "left")
+    classes = classes.select(F.col("id").alias("text_key"), F.coalesce("component", "id").alias("component"), F.coalesce("class_id", "first_id").alias("class_id"))
+    return signed.select("doc_id", "text_key", "version"), classes
+
+
+def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document: doc_id, class_id (the smallest doc_id of its class) and whether it stands for the class."""
+    signed, classes = _classified(docs, similarity)
+    return signed.join(classes, "text_key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of `docs`, unchanged, that stand for their class of near copies; of repeated ids one row, and all rows without an id."""
-    others = near_copies(docs, similarity).where("NOT kept").select(F.col("doc_id").alias("id")).distinct()
-    kept = docs.join(others, F.col("doc_id") == F.col("id"), "left_anti")
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    """The rows of `docs`, unchanged, that stand for their class of near copies, and all rows without an id.
+
+    Of rows with one id, different texts are kept apart; only repeated texts and near copies go.
+    """
+    signed, classes = _classified(docs, similarity)
+    known = signed.where("doc_id IS NOT NULL")
+    first = known.join(classes, "text_key").groupBy("component").agg(F.min(F.struct("doc_id", "version")).alias("first")).select("first.*")
+    stay = first.union(known.where("text_key IS NULL").select("doc_id", "version")).toDF("stay_id", "stay_version")
+    kept = docs.join(stay, (F.col("doc_id") == F.col("stay_id")) & (F.xxhash64("text") == F.col("stay_version")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
