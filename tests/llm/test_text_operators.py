@@ -59,6 +59,14 @@ def test_secrets():
     assert secrets.find_secrets("paſſword=abcdefghij") == []
 
 
+def test_secrets_that_people_make_up():
+    # Made-up credentials.
+    for line in ('db_pwd = "qwertzuiopasdf"', 'signing_key = "4711081547110815"', "signing_key = 4711081547110815", 'passphrase = "correct horse battery staple"'):
+        assert [secrets.KINDS[k] for _, k, _ in secrets.find_secrets(line)] == ["literal"], line
+    for line in ('auth_mode = "qwertzuiopasdf"', 'credentials = "see the other page"', "db_pwd = qwertzuiopasdf", 'pwd = "short"'):
+        assert secrets.find_secrets(line) == [], line
+
+
 def test_secret_rows(docs):
     got = secrets.scan_secrets(docs).collect()
     assert len(got) == docs.count()

@@ -4,7 +4,8 @@ Three patterns find the plain cases: `assign` (a sensitive name followed by a va
 `access` (access key ids) and `hex` (long hexadecimal runs). A small lexer then reads
 `name = literal`, `name: literal` and similar forms of source and configuration text,
 follows constants from name to name and through concatenations, and adds the literals
-that end up in a sensitive name and look like keys, as kind `literal`.
+that end up in a sensitive name and look like keys, as kind `literal`. Names that can only
+mean a secret also report passwords of plain letters or digits and passphrases.
 
 Null texts count as empty. Every input row gives one output row, repeated rows too.
 """
@@ -64,14 +65,17 @@ def name_weight(name: str) -> float:
     return max((NAME_WEIGHTS.get(p, 0.0) for p in parts + pairs), default=0.0)
 
 
-def literal_weight(literal: str) -> float:
-    """How much a literal looks like a generated key: long, varied, of several kinds of characters."""
-    if len(literal) < 8 or re.search(r"\s", literal):
+def literal_weight(literal: str, chosen: bool = False) -> float:
+    """How much a literal looks like a generated key: long, varied, of several kinds of characters.
+
+    With `chosen`, it may also be one that people make up: of one kind, or of several words.
+    """
+    if len(literal) < 8 or not chosen and re.search(r"\s", literal):
         return 0.0
     kinds = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
-    return min(1.0, entropy / 3) * (0.3 if kinds < 2 else 1.0)
+    return min(1.0, entropy / 3) * (0.3 if kinds < 2 and not chosen else 1.0)
 
 
 def _literals(text: str, threshold: float) -> Iterator[tuple[int, int]]:
@@ -89,7 +93,11 @@ def _literals(text: str, threshold: float) -> Iterator[tuple[int, int]]:
         held = list(dict.fromkeys(held))
         constants[m[1]] = held
         if weight := name_weight(m[1]):
-            yield from (s for s in held if weight * literal_weight(text[slice(*s)]) >= threshold)
+            for start, end in held:
+                # A bare word may be the name of something else, a quoted one or a number is a value.
+                value = text[start - 1 : start] in ("'", '"') or text[start:end].isdigit()
+                if weight * literal_weight(text[start:end], chosen=value and weight == 1) >= threshold:
+                    yield start, end
 
 
 def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int, int]]:
