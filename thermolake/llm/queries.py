@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermolake.llm import contamination, line_dedup, near_copies, ngram_scores, pieces, quality, repeated_text, secrets, toxicity, vector_links
+from thermolake.llm import contamination, line_dedup, near_copies, ngram_scores, pieces, quality, repeated_text, secrets, toxicity, vector_links, warc
+from thermolake.config import new_run_dir
 from thermolake.sources.tables import read_table
 
 
@@ -65,3 +67,12 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that also stand elsewhere."""
     return repeated_text.repeated_text(read_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, and what a reader finds there: size, digest, and which page holds the payload."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), f"{new_run_dir(spark, 'warc')}/archives")
+    return warc.read_archives(archives).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "problem",
+    )
