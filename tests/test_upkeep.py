@@ -85,14 +85,14 @@ def test_archive(spark, wh, monkeypatch):
 def test_stored_summary_follows_merges(spark, raw, wh, monkeypatch):
     wh.create_table()
     first = cleaning.kept_rows(raw.where("source_file = 'a' AND line_no < 4"))
-    jobs.merge_and_summarise(wh, first)
+    jobs.merge_new_readings(wh, first)
     kept = cleaning.kept_rows(raw)
     with monkeypatch.context() as m:
         stop_before_switch(wh, m)
         with pytest.raises(RuntimeError):
-            jobs.merge_and_summarise(wh, kept)
+            jobs.merge_new_readings(wh, kept)
     for new in ({"A": 0, "B": 0, "C": 1}, {"A": 0, "B": 0, "C": 0}):
-        got = jobs.read_daily_summary(wh, jobs.merge_and_summarise(wh, kept))
+        got = jobs.read_daily_summary(wh, jobs.merge_new_readings(wh, kept))
         assert {r.device_id: r.n_new for r in got.collect()} == new
         fresh = rollups.device_daily_range(wh.rows())
         assert set(map(tuple, got.select(*fresh.columns).collect())) == set(map(tuple, fresh.collect()))

@@ -7,7 +7,8 @@ does not parse becomes NULL. None of them depends on the session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,29 @@ def parse_day_first(c: Column) -> Column:
     return F.when(c.rlike(DAY_FIRST_PATTERN), ts)
 
 
+# Notations of a reading time, tried in this order.
+TIME_NOTATIONS = ("d-M-yyyy H:mm", "d-M-yyyy H:mm:ss", "yyyy-M-d H:mm", "yyyy-M-d H:mm:ss")
+_TIME_FIELDS = {"yyyy": r"\d{4}", "M": r"\d{1,2}", "d": r"\d{1,2}", "H": r"\d{1,2}", "mm": r"\d{2}", "ss": r"[0-5]\d"}
+
+
+def parse_time(c: Column, notations: Sequence[str]) -> Column:
+    """Parse text in the first notation that fits it into TIMESTAMP_NTZ; NULL where none does.
+
+    A notation names the fields yyyy, M, d, H, mm and, if wanted, ss, with any signs between them.
+    How a text parses depends on nothing but the list, so mixed notations need no order of rows.
+    """
+    parts = F.split(c, r"\D")
+
+    def read(notation: str) -> Column:
+        fields = re.findall(r"[A-Za-z]+", notation)
+        pattern = "".join(_TIME_FIELDS.get(x) or re.escape(x) for x in re.findall(r"[A-Za-z]+|[^A-Za-z]", notation))
+        value = {f: parts.getItem(i).try_cast("int") for i, f in enumerate(fields)}
+        time = F.try_make_timestamp_ntz(*[value[f] for f in ("yyyy", "M", "d", "H", "mm")], value.get("ss", F.lit(0)))
+        return F.when(c.rlike(rf"^{pattern}\z"), time)
+
+    return F.coalesce(*[read(n) for n in notations])
+
+
 def parse_temperature(c: Column) -> Column:
     """Parse temperature text into DOUBLE.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.config import ALLOWED_LOCATIONS, TEMP_MAX, TEMP_MIN
-from thermolake.functions.parse import normalize_location, parse_day_first, parse_temperature, present
+from thermolake.functions.parse import TIME_NOTATIONS, normalize_location, parse_day_first, parse_temperature, parse_time, present
 from thermolake.operators.conform import ORDER_COLUMNS, project_canonical
 
 KEY = ("device_id", "noted_date")
@@ -112,8 +112,8 @@ def kept_rows(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> Dat
     return kept_from_groups(stage_groups(parse_raw(raw, lo, hi)))
 
 
-def stage_groups(parsed: DataFrame) -> DataFrame:
-    """One aggregate that yields both the kept rows and the report counts.
+def stage_groups(parsed: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """One aggregate that yields both the kept rows (the first in `order`) and the report counts.
 
     Rows are grouped by (stage, key) where only candidates carry their key, so
     null and outlier rows collapse into two groups while every candidate key
@@ -125,20 +125,20 @@ def stage_groups(parsed: DataFrame) -> DataFrame:
     evaluate every parsing expression a second time.
     """
     is_cand = F.col("stage") == STAGE_CANDIDATE
-    first = F.min(F.struct(*[F.col(c) for c in ORDER_COLUMNS], F.col("temp"), F.col("location")))
+    first = F.min(F.struct(*[F.col(c) for c in order], F.col("temp"), F.col("location")))
     return (
         parsed.select(
-            "stage", *[F.when(is_cand, F.col(k)).alias(k) for k in KEY], *ORDER_COLUMNS, "temp", "location"
+            "stage", *[F.when(is_cand, F.col(k)).alias(k) for k in KEY], *order, "temp", "location"
         )
         .groupBy("stage", *KEY)
         .agg(first.alias("_first"), F.count(F.lit(1)).alias("n"), F.max(is_cand).alias("_cand"))
     )
 
 
-def kept_from_groups(groups: DataFrame) -> DataFrame:
-    """The kept rows (key, temp, location, source_file, line_no) of :func:`stage_groups`."""
+def kept_from_groups(groups: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """The kept rows (key, temp, location, order columns) of :func:`stage_groups`."""
     return groups.where(F.col("_cand")).select(
-        *KEY, *[F.col(f"_first.{c}").alias(c) for c in ("temp", "location", *ORDER_COLUMNS)]
+        *KEY, *[F.col(f"_first.{c}").alias(c) for c in ("temp", "location", *order)]
     )
 
 
@@ -154,3 +154,16 @@ def latest_versions(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX)
     latest = F.max(F.when(stage_expr(lo, hi) == STAGE_CANDIDATE, version)).alias("_latest")
     found = parsed.groupBy(*KEY).agg(latest).where(F.col("_latest").isNotNull())
     return found.select(*KEY, *[F.col(f"_latest.{c}").alias(c) for c in ("arrived_at", *ORDER_COLUMNS, "temp", "location")])
+
+
+def rows_in_other_notation(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
+    """Candidate rows among those the null stage rejects, once more notations are read.
+
+    Times may also be year first and end in seconds, and temperatures may have a decimal comma.
+    """
+    canonical = project_canonical(raw).withColumns({"_time": F.col("noted_date"), "_temp": F.col("temp")})
+    parsed = parse_fields(canonical).withColumn("_strict", stage_expr(lo, hi))
+    again = parsed.where(F.col("_strict") == STAGE_NULL).withColumns(
+        {"noted_date": parse_time(F.col("_time"), TIME_NOTATIONS), "temp": parse_temperature(F.translate("_temp", ",", "."))}
+    )
+    return again.withColumn("stage", stage_expr(lo, hi)).where(F.col("stage") == STAGE_CANDIDATE).drop("_time", "_temp", "_strict")

@@ -45,18 +45,16 @@ def check_readings_table(readings: DataFrame, lo: float = TEMP_MIN, hi: float =
     return totals.select(F.inline(F.array(*rows)))
 
 
-def repair_rows(readings: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
-    """The table brought back to the load rules.
+def rows_to_remove(readings: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
+    """The readings that must go for the table to meet the load rules again.
 
     Out-of-range rows go first (they never claim a key); of the rest, each
-    (device, time) keeps its smallest id; locations other than In/Out become
-    NULL. Repairing a repaired table changes nothing. Further columns stay as they are.
+    (device, time) keeps its smallest id. Only keys with several rows are joined back.
     """
-    others = [c for c in readings.columns if c not in ("id", *KEY)]
-    in_range = readings.where(F.col("temp").between(lo, hi))
-    first = in_range.groupBy(*KEY).agg(F.min(F.struct("id", *others)).alias("_f"))
-    kept = first.select("_f.id", *KEY, *[f"_f.{c}" for c in others])
-    return kept.withColumn("location", normalize_location(F.col("location")))
+    in_range = F.coalesce(F.col("temp").between(lo, hi), F.lit(False))
+    repeated = readings.where(in_range).groupBy(*KEY).agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    later = readings.where(in_range).join(repeated, list(KEY)).where(F.col("id") > F.col("_first"))
+    return readings.where(~in_range).unionByName(later.drop("_first", "_n"))
 
 
 def device_id_variants(readings: DataFrame) -> DataFrame:

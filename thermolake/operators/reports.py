@@ -7,6 +7,8 @@ collapse in map-side partial aggregates before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,17 @@ def report_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def report_by(parsed: DataFrame, kept: DataFrame, by: str) -> DataFrame:
+    """The cleaning report per value of `by`, where `kept` are the rows that were loaded in the end."""
+    rows = parsed.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_raw"), *[F.count_if(F.col("stage") == s).alias(f"n_{s}") for s in (STAGE_NULL, STAGE_OUTLIER)]
+    )
+    n_valid = F.coalesce("n_valid", F.lit(0).cast("long"))
+    counted = rows.join(kept.groupBy(by).agg(F.count(F.lit(1)).alias("n_valid")), by, "left").withColumn("n_valid", n_valid)
+    n_duplicate = F.col("n_raw") - F.col("n_null") - F.col("n_outlier") - F.col("n_valid")
+    return counted.withColumns({"n_duplicate": n_duplicate, "yield_pct": percent(F.col("n_valid"), F.col("n_raw"))}).select(by, *REPORT_COLUMNS, "yield_pct")
+
+
 def _fates(groups: DataFrame, by: str, kept: Column) -> DataFrame:
     """The report per value of `by`, from counted groups of which those with `kept` hold one kept row each."""
 
@@ -108,9 +121,11 @@ def cleaning_report_by_device(parsed: DataFrame) -> DataFrame:
     return _fates(groups, "device_id", is_cand)
 
 
-def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
+def rejected_rows(parsed: DataFrame, kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Quarantine: one row per (source_file, line_no, reason) with the rows rejected.
 
+    Columns `by`, equal in all copies of a line, are carried along.
+
     One aggregate per line (copies of a line are equal, so they share a stage).
     Null and outlier lines report their copies; a candidate line reports its
     copies minus the one kept, found by a join with the kept lines on a
@@ -120,13 +135,13 @@ def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
     # Stages as small integers keep the per-line aggregate a hash aggregate.
     codes = {STAGE_NULL: 1, STAGE_OUTLIER: 2, STAGE_CANDIDATE: 3}
     code = F.when(F.col("stage") == STAGE_NULL, 1).when(F.col("stage") == STAGE_OUTLIER, 2).otherwise(3)
-    per_line = parsed.groupBy("source_file", "line_no").agg(
+    per_line = parsed.groupBy("source_file", "line_no", *by).agg(
         F.max(code).alias("_code"), F.count(F.lit(1)).alias("n")
     )
     stage = F.when(F.col("_code") == codes[STAGE_NULL], F.lit(STAGE_NULL)).when(
         F.col("_code") == codes[STAGE_OUTLIER], F.lit(STAGE_OUTLIER)
     ).otherwise(F.lit(STAGE_CANDIDATE))
-    lines = per_line.select("source_file", "line_no", stage.alias("stage"), "n")
+    lines = per_line.select("source_file", "line_no", *by, stage.alias("stage"), "n")
     kept_lines = kept.select("source_file", "line_no", F.lit(1).alias("_kept"))
     joined = lines.join(kept_lines, ["source_file", "line_no"], "left")
     is_cand = F.col("stage") == STAGE_CANDIDATE
@@ -136,6 +151,7 @@ def rejected_rows(parsed: DataFrame, kept: DataFrame) -> DataFrame:
         "line_no",
         F.when(is_cand, F.lit(STAGE_DUPLICATE)).otherwise(F.col("stage")).alias("reason"),
         n_rows.cast("long").alias("n_rows"),
+        *by,
     ).where(F.col("n_rows") > 0)
 
 

@@ -9,6 +9,8 @@ exact. Calendar fields come from the wall clock with no time-zone shift.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def device_daily_range(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_sums(readings: DataFrame) -> DataFrame:
-    """Per device and calendar day: what later parts can be added to (count, sum, extremes)."""
-    return readings.groupBy("device_id", F.to_date("noted_date").alias("reading_date")).agg(
+def daily_sums(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per device and calendar day, and any columns `by`: what later parts can be added to (count, sum, extremes)."""
+    return readings.groupBy(*by, "device_id", F.to_date("noted_date").alias("reading_date")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("temp").alias("s"), F.max("temp").alias("hi"), F.min("temp").alias("lo")
     )
 

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.config import TEMP_MAX, TEMP_MIN
+from thermolake.functions.parse import normalize_location
 from thermolake.operators import cleaning, reports, rollups
+from thermolake.operators.conform import project_canonical
 from thermolake.operators.keys import number_sorted
-from thermolake.operators.quality import repair_rows
-from thermolake.plans.warehouse import READING_COLUMNS, ReadingsWarehouse, new_batch
+from thermolake.operators.quality import rows_to_remove
+from thermolake.plans.warehouse import BATCH_COLUMN, PART_COLUMNS, READING_COLUMNS, SOURCE_COLUMNS, ReadingsWarehouse, new_batch
 
 
 @dataclass
@@ -87,49 +89,93 @@ def append_readings(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str |
     return warehouse.publish(number_kept_rows(kept, start=warehouse.max_id() + 1), batch)
 
 
-def merge_new_readings(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
-    """Insert the kept rows whose (device, time) the table lacks; existing rows stay.
+def unknown_readings(warehouse: ReadingsWarehouse, kept: DataFrame) -> DataFrame:
+    """The kept rows whose (device, time) the table lacks.
 
-    The anti-join shuffles both sides on the key; the table side contributes
-    only its two key columns. Merging the same rows again inserts nothing.
+    Only parts of the table that hold one of these devices on one of these days are
+    opened, found by their stored sums; of these, two columns are read.
     """
-    existing = warehouse.rows().select(*cleaning.KEY)
-    return append_readings(warehouse, kept.join(existing, list(cleaning.KEY), "left_anti"), batch)
+    existing = warehouse.stored_rows(warehouse.parts_near(kept)).select(*cleaning.KEY)
+    return kept.join(existing, list(cleaning.KEY), "left_anti")
 
 
-def repair_table(warehouse: ReadingsWarehouse, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> None:
-    """Rewrite the table to meet the load rules again, replacing it in one step."""
-    warehouse.replace_with(lambda rows: repair_rows(rows, lo, hi))
+def merge_new_readings(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
+    """Insert the kept rows whose (device, time) the table lacks; existing rows stay.
+
+    Merging the same rows again inserts nothing. The stored daily summary follows.
+    """
+    return append_readings(warehouse, unknown_readings(warehouse, kept), batch)
 
 
-def merge_and_summarise(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
-    """Merge as `merge_new_readings`, and keep the stored daily summary of the table up to date.
+def read_daily_summary(warehouse: ReadingsWarehouse, batch: str | None = None) -> DataFrame:
+    """The stored summary per device and date; n_new counts the readings that `batch` added.
 
-    The summary is stored as sums, one part per batch, written before the batch is
-    published and counted only from then on. So table and summary always agree,
-    and history is never summarised again. Replacing the table's rows does not
-    change parts already stored.
+    It is made of sums that are stored with the readings they cover, so table and
+    summary always agree, also after repairs, corrections and archiving, and history
+    is never summarised again.
     """
-    batch = batch or new_batch()
-    existing = warehouse.rows().select(*cleaning.KEY)
-    new = _stored(kept.join(existing, list(cleaning.KEY), "left_anti"), f"{warehouse.root}/_staging/{batch}/new")
-    warehouse.write_output("daily_summary", batch, rollups.daily_sums(new))
-    return append_readings(warehouse, new, batch)
+    return rollups.combine_daily_sums(warehouse.daily_sums(), F.col(BATCH_COLUMN) == F.lit(batch or ""))
 
 
-def read_daily_summary(warehouse: ReadingsWarehouse, batch: str) -> DataFrame:
-    """The stored summary per device and date; n_new counts the readings that `batch` added."""
-    parts = warehouse.read_output("daily_summary")
-    return rollups.combine_daily_sums(parts, F.col("load_batch") == batch)
+def load_by_arrival_day(warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> None:
+    """Load a log as if day by day: what landed on one calendar day is one batch, merged into the table so far.
+
+    All days are cleaned in one pass and published in one step. Each is a batch of its
+    own, with its report, rejected lines and entry in the record of loads, also if it
+    added nothing.
+    """
+    run, order = new_batch(), ("arrival_date", *cleaning.ORDER_COLUMNS)
+    warehouse.create_table()
+    warehouse.register_views()
+    staging = f"{warehouse.root}/_staging/{run}"
+    parsed = cleaning.parse_fields(project_canonical(raw.withColumn("arrival_date", F.to_date("arrived_at")), keep=order))
+    parsed = _stored(parsed.withColumn("stage", cleaning.stage_expr(lo, hi)), f"{staging}/parsed")
+    kept = _stored(cleaning.kept_from_groups(cleaning.stage_groups(parsed, order), order), f"{staging}/kept")
+    new = _stored(unknown_readings(warehouse, kept), f"{staging}/new")
+    batch = F.concat(F.lit(f"{run}-"), F.col("arrival_date").cast("string")).alias(BATCH_COLUMN)
+    report = _stored(reports.report_by(parsed, new, "arrival_date"), f"{staging}/report")
+    warehouse.write_outputs("landing_days", report.select("arrival_date", batch))
+    warehouse.write_outputs("cleaning_report", report.select(batch, *[c for c in report.columns if c != "arrival_date"]))
+    rejected = reports.rejected_rows(parsed, new, by=["arrival_date"])
+    warehouse.write_outputs("quarantine", rejected.withColumn(BATCH_COLUMN, batch).drop("arrival_date"))
+    numbered = number_sorted(new, order, start=warehouse.max_id() + 1).withColumn(BATCH_COLUMN, batch)
+    # One entry per calendar day.
+    warehouse.publish_batches(numbered, [r[0] for r in report.select(batch).collect()])
+
+
+def load_record(warehouse: ReadingsWarehouse) -> DataFrame:
+    """Every batch loaded by day: what landed, what each rule removed, and the readings and ids it added."""
+    report = warehouse.read_output("cleaning_report").join(warehouse.read_output("landing_days"), BATCH_COLUMN)
+    counts = ("n_raw", "n_null", "n_outlier", "n_duplicate", "n_valid")
+    return report.join(warehouse.batch_log(), BATCH_COLUMN).select("arrival_date", *counts, "first_id", "last_id")
 
 
 ARCHIVE_SCHEMA = "id bigint, device_id string, noted_date timestamp_ntz, temp double, location string"
+WITHDRAWN_SCHEMA = f"{ARCHIVE_SCHEMA}, source_file string, line_no bigint"
 CORRECTION_SCHEMA = (
     "id bigint, device_id string, noted_date timestamp_ntz, old_temp double, old_location string, "
     "new_temp double, new_location string, arrived_at timestamp_ntz, source_file string, line_no bigint"
 )
 
 
+def repair_table(warehouse: ReadingsWarehouse, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> str | None:
+    """Bring the table back to the load rules in one step, rewriting only parts that break them.
+
+    Removed readings are kept beside the table. Returns the id of the change, or None if all was well.
+    """
+    rows = warehouse.stored_rows()
+    removed = _stored(rows_to_remove(rows, lo, hi), f"{warehouse.root}/_staging/{new_batch()}/removed")
+    relocated = rows.where(F.col("location").isNotNull() & normalize_location(F.col("location")).isNull())
+    touched = warehouse.parts_of(removed.select(*PART_COLUMNS).union(relocated.select(*PART_COLUMNS)))
+    if not touched:
+        return None
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        return rows.join(removed.select("id"), "id", "left_anti").withColumn("location", normalize_location(F.col("location")))
+
+    return warehouse.replace_with(repaired, touched, removed=removed.select(*READING_COLUMNS))
+
+
 def archive_before(warehouse: ReadingsWarehouse, cutoff: dt.datetime) -> None:
     """Move readings from before `cutoff` (wall clock) out of the table into its archive.
 
@@ -137,9 +183,10 @@ def archive_before(warehouse: ReadingsWarehouse, cutoff: dt.datetime) -> None:
     exactly one of them. Without such readings nothing is written.
     """
     old = F.col("noted_date") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    moved = warehouse.rows().where(old)
-    if not moved.isEmpty():
-        warehouse.replace_with(lambda rows: rows.where(~old), archive=moved)
+    moved = warehouse.stored_rows([p for p in warehouse.parts() if p.month <= f"{cutoff:%Y-%m}"]).where(old)
+    touched = warehouse.parts_of(moved)
+    if touched:
+        warehouse.replace_with(lambda rows: rows.where(~old), touched, archive=moved.select(*READING_COLUMNS))
 
 
 def read_with_archive(warehouse: ReadingsWarehouse) -> DataFrame:
@@ -148,19 +195,34 @@ def read_with_archive(warehouse: ReadingsWarehouse) -> DataFrame:
     return warehouse.rows().withColumn("archived", F.lit(False)).union(archive.withColumn("archived", F.lit(True)))
 
 
+def nightly_upkeep(warehouse: ReadingsWarehouse, cutoff: dt.datetime) -> DataFrame:
+    """Repair the table, archive readings from before `cutoff`, and return the stored summary of what is left.
+
+    n_removed counts the readings of a device and day that this repair dropped.
+    """
+    change = repair_table(warehouse)
+    archive_before(warehouse, cutoff)
+    removed = warehouse.read_change_output("removed", ARCHIVE_SCHEMA, change or "")
+    days = removed.groupBy("device_id", F.to_date("noted_date").alias("reading_date")).agg(F.count(F.lit(1)).alias("n_removed"))
+    summary = read_daily_summary(warehouse).drop("n_new").join(days, ["device_id", "reading_date"], "left")
+    return summary.withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long")))
+
+
 def apply_corrections(warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> None:
     """Bring temperatures and locations of the table up to their latest version in the raw log.
 
-    No reading is added or removed. Replaced values are kept beside the table with
-    the file and line that corrected them. Without differences nothing is written.
+    No reading is added or removed, and only parts with differences are rewritten.
+    Replaced values are kept beside the table with the file and line that corrected
+    them. Without differences nothing is written.
     """
     latest = cleaning.latest_versions(raw, lo, hi)
     same = F.col("old_temp").eqNullSafe(F.col("new_temp")) & F.col("old_location").eqNullSafe(F.col("new_location"))
-    current = warehouse.rows().withColumnsRenamed({"temp": "old_temp", "location": "old_location"})
+    current = warehouse.stored_rows().drop(*SOURCE_COLUMNS).withColumnsRenamed({"temp": "old_temp", "location": "old_location"})
     found = current.join(latest.withColumnsRenamed({"temp": "new_temp", "location": "new_location"}), list(cleaning.KEY)).where(~same)
     columns = [c.split()[0] for c in CORRECTION_SCHEMA.split(", ")]
-    found = _stored(found.select(*columns), f"{warehouse.root}/_staging/{new_batch()}/corrections")
-    if found.isEmpty():
+    found = _stored(found.select(*columns, *PART_COLUMNS), f"{warehouse.root}/_staging/{new_batch()}/corrections")
+    touched = warehouse.parts_of(found)
+    if not touched:
         return
     new = found.select("id", F.struct("new_temp", "new_location").alias("_new"))
 
@@ -168,7 +230,49 @@ def apply_corrections(warehouse: ReadingsWarehouse, raw: DataFrame, lo: float =
         values = {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.new_{c}")) for c in ("temp", "location")}
         return rows.join(new, "id", "left").withColumns(values).drop("_new")
 
-    warehouse.replace_with(corrected, corrections=found)
+    warehouse.replace_with(corrected, touched, corrections=found.select(*columns))
+
+
+def reload_period(warehouse: ReadingsWarehouse, raw: DataFrame, first: dt.date, last: dt.date) -> str:
+    """Replace the readings of the days `first` to `last` by what the whole raw log gives for them, in one step.
+
+    The new readings are a batch of their own, with the cleaning report of the log.
+    """
+    inside = F.to_date("noted_date").between(F.lit(first), F.lit(last))
+    batch, kept = clean_batch(warehouse, raw)
+    months = [p for p in warehouse.parts() if f"{first:%Y-%m}" <= p.month <= f"{last:%Y-%m}"]
+    touched = warehouse.parts_of(warehouse.stored_rows(months).where(inside))
+    new = number_kept_rows(kept.where(inside), start=warehouse.max_id() + 1)
+    warehouse.replace_with(lambda rows: rows.where(~inside), touched, (new, batch))
+    return batch
+
+
+def withdraw_files(warehouse: ReadingsWarehouse, raw: DataFrame, files: DataFrame) -> str | None:
+    """Take the readings of `files` (source_file) out of the table, and let in those of other files that they displaced.
+
+    The table then holds what the raw log gives without these files. All changes show
+    at once. Withdrawn readings are listed beside the table with their file and line.
+    Returns the id of the batch of displaced readings, or None if no reading is of these files.
+    """
+    gone = warehouse.stored_rows().join(files, "source_file", "left_semi")
+    batch = new_batch()
+    gone = _stored(gone, f"{warehouse.root}/_staging/{batch}/withdrawn")
+    touched = warehouse.parts_of(gone)
+    if not touched:
+        return None
+    others = cleaning.candidates_of(cleaning.parse_raw(raw.join(files, "source_file", "left_anti")))
+    displaced = cleaning.dedup_keep_first(others.join(gone.select(*cleaning.KEY), list(cleaning.KEY), "left_semi"))
+    new = number_kept_rows(displaced, start=warehouse.max_id() + 1)
+    withdrawn = gone.select(*READING_COLUMNS, *SOURCE_COLUMNS)
+    warehouse.replace_with(lambda rows: rows.join(files, "source_file", "left_anti"), touched, (new, batch), withdrawn=withdrawn)
+    return batch
+
+
+def recover_rejected(warehouse: ReadingsWarehouse, raw: DataFrame) -> str:
+    """Add readings that were rejected only for the notation of their time or temperature; returns their batch id."""
+    found = cleaning.dedup_keep_first(cleaning.rows_in_other_notation(raw)).drop("n_rows")
+    batch = new_batch()
+    return merge_new_readings(warehouse, _stored(found, f"{warehouse.root}/_staging/{batch}/recovered"), batch)
 
 
 def read_with_first_values(warehouse: ReadingsWarehouse) -> DataFrame:

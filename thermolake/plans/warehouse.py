@@ -1,38 +1,66 @@
 """The readings table, its views, and all-or-nothing publishing.
 
 Readers use one stable name, a view over the current version of the table. A
-version is a typed Parquet table partitioned by ``load_batch``. Every publish
-writes one new batch folder and registers it as a partition in a single catalog
-step; until then the folder is invisible to readers. A run stopped halfway
-therefore publishes nothing, and the load-once guard, which counts only
-registered rows, sees no partial load. Appends never rewrite existing batches.
-
-A change to stored rows writes a whole new version and then points the stable
-name at it, again in a single catalog step. What a change leaves beside the table
-(archived rows, replaced values) is written first and listed in the properties of
-the new version, so it counts from that same step on.
+version lists parts: folders that hold the readings of one batch and one calendar
+month and never change once written. Beside every part lie its sums per device and
+day. They are the stored daily summary, and they tell which parts can hold a key.
+
+A publish writes its parts first and then registers them as partitions in a single
+catalog step; until then they are invisible. A run stopped halfway therefore
+publishes nothing. A batch that adds no readings is registered as well, with an
+empty part, so the list of partitions is also the record of published batches.
+
+A change to stored rows writes only the parts it touches, in a new version that
+takes over all others as they are, and then points the stable name at it, again in
+a single catalog step. What a change leaves beside the table (archived rows,
+replaced values) is written first and listed in the properties of the new version,
+so it counts from that same step on. Parts of older versions stay on disk for
+readers that still use them.
 
 What belongs to a batch (its log entry, cleaning report, rejected lines) is kept
-in folders by batch id and counts only once the batch is registered, so it can be
-written before the publish.
+by batch id and counts only once the batch is registered, so it can be written
+before the publish. Later changes of the table keep it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.config import DEVICE_ID_MAX_LEN, LOCATION_MAX_LEN, READINGS_TABLE, VIEW_NAMES
+from thermolake.operators import rollups
 
 READING_COLUMNS = ("id", "device_id", "noted_date", "temp", "location")
+# The raw line a reading stems from; null where a caller gives none.
+SOURCE_COLUMNS = ("source_file", "line_no")
 BATCH_COLUMN = "load_batch"
-LOG_SCHEMA = f"{BATCH_COLUMN} string, n_rows bigint, max_id bigint"
+PART_COLUMNS = (BATCH_COLUMN, "reading_month", "written")
+PART_SCHEMA = ", ".join(f"{c} string" for c in PART_COLUMNS)
+ROW_SCHEMA = "id bigint, device_id string, noted_date timestamp_ntz, temp double, location string, source_file string, line_no bigint"
+SUMS_SCHEMA = "device_id string, reading_date date, n bigint, s double, hi double, lo double"
+LOG_SCHEMA = f"{BATCH_COLUMN} string, n_rows bigint, first_id bigint, last_id bigint"
 CHANGE_PROPERTY = "thermolake.changes."
 
 
+class Part(NamedTuple):
+    """The readings of one batch and month, as written by one job."""
+
+    batch: str
+    month: str
+    written: str
+
+    def folder(self, root: str, name: str) -> str:
+        return f"{root}/{name}/written={self.written}/{BATCH_COLUMN}={self.batch}/reading_month={self.month}"
+
+
+# The month of a part without readings.
+NO_MONTH = "none"
+
+
 def _rounded(expr: str, digits: int = 2) -> str:
     # Same rounding as thermolake.functions.numeric.round_half_away.
     return f"CAST(ROUND(TRY_CAST({expr} AS DECIMAL(38,10)), {digits}) AS DOUBLE)"
@@ -65,7 +93,12 @@ def _allowed(name: str) -> str:
 
 def new_batch() -> str:
     """The id of a batch to be published."""
-    return uuid.uuid4().hex
+    return f"b{uuid.uuid4().hex}"
+
+
+def month_of(time: Column) -> Column:
+    """The calendar month that a reading is stored under."""
+    return F.date_format(F.to_date(time), "yyyy-MM")
 
 
 class ReadingsWarehouse:
@@ -93,9 +126,10 @@ class ReadingsWarehouse:
         self.create_database()
         if self.exists():
             return False
-        # An empty log, so that later reads find its folder on any storage.
+        # An empty log and an empty part, so that later reads find their folders on any storage.
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/batch_log")
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.table} AS SELECT * FROM {self._new_version()}")
+        self.spark.createDataFrame([], ROW_SCHEMA).write.mode("append").parquet(f"{self.root}/no_readings")
+        self._show(self._new_version(), create=True)
         return True
 
     def _new_version(self, changes: dict[str, list[str]] | None = None) -> str:
@@ -110,105 +144,213 @@ class ReadingsWarehouse:
                 noted_date TIMESTAMP_NTZ NOT NULL,
                 temp DOUBLE NOT NULL,
                 location VARCHAR({LOCATION_MAX_LEN}),
-                {BATCH_COLUMN} STRING)
-            USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.root}/{name}' {properties}"""
+                source_file STRING,
+                line_no BIGINT,
+                {PART_SCHEMA})
+            USING parquet PARTITIONED BY ({", ".join(PART_COLUMNS)}) LOCATION '{self.root}/{name}' {properties}"""
         )
         return f"{self.database}.{name}"
 
+    def _show(self, version: str, create: bool = False) -> None:
+        """Point the stable name at a version; readers see the five columns of a reading."""
+        self.spark.sql(f"{'CREATE' if create else 'ALTER'} VIEW {self.table} AS SELECT {', '.join(READING_COLUMNS)} FROM {version}")
+
     def current_version(self) -> str:
         """The table behind the stable name."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}")
         return described.where("col_name = 'View Text'").first()["data_type"].split()[-1]
 
     def rows(self) -> DataFrame:
-        """The table's rows, without the batch column."""
-        return self.spark.table(self.table).select(*READING_COLUMNS)
+        """The table's rows."""
+        return self.spark.table(self.table)
 
     def has_rows(self) -> bool:
         """Whether the table exists and holds a row; reads at most one row."""
         return self.exists() and not self.spark.table(self.table).select("id").isEmpty()
 
+    # ------------------------------------------------------------ parts
+
+    def parts(self) -> list[Part]:
+        """The parts of the current version, from the catalog alone: a few for each batch."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.current_version()}").collect()
+        return [Part(*(level.split("=", 1)[1] for level in p.partition.split("/"))) for p in partitions]
+
     def batches(self) -> DataFrame:
-        """Ids of the batches registered in the table, from the catalog alone."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.current_version()}")
-        return partitions.select(F.substring_index("partition", "=", -1).alias(BATCH_COLUMN))
+        """Ids of all published batches, from the catalog alone."""
+        return self.spark.createDataFrame([(b,) for b in sorted({p.batch for p in self.parts()})], f"{BATCH_COLUMN} string")
+
+    def _read(self, name: str, schema: str, parts: Iterable[Part]) -> DataFrame:
+        paths = [p.folder(self.root, name) for p in parts if p.month != NO_MONTH]
+        schema = f"{schema}, {PART_SCHEMA}"
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+
+    def stored_rows(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """Readings with the raw line they stem from and the part they lie in; of all parts or the given ones."""
+        return self._read("readings", ROW_SCHEMA, self.parts() if parts is None else parts)
+
+    def daily_sums(self, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The stored sums per part, device and day, of all parts or the given ones."""
+        return self._read("daily_sums", SUMS_SCHEMA, self.parts() if parts is None else parts)
+
+    def parts_near(self, readings: DataFrame) -> list[Part]:
+        """The parts that hold a reading of one of the given devices on the day of one of its given readings.
+
+        Only the sums of the months in question are read, no readings.
+        """
+        days = readings.select("device_id", F.to_date("noted_date").alias("reading_date"), month_of(F.col("noted_date")).alias("_month"))
+        months = {r[0] for r in days.select("_month").distinct().collect()}
+        sums = self.daily_sums([p for p in self.parts() if p.month in months])
+        return self.parts_of(sums.join(days.distinct(), ["device_id", "reading_date"], "left_semi"))
+
+    @staticmethod
+    def parts_of(rows: DataFrame) -> list[Part]:
+        """The parts that the given stored rows or sums lie in."""
+        return [Part(*r) for r in rows.select(*PART_COLUMNS).distinct().collect()]
+
+    def _write(self, rows: DataFrame) -> dict[Part, tuple[int, int, int]]:
+        """Store readings, which carry a batch id, and their sums as new parts: for each its rows, lowest and highest id.
+
+        Missing required values and texts longer than a column allows fail the write.
+        """
+        written = uuid.uuid4().hex
+        missing = {c: F.lit(None).cast(t) for c, t in zip(SOURCE_COLUMNS, ("string", "bigint")) if c not in rows.columns}
+        checked = {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
+            for c in ("id", "device_id", "noted_date", "temp")
+        }
+        for c, longest in (("device_id", DEVICE_ID_MAX_LEN), ("location", LOCATION_MAX_LEN)):
+            too_long = F.raise_error(F.lit(f"{c} has more than {longest} characters"))
+            checked[c] = F.when(F.char_length(c) > longest, too_long).otherwise(checked.get(c, F.col(c)))
+        given = rows.withColumns(missing).select(*READING_COLUMNS, *SOURCE_COLUMNS, BATCH_COLUMN)
+        given = given.withColumns(checked).withColumn("reading_month", month_of(F.col("noted_date")))
+        levels = (BATCH_COLUMN, "reading_month")
+        folder = f"{self.root}/readings/written={written}"
+        given.write.partitionBy(*levels).parquet(folder)
+        stored = self.spark.read.schema(f"{ROW_SCHEMA}, {PART_SCHEMA}").option("basePath", f"{self.root}/readings").parquet(folder)
+        rollups.daily_sums(stored, by=levels).write.partitionBy(*levels).parquet(f"{self.root}/daily_sums/written={written}")
+        sizes = stored.groupBy(*PART_COLUMNS).agg(F.count(F.lit(1)), F.min("id"), F.max("id"))
+        return {Part(*r[:3]): tuple(r[3:]) for r in sizes.collect()}
+
+    def _insert(self, parts: Iterable[Part], version: str) -> None:
+        """Register parts in a version of the table, in one catalog step."""
+        listed = [
+            f"PARTITION ({', '.join(f'{c} = {v!r}' for c, v in zip(PART_COLUMNS, p))}) "
+            f"LOCATION '{f'{self.root}/no_readings' if p.month == NO_MONTH else p.folder(self.root, 'readings')}'"
+            for p in parts
+        ]
+        if listed:
+            self.spark.sql(f"ALTER TABLE {version} ADD {' '.join(listed)}")
+
+    # ------------------------------------------------------------ batches
 
     def write_output(self, name: str, batch: str, rows: DataFrame) -> None:
         """Store what belongs to a batch beside the table; it counts once the batch is published."""
         rows.write.parquet(f"{self.root}/{name}/{BATCH_COLUMN}={batch}")
 
+    def write_outputs(self, name: str, rows: DataFrame) -> None:
+        """The same for several batches, whose ids the rows carry."""
+        rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(f"{self.root}/{name}")
+
     def read_output(self, name: str) -> DataFrame:
         """What was stored under `name` for all published batches, with their ids."""
         return self.spark.read.parquet(f"{self.root}/{name}").join(self.batches(), BATCH_COLUMN, "left_semi")
 
-    def max_id(self) -> int:
-        """The highest id used so far, 0 when there is none; ids of rows that have left the table count too.
+    def batch_log(self) -> DataFrame:
+        """Per published batch: the readings it added, with their lowest and highest id, whatever became of them since."""
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/batch_log").dropDuplicates([BATCH_COLUMN])
+        return log.join(self.batches(), BATCH_COLUMN, "left_semi")
 
-        Read from the batch log, which lists published batches only. Only batches without an entry (a publish stopped
-        right after registering) are scanned, and only their partitions.
-        """
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/batch_log")
-        best = log.agg(F.max("max_id")).first()[0] or 0
-        unlogged = [r[0] for r in self.batches().join(log, BATCH_COLUMN, "left_anti").collect()]
-        if unlogged:
-            scanned = self.spark.table(self.table).where(F.col(BATCH_COLUMN).isin(unlogged)).agg(F.max("id")).first()[0]
-            best = max(best, scanned or 0)
-        return best
+    def max_id(self) -> int:
+        """The highest id used so far, 0 when there is none; ids of rows that have left the table count too."""
+        return self.batch_log().agg(F.max("last_id")).first()[0] or 0
 
     def publish(self, rows: DataFrame, batch: str | None = None) -> str:
-        """Append rows as one new batch, visible all at once or not at all.
-
-        The insert writes the batch folder through Spark's commit protocol and
-        registers the partition only after the job has committed. Device ids
-        longer than the column allows, and nulls in required columns, fail the
-        write before anything is visible.
-        The batch's row count and highest id then go to the batch log, read from
-        the new partition alone. Returns the batch id.
+        """Append rows as one new batch, visible all at once or not at all; returns the batch id.
+
+        A batch may be empty. Device ids longer than the column allows, and nulls
+        in required columns, fail the write before anything is visible.
         """
         batch = batch or new_batch()
-        self._insert(rows.withColumn(BATCH_COLUMN, F.lit(batch)), self.current_version())
-        stats = (
-            self.spark.table(self.table)
-            .where(F.col(BATCH_COLUMN) == batch)
-            .agg(F.lit(batch).alias(BATCH_COLUMN), F.count(F.lit(1)).alias("n_rows"), F.max("id").alias("max_id"))
-        )
-        stats.write.mode("append").parquet(f"{self.root}/batch_log")
+        self.publish_batches(rows.withColumn(BATCH_COLUMN, F.lit(batch)), [batch])
         return batch
 
-    def _insert(self, rows: DataFrame, version: str) -> None:
-        checked = {
-            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"{c} is required"))).otherwise(F.col(c))
-            for c in ("id", "device_id", "noted_date", "temp")
-        }
-        rows.select(*READING_COLUMNS, BATCH_COLUMN).withColumns(checked).write.insertInto(version)
+    def publish_batches(self, rows: DataFrame, batches: list[str]) -> None:
+        """Append several batches at once, whose ids the rows carry; `batches` lists them all, also those without rows."""
+        self._insert(self._write_batches(rows, batches), self.current_version())
+
+    def _write_batches(self, rows: DataFrame, batches: list[str]) -> list[Part]:
+        parts = self._write(rows)
+        log = []
+        for batch in batches:
+            sizes = [size for part, size in parts.items() if part.batch == batch]
+            log.append((batch, sum(n for n, _, _ in sizes), min((i for _, i, _ in sizes), default=None), max((i for _, _, i in sizes), default=None)))
+        self.spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/batch_log")
+        return [*parts, *self._empty_parts(set(batches) - {p.batch for p in parts})]
+
+    @staticmethod
+    def _empty_parts(batches: Iterable[str]) -> list[Part]:
+        return [Part(batch, NO_MONTH, NO_MONTH) for batch in batches]
+
+    # ------------------------------------------------------------ changes
 
     def _changes(self) -> dict[str, list[str]]:
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.current_version()}").collect()
         return {p.key.removeprefix(CHANGE_PROPERTY): p.value.split(",") for p in properties if p.key.startswith(CHANGE_PROPERTY)}
 
-    def read_change_output(self, name: str, schema: str) -> DataFrame:
-        """What all completed changes of the table have left under `name`."""
-        paths = [f"{self.root}/{name}/{change}" for change in self._changes().get(name, [])]
+    def read_change_output(self, name: str, schema: str, change: str | None = None) -> DataFrame:
+        """What all completed changes of the table, or the given one, have left under `name`."""
+        done = [c for c in self._changes().get(name, []) if change in (None, c)]
+        paths = [f"{self.root}/{name}/{c}" for c in done]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def replace_with(self, change: Callable[[DataFrame], DataFrame], **outputs: DataFrame) -> None:
-        """Replace the table by `change` of its rows, which carry their batch id.
+    def replace_with(
+        self, change: Callable[[DataFrame], DataFrame], touched: list[Part], added: tuple[DataFrame, str] | None = None, **outputs: DataFrame
+    ) -> str:
+        """Replace the rows of the touched parts by `change` of them; all other parts stay as they are.
 
-        `outputs` are kept beside the table, by name, and count once the change is complete.
+        The rows carry their raw line and batch id. `added` is a new batch, as rows
+        and id, that is published in the same step. `outputs` are kept beside the
+        table, by name, and count once the change is complete. Returns the change's id.
 
-        The result is written as a new version first. One catalog step then points
-        the stable name at it: readers see the old rows or the new ones, never a
-        mix or nothing, and the views follow. The files of the old version stay for
-        readers that still use them; its folder can be deleted when none do.
+        One catalog step points the stable name at the result: readers see the old
+        rows or the new ones, never a mix or nothing, and the views follow.
         """
         done, this = self._changes(), uuid.uuid4().hex
         for name, rows in outputs.items():
             rows.write.parquet(f"{self.root}/{name}/{this}")
             done[name] = [*done.get(name, []), this]
+        before, gone = self.parts(), set(touched)
+        parts = [p for p in before if p not in gone]
+        if touched:
+            # A task writes few parts, and a large part is written by several tasks.
+            changed = change(self.stored_rows(touched)).withColumn("reading_month", month_of(F.col("noted_date")))
+            parts += self._write(changed.hint("rebalance", BATCH_COLUMN, "reading_month"))
+        if added:
+            parts += self._write_batches(added[0].withColumn(BATCH_COLUMN, F.lit(added[1])), [added[1]])
+        parts += self._empty_parts({p.batch for p in before} - {p.batch for p in parts})
         old, new = self.current_version(), self._new_version(done)
-        self._insert(change(self.spark.table(self.table)), new)
-        self.spark.sql(f"ALTER VIEW {self.table} AS SELECT * FROM {new}")
+        self._insert(parts, new)
+        self._show(new)
         self.spark.sql(f"DROP TABLE {old}")
+        return this
+
+    def pack(self, rows_per_part: int = 10_000_000) -> int:
+        """Join small parts of the same month into one; returns how many parts were replaced.
+
+        Readers see the same rows before, during and after it. Packed readings belong to a batch of
+        their own; the batches that loaded them stay on record.
+        """
+        sizes = self.daily_sums().groupBy(*PART_COLUMNS).agg(F.sum("n").alias("n")).where(F.col("n") < rows_per_part)
+        by_month: dict[str, list[Part]] = {}
+        for part in self.parts_of(sizes):
+            by_month.setdefault(part.month, []).append(part)
+        small = [part for parts in by_month.values() if len(parts) > 1 for part in parts]
+        if small:
+            packed = f"packed-{uuid.uuid4().hex}"
+            self.replace_with(lambda rows: rows.withColumn(BATCH_COLUMN, F.lit(packed)), small)
+        return len(small)
 
     # ------------------------------------------------------------ views
 
