@@ -184,3 +184,20 @@ def device_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> D
         *cols,
     )
     return out
+
+
+def sensor_drift(readings: DataFrame, per_days: int = 30) -> DataFrame:
+    """How far and how fast each device moves away from the fleet: the sign of a sensor losing its calibration.
+
+    A device's mean of a day is compared with the mean of all devices' means of that day, so weather and
+    seasons cancel out. `drift` is the slope of a line through these deviations, in °C per `per_days` days;
+    null for devices with readings on one day only.
+    """
+    daily = readings.groupBy("device_id", F.to_date("noted_date").alias("_day")).agg(F.avg("temp").alias("_value"))
+    fleet = daily.groupBy("_day").agg(F.avg("_value").alias("_fleet"))
+    deviation = F.col("_value") - F.col("_fleet")
+    slope = F.regr_slope(deviation, F.unix_date("_day").cast("double")) * per_days
+    return daily.join(fleet, "_day").groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_days"), round_half_away(F.avg(deviation), 6).alias("mean_deviation"),
+        F.when(F.count(F.lit(1)) > 1, round_half_away(slope, 6)).alias("drift"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.functions.numeric import round_half_away
@@ -126,3 +126,21 @@ def peak_hour_by_device(readings: DataFrame) -> DataFrame:
         F.col("b.n").alias("n_readings"),
         "n_hours",
     )
+
+
+def daily_range_revisions(kept: DataFrame) -> DataFrame:
+    """How each day's range changed as files came in: one row per reading date and arrival date of kept rows.
+
+    Counts and extremes cover all rows of the reading date that had arrived by then. Rows are summed up per
+    pair of dates first, so the running figures go over one row per arrival date.
+    """
+    dates = {"reading_date": F.to_date("noted_date"), "arrival_date": F.to_date("arrived_at")}
+    per_arrival = kept.withColumns(dates).groupBy(*dates).agg(
+        F.count(F.lit(1)).alias("n_new"), F.sum("temp").alias("s"), F.max("temp").alias("hi"), F.min("temp").alias("lo")
+    )
+    so_far = Window.partitionBy("reading_date").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.sum("n_new").over(so_far)
+    return per_arrival.select(
+        *dates, "n_new", n.alias("n_readings"), round_half_away(F.max("hi").over(so_far)).alias("max_temp"),
+        round_half_away(F.min("lo").over(so_far)).alias("min_temp"), round_half_away(F.sum("s").over(so_far) / n).alias("avg_temp"),
+    )

@@ -8,6 +8,7 @@ their files in a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 import warnings
 from functools import reduce
@@ -513,3 +514,49 @@ def publish_partitioned_readings(spark: SparkSession, data_dir: str, root: str |
     root = root or new_run_dir(spark, "by-date")
     name = f"readings_by_date_{uuid.uuid4().hex[:8]}"
     return jobs.publish_partitioned(spark, read_readings(spark, data_dir), root, name)
+
+
+def _loaded(spark: SparkSession, data_dir: str, purpose: str) -> ReadingsWarehouse:
+    wh = ReadingsWarehouse(spark, new_run_dir(spark, purpose))
+    jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir))
+    return wh
+
+
+def load_record(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Load the raw log by landing day and archive old readings; returns the record of all loads."""
+    wh = ReadingsWarehouse(spark, new_run_dir(spark, "daily-loads"))
+    jobs.load_by_arrival_day(wh, read_raw_readings(spark, data_dir))
+    jobs.archive_before(wh, cutoff)
+    return jobs.load_record(wh)
+
+
+def withdraw_files(
+    spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2025, 1, 1), until: dt.datetime = dt.datetime(2025, 2, 1)
+) -> DataFrame:
+    """Load the raw log, then take out the files that landed from `since` until before `until`."""
+    wh, raw = _loaded(spark, data_dir, "withdrawal"), read_raw_readings(spark, data_dir)
+    landed = (F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")) & (F.col("arrived_at") < F.lit(until).cast("timestamp_ntz"))
+    batch = jobs.withdraw_files(wh, raw, raw.where(landed).select("source_file").distinct())
+    restored = F.col("load_batch") == F.lit(batch or "")
+    return wh.stored_rows().select("id", "device_id", "noted_date", "temp", "location", "source_file", "line_no", restored.alias("restored"))
+
+
+def recover_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw log, then add readings whose time or temperature is only written in another notation."""
+    wh = _loaded(spark, data_dir, "recovery")
+    batch = jobs.recover_rejected(wh, read_raw_readings(spark, data_dir))
+    added = [p for p in wh.parts() if p.batch == batch]
+    return wh.stored_rows(added).select("id", "device_id", "noted_date", "temp", "location", "source_file", "line_no")
+
+
+def daily_range_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's temperature range changed as files came in, over the readings first to arrive."""
+    order = ("arrived_at", "source_file", "line_no")
+    parsed = cleaning.parse_fields(conform.project_canonical(read_raw_readings(spark, data_dir), keep=order))
+    groups = cleaning.stage_groups(parsed.withColumn("stage", cleaning.stage_expr()), order)
+    return rollups.daily_range_revisions(cleaning.kept_from_groups(groups, order))
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that slowly move away from the rest of the fleet."""
+    return analytics.sensor_drift(read_readings(spark, data_dir))

@@ -426,7 +426,72 @@ SELECT CAST(noted_date AS DATE) AS reading_date, count(*) FILTER (WHERE l) AS n_
        count(*) FILTER (WHERE l AND NOT s) AS n_missing, count(*) FILTER (WHERE s AND NOT l) AS n_extra
 FROM b GROUP BY 1"""
 
+# As above, but the row that arrived first is kept, and each row has its arrival.
+_ARRIVAL = PARSED_RAW_CTE.replace("SELECT source_file, line_no,", "SELECT source_file, line_no, arrived_at,")
+_BY_ARRIVAL_CTE = _ARRIVAL.replace("ORDER BY source_file, line_no", "ORDER BY arrived_at, source_file, line_no")
+_BY_DAY_CTE = _ARRIVAL.replace("ORDER BY source_file, line_no", "ORDER BY arrived_at::DATE, source_file, line_no")
+
+DAILY_RANGE_REVISIONS_SQL = f"""
+WITH {_BY_ARRIVAL_CTE}, pairs AS (SELECT noted_date::DATE AS reading_date, arrived_at::DATE AS arrival_date, count(*) AS n_new FROM kept GROUP BY 1, 2)
+SELECT reading_date, arrival_date, any_value(n_new) AS n_new, count(*) AS n_readings,
+       {_r("max(temp)")} AS max_temp, {_r("min(temp)")} AS min_temp, {_r("avg(temp)")} AS avg_temp
+FROM pairs JOIN kept ON noted_date::DATE = reading_date AND arrived_at::DATE <= arrival_date GROUP BY 1, 2"""
+
+LOAD_RECORD_SQL = f"""
+WITH {_BY_DAY_CTE},
+numbered AS (SELECT arrived_at::DATE AS d, row_number() OVER (ORDER BY arrived_at::DATE, source_file, line_no) AS id FROM kept),
+added AS (SELECT d, count(*) AS n, min(id) AS lo, max(id) AS hi FROM numbered GROUP BY d)
+SELECT arrived_at::DATE AS arrival_date, count(*) AS n_raw, count(*) FILTER (WHERE stage = 'null') AS n_null,
+       count(*) FILTER (WHERE stage = 'outlier') AS n_outlier,
+       count(*) FILTER (WHERE stage = 'candidate') - coalesce(any_value(n), 0) AS n_duplicate,
+       coalesce(any_value(n), 0) AS n_valid, any_value(lo) AS first_id, any_value(hi) AS last_id
+FROM staged LEFT JOIN added ON d = arrived_at::DATE GROUP BY 1"""
+
+WITHDRAW_FILES_SQL = f"""
+WITH {_ARRIVAL},
+loaded AS (SELECT *, row_number() OVER (ORDER BY source_file, line_no) AS id FROM kept),
+gone AS (SELECT DISTINCT source_file FROM raw_readings WHERE arrived_at >= '2025-01-01' AND arrived_at < '2025-02-01'),
+displaced AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, noted_date ORDER BY source_file, line_no) AS rn
+  FROM staged WHERE stage = 'candidate' AND source_file NOT IN (FROM gone)
+  AND (device_id, noted_date) IN (SELECT (device_id, noted_date) FROM loaded WHERE source_file IN (FROM gone)))
+SELECT id, device_id, noted_date, temp, location, source_file, line_no, false AS restored FROM loaded WHERE source_file NOT IN (FROM gone)
+UNION ALL
+SELECT (SELECT max(id) FROM loaded) + row_number() OVER (ORDER BY source_file, line_no),
+       device_id, noted_date, temp, location, source_file, line_no, true FROM displaced WHERE rn = 1"""
+
+RECOVER_REJECTED_READINGS_SQL = f"""
+WITH {PARSED_RAW_CTE},
+wide AS (
+  SELECT source_file, line_no, CASE WHEN {_missing('room_id')} THEN NULL ELSE room_id END AS device_id,
+         CASE WHEN regexp_full_match(noted_date, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}} \\d{{1,2}}:\\d{{2}}(:[0-5]\\d)?')
+              THEN coalesce(try_strptime(noted_date, '%d-%m-%Y %H:%M'), try_strptime(noted_date, '%d-%m-%Y %H:%M:%S'))
+              WHEN regexp_full_match(noted_date, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}} \\d{{1,2}}:\\d{{2}}(:[0-5]\\d)?')
+              THEN coalesce(try_strptime(noted_date, '%Y-%m-%d %H:%M'), try_strptime(noted_date, '%Y-%m-%d %H:%M:%S')) END AS noted_date,
+         {_TEMP.replace("temp", "replace(temp, ',', '.')")} AS temp,
+         CASE WHEN out_in IN ('In', 'Out') THEN out_in END AS location
+  FROM raw_readings),
+found AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, noted_date ORDER BY source_file, line_no) AS rn FROM wide
+  WHERE device_id IS NOT NULL AND noted_date IS NOT NULL AND temp BETWEEN 0 AND 80
+  AND (device_id, noted_date) NOT IN (SELECT (device_id, noted_date) FROM kept)
+  AND (source_file, line_no) IN (SELECT (source_file, line_no) FROM staged WHERE stage = 'null'))
+SELECT (SELECT count(*) FROM kept) + row_number() OVER (ORDER BY source_file, line_no) AS id,
+       device_id, noted_date, temp, location, source_file, line_no FROM found WHERE rn = 1"""
+
+SENSOR_DRIFT_SQL = """
+WITH daily AS (SELECT device_id, noted_date::DATE AS d, avg(temp) AS v FROM temperature_readings GROUP BY 1, 2),
+apart AS (SELECT device_id, (d - DATE '2024-01-01')::DOUBLE AS x, v - avg(v) OVER (PARTITION BY d) AS y FROM daily)
+SELECT device_id, count(*) AS n_days, round(round(avg(y), 10), 6) AS mean_deviation,
+       CASE WHEN count(*) > 1 THEN round(round(30 * regr_slope(y, x), 10), 6) END AS drift
+FROM apart GROUP BY device_id"""
+
 BY_QUERY = {
+    "daily_range_revisions": DAILY_RANGE_REVISIONS_SQL,
+    "load_record": LOAD_RECORD_SQL,
+    "withdraw_files": WITHDRAW_FILES_SQL,
+    "recover_rejected_readings": RECOVER_REJECTED_READINGS_SQL,
+    "sensor_drift": SENSOR_DRIFT_SQL,
     "stuck_sensor_runs": STUCK_SENSOR_RUNS_SQL,
     "indoor_outdoor_difference": INDOOR_OUTDOOR_DIFFERENCE_SQL,
     "fill_hourly_series": FILL_HOURLY_SERIES_SQL,
