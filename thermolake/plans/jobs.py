@@ -23,6 +23,7 @@ from thermolake.operators.conform import project_canonical
 from thermolake.operators.keys import number_sorted
 from thermolake.operators.quality import rows_to_remove
 from thermolake.plans.warehouse import BATCH_COLUMN, PART_COLUMNS, READING_COLUMNS, SOURCE_COLUMNS, ReadingsWarehouse, new_batch
+from thermolake.sources.csv_files import conform_csv_lines, header_check, read_csv_lines
 
 
 @dataclass
@@ -39,10 +40,13 @@ def number_kept_rows(kept: DataFrame, start: int = 1) -> DataFrame:
 
 
 def clean_batch(
-    warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX
+    warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX, refused: DataFrame | None = None
 ) -> tuple[str, DataFrame]:
     """Clean raw rows for a batch that is still to be published; returns its id and the kept rows.
 
+    `refused` lists files that are not read at all (source_file, n_data, ...): their rows
+    count as rejected for missing values, and the list is stored with the batch.
+
     The cleaning report and the rejected lines are stored under the batch id. They
     count once the batch is published, so a run stopped before that leaves no trace
     in them, and a published batch always has both.
@@ -52,7 +56,11 @@ def clean_batch(
     parsed = _stored(cleaning.parse_raw(raw, lo, hi), f"{staging}/parsed")
     groups = _stored(cleaning.stage_groups(parsed), f"{staging}/stage_groups")
     kept = cleaning.kept_from_groups(groups)
-    warehouse.write_output("cleaning_report", batch, reports.report_from_groups(groups))
+    counted = groups.select("stage", "n")
+    if refused is not None:
+        warehouse.write_output("refused_files", batch, refused)
+        counted = counted.union(refused.select(F.lit(cleaning.STAGE_NULL), "n_data"))
+    warehouse.write_output("cleaning_report", batch, reports.report_from_groups(counted))
     warehouse.write_output("quarantine", batch, reports.rejected_rows(parsed, kept))
     return batch, kept
 
@@ -84,6 +92,25 @@ def load_readings(
     return LoadResult(True, 0, batch, warehouse.read_output("cleaning_report").where(F.col("load_batch") == batch).drop("load_batch"))
 
 
+def load_csv_folder(warehouse: ReadingsWarehouse, folder: str, multiline: bool = False) -> LoadResult:
+    """The load job over a folder of CSV files, each with its own header.
+
+    Files whose header lacks a required column are refused before the load and listed
+    beside the table, with what is missing. `multiline` allows line breaks in quoted fields.
+    """
+    warehouse.create_table()
+    warehouse.register_views()
+    if warehouse.has_rows():
+        return LoadResult(False, warehouse.rows().count(), None, None)
+    lines = _stored(read_csv_lines(warehouse.spark, folder, multiline), f"{warehouse.root}/_staging/{new_batch()}/lines")
+    checked = _stored(header_check(lines), f"{warehouse.root}/_staging/{new_batch()}/headers")
+    refused = checked.where(F.size("missing") > 0)
+    good = lines.join(refused, "source_file", "left_anti")
+    batch, kept = clean_batch(warehouse, conform_csv_lines(good), refused=refused)
+    append_readings(warehouse, kept, batch)
+    return LoadResult(True, 0, batch, warehouse.read_output("cleaning_report").where(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN))
+
+
 def append_readings(warehouse: ReadingsWarehouse, kept: DataFrame, batch: str | None = None) -> str:
     """Append kept rows as one batch, ids continuing after the highest used id, in file order."""
     return warehouse.publish(number_kept_rows(kept, start=warehouse.max_id() + 1), batch)

@@ -44,6 +44,7 @@ ROW_SCHEMA = "id bigint, device_id string, noted_date timestamp_ntz, temp double
 SUMS_SCHEMA = "device_id string, reading_date date, n bigint, s double, hi double, lo double"
 LOG_SCHEMA = f"{BATCH_COLUMN} string, n_rows bigint, first_id bigint, last_id bigint"
 CHANGE_PROPERTY = "thermolake.changes."
+PREVIOUS_PROPERTY = "thermolake.previous"
 
 
 class Part(NamedTuple):
@@ -132,11 +133,11 @@ class ReadingsWarehouse:
         self._show(self._new_version(), create=True)
         return True
 
-    def _new_version(self, changes: dict[str, list[str]] | None = None) -> str:
+    def _new_version(self, changes: dict[str, list[str]] | None = None, previous: str = "") -> str:
         """Create an empty version of the table that no reader sees yet; `changes` lists what belongs to it, by name."""
         name = f"{READINGS_TABLE}_{uuid.uuid4().hex[:12]}"
-        listed = ", ".join(f"'{CHANGE_PROPERTY}{k}' = '{','.join(ids)}'" for k, ids in (changes or {}).items())
-        properties = f"TBLPROPERTIES ({listed})" if listed else ""
+        listed = {PREVIOUS_PROPERTY: previous, **{f"{CHANGE_PROPERTY}{k}": ",".join(ids) for k, ids in (changes or {}).items()}}
+        properties = ", ".join(f"'{k}' = '{v}'" for k, v in listed.items())
         self.spark.sql(
             f"""CREATE TABLE {self.database}.{name} (
                 id BIGINT NOT NULL,
@@ -147,7 +148,7 @@ class ReadingsWarehouse:
                 source_file STRING,
                 line_no BIGINT,
                 {PART_SCHEMA})
-            USING parquet PARTITIONED BY ({", ".join(PART_COLUMNS)}) LOCATION '{self.root}/{name}' {properties}"""
+            USING parquet PARTITIONED BY ({", ".join(PART_COLUMNS)}) LOCATION '{self.root}/{name}' TBLPROPERTIES ({properties})"""
         )
         return f"{self.database}.{name}"
 
@@ -295,9 +296,12 @@ class ReadingsWarehouse:
 
     # ------------------------------------------------------------ changes
 
+    def _properties(self, version: str) -> dict[str, str]:
+        return {p.key: p.value for p in self.spark.sql(f"SHOW TBLPROPERTIES {version}").collect()}
+
     def _changes(self) -> dict[str, list[str]]:
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.current_version()}").collect()
-        return {p.key.removeprefix(CHANGE_PROPERTY): p.value.split(",") for p in properties if p.key.startswith(CHANGE_PROPERTY)}
+        properties = self._properties(self.current_version()).items()
+        return {k.removeprefix(CHANGE_PROPERTY): v.split(",") for k, v in properties if k.startswith(CHANGE_PROPERTY)}
 
     def read_change_output(self, name: str, schema: str, change: str | None = None) -> DataFrame:
         """What all completed changes of the table, or the given one, have left under `name`."""
@@ -330,10 +334,13 @@ class ReadingsWarehouse:
         if added:
             parts += self._write_batches(added[0].withColumn(BATCH_COLUMN, F.lit(added[1])), [added[1]])
         parts += self._empty_parts({p.batch for p in before} - {p.batch for p in parts})
-        old, new = self.current_version(), self._new_version(done)
+        old = self.current_version()
+        new = self._new_version(done, old)
         self._insert(parts, new)
         self._show(new)
-        self.spark.sql(f"DROP TABLE {old}")
+        # Queries that began before the switch still read the old version; the one before it is no longer needed.
+        if before_old := self._properties(old)[PREVIOUS_PROPERTY]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {before_old}")
         return this
 
     def pack(self, rows_per_part: int = 10_000_000) -> int:
