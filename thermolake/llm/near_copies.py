@@ -199,5 +199,5 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     known = signed.where("doc_id IS NOT NULL")
     first = known.join(classes, "text_key").groupBy("component").agg(F.min(F.struct("doc_id", "version")).alias("first")).select("first.*")
     stay = first.union(known.where("text_key IS NULL").select("doc_id", "version")).toDF("stay_id", "stay_version")
-    kept = docs.join(stay, (F.col("doc_id") == F.col("stay_id")) & (F.xxhash64("text") == F.col("stay_version")), "left_semi")
+    kept = docs.join(stay, (docs["doc_id"] == stay["stay_id"]) & (F.xxhash64(docs["text"]) == stay["stay_version"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
