@@ -15,8 +15,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -78,22 +80,44 @@ def literal_weight(literal: str, chosen: bool = False) -> float:
     return min(1.0, entropy / 3) * (0.3 if kinds < 2 and not chosen else 1.0)
 
 
+class _Value:
+    """What a constant holds: literals of its own, and the values of other constants it was made of."""
+
+    __slots__ = ("literals", "parts", "weight")
+
+    def __init__(self) -> None:
+        self.literals: list[tuple[int, int]] = []
+        self.parts: list[_Value] = []
+        self.weight = 0.0
+
+    def reached_by(self, weight: float) -> Iterator[tuple[int, int]]:
+        """Literals that a name of this weight reaches and no name as sensitive has reached before.
+
+        Values are shared, not copied, so a constant that grows statement by statement costs one visit a statement.
+        """
+        todo = [self]
+        while todo:
+            value = todo.pop()
+            if value.weight < weight:
+                value.weight = weight
+                yield from value.literals
+                todo += value.parts
+
+
 def _literals(text: str, threshold: float) -> Iterator[tuple[int, int]]:
     """Spans of literals whose value reaches a sensitive name."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, _Value] = {}
     for m in _STATEMENT.finditer(text):
-        held = []
+        held = _Value()
         for t in _TERMS.finditer(text, m.start(2), m.end(2)):
             quoted = t[0][0] in "\"'"
             if not quoted and t[0] in constants:
-                held += constants[t[0]]
+                held.parts.append(constants[t[0]])
             else:
-                held.append((t.start() + quoted, t.end() - quoted))
-        # A constant made of ever more constants keeps each literal once.
-        held = list(dict.fromkeys(held))
+                held.literals.append((t.start() + quoted, t.end() - quoted))
         constants[m[1]] = held
         if weight := name_weight(m[1]):
-            for start, end in held:
+            for start, end in held.reached_by(weight):
                 # A bare word may be the name of something else, a quoted one or a number is a value.
                 value = text[start - 1 : start] in ("'", '"') or text[start:end].isdigit()
                 if weight * literal_weight(text[start:end], chosen=value and weight == 1) >= threshold:
@@ -107,8 +131,13 @@ def find_secrets(text: str, threshold: float = 0.6) -> list[tuple[int, int, int]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
         base = sorted((s, e) for s, _, e in found)
-        added = {s for s in _literals(text, threshold) if not any(a < s[1] and s[0] < b for a, b in base)}
-        found += [(s, 3, e) for s, e in added]
+        starts, furthest = [s for s, _ in base], list(accumulate((e for _, e in base), max))
+
+        def is_known(start: int, end: int) -> bool:
+            before = bisect_left(starts, end)
+            return before > 0 and furthest[before - 1] > start
+
+        found += [(s, 3, e) for s, e in set(_literals(text, threshold)) if not is_known(s, e)]
     return sorted(found)
 
 
