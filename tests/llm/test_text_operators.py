@@ -190,6 +190,13 @@ def test_word_scores(docs):
         assert r.score == pytest.approx(smooth, rel=1e-3)
 
 
+def test_word_scores_do_not_depend_on_the_number_of_shards(docs):
+    few, many = ({(r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)): r.score for r in ngram_scores.score_texts(docs, shard_tokens=n).collect()} for n in (1 << 22, 40))
+    assert few.keys() == many.keys()
+    # Each shard quantises the values of its own words.
+    assert all(many[k] == pytest.approx(few[k], rel=1e-3) for k in few)
+
+
 def test_monotone_pointers():
     values = np.sort(np.random.default_rng(2).integers(0, 100_000, 3000))
     assert (ngram_scores.Monotone(values)[np.arange(3000)] == values).all()

@@ -118,6 +118,10 @@ class ContextTrie:
         return out
 
 
+# Tokens per shard to aim at. A task holds one shard at a time.
+SHARD_TOKENS = 1 << 22
+
+
 def _vocabulary(docs: DataFrame, shards: int) -> DataFrame:
     """(word, n) of words seen often, and one row without a word per shard: its distinct words and tokens."""
     packed = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("counts", pa.binary())])
@@ -187,17 +191,19 @@ def _send(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
     return docs.mapInArrow(send, _PACKED_SQL)
 
 
-def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, prior: float = PRIOR) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, prior: float = PRIOR, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """One row per document: its tokens, how many are known, the single-word score and the model's score.
 
     Learned from all documents but those of the held-out fold. `base_score` adds up
-    log10((c + 1) / (N + V + 1)) over the tokens.
+    log10((c + 1) / (N + V + 1)) over the tokens. The tokens are dealt to as many shards as it
+    takes for one to hold about `shard_tokens` of those learned from.
     """
     spark = docs.sparkSession
     shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"), held_out_fold(folds, fold).alias("held_out"), "text")
     counted = _vocabulary(source.where("NOT held_out"), shards)
     v, n = counted.where("word IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    shards = max(shards, -(-n // shard_tokens))
     # At most 4 words per shard can have such a share.
     often = counted.where((F.col("word").isNotNull()) & (F.col("n") * 4 * shards > n)).select("word", "n").collect()
     often = sorted((w % (1 << 64), c) for w, c in often)
