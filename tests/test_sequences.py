@@ -5,6 +5,7 @@ exercise the bucket borders), repeated times, silences and a single reading.
 """
 
 import datetime as dt
+import itertools
 import random
 import statistics
 
@@ -78,6 +79,59 @@ def test_sessions(df, rows):
     assert got == expected
 
 
+def runs_of(rows, key):
+    """Each device's readings in order, cut where the key changes."""
+    for dev, rs in by_device(rows).items():
+        for k, run in itertools.groupby(sorted(rs, key=lambda r: (r[2], r[0])), key):
+            yield dev, k, list(run)
+
+
+@pytest.mark.parametrize("threshold", [-10.0, 20.0, 40.0, 85.0, 100.0])
+def test_alert_episodes(df, rows, threshold):
+    expected = {
+        (dev, run[0][2], run[-1][2], len(run), max(r[3] for r in run))
+        for dev, hot, run in runs_of(rows, lambda r: r[3] >= threshold)
+        if hot
+    }
+    assert set(map(tuple, sequences.alert_episodes(df, threshold).collect())) == expected
+
+
+def test_stuck_runs_over_many_hours(spark, rows):
+    # Temperatures in steps of 50 degrees, so that runs end inside of hours and also last for many.
+    coarse = [(*r[:3], r[3] // 50 * 50, r[4]) for r in rows]
+    expected = {
+        (dev, run[0][0], run[0][2], run[-1][2], len(run), temp)
+        for dev, temp, run in runs_of(coarse, lambda r: r[3])
+        if len(run) >= 2 and run[-1][2] - run[0][2] >= dt.timedelta(hours=1)
+    }
+    got = sequences.stuck_runs(spark.createDataFrame(coarse, READINGS).repartition(7), min_readings=2, min_hours=1)
+    assert expected and set(map(tuple, got.collect())) == expected
+
+
+def test_indoor_outdoor_difference(df, rows):
+    expected = set()
+    for rs in by_device(rows).values():
+        seen = None
+        for r in sorted((r for r in rs if r[4]), key=lambda r: (r[2], r[4] == "In", r[0])):
+            if r[4] == "Out":
+                seen = r
+            elif seen and r[2] - seen[2] <= dt.timedelta(minutes=180):
+                expected.add((r[0], seen[0]))
+    got = {(r.id, r.outdoor_id) for r in sequences.indoor_outdoor_difference(df, 180).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize(
+    "operator", ["device_reading_gaps", "consecutive_intervals", "temp_jumps", "device_sessions", "alert_episodes", "stuck_runs", "indoor_outdoor_difference"]
+)
+def test_readings_are_scanned_and_shuffled_once(spark, df, scratch, operator):
+    df.write.parquet(f"{scratch}/readings")
+    found = getattr(sequences, operator)(spark.read.parquet(f"{scratch}/readings"))
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert (final.count("FileScan"), final.count("ReusedExchange")) == (1, 1)
+
+
 def test_rolling_mean(df, rows):
     got = {r.id: (r.n_window, r.mean_24h) for r in sequences.rolling_mean(df, 24).collect()}
     for r in rows:

@@ -9,7 +9,7 @@ bounded by the time span, not by the number of readings.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,11 @@ def time_bucket(ts: Column, width_micros: int = MICROS_PER_HOUR) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(width_micros))
 
 
+def _by_bucket(df: DataFrame, ts: str, group: Sequence[str] = DEVICE, width_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Rows with their time `_bucket`, all rows of one bucket of a group in one place."""
+    return df.withColumn("_bucket", time_bucket(F.col(ts), width_micros)).repartition(*group, "_bucket")
+
+
 def with_previous(
     df: DataFrame,
     order: Sequence[str],
@@ -44,31 +49,54 @@ def with_previous(
     """Add ``prev_<v>`` for each value: the value of the previous row of the group in `order`.
 
     `order[0]` must be the timestamp column; further order columns break ties.
-    Rows are numbered inside (group, hour bucket); the first row of a bucket
-    takes the last row of the previous non-empty bucket of its group.
+    Rows inside a (group, bucket) look back there. Only the first and last row of
+    every bucket are then put in order per group, which gives the first ones
+    theirs. Both parts read the same shuffled rows, so the input is read once.
     """
-    ts = order[0]
-    b = df.withColumn("_bucket", time_bucket(F.col(ts), width_micros))
+    prev = [f"prev_{v}" for v in values]
     w = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    lagged = b.withColumns({f"_lag_{v}": F.lag(v).over(w) for v in values}).withColumn(
-        "_first", F.row_number().over(w) == 1
-    )
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(v).alias(f"_v_{v}") for v in values]
-    last = b.groupBy(*group, "_bucket").agg(F.max(F.struct(*fields)).alias("_last"))
-    per_group = Window.partitionBy(*group).orderBy("_bucket")
-    prev_last = last.select(*group, "_bucket", F.lag("_last").over(per_group).alias("_prev_last"))
-    joined = lagged.join(prev_last, [*group, "_bucket"], "left")
-    out = joined.withColumns(
-        {
-            f"prev_{v}": F.when(F.col("_first"), F.col(f"_prev_last._v_{v}")).otherwise(F.col(f"_lag_{v}"))
-            for v in values
-        }
+    placed = _by_bucket(df, order[0], group, width_micros).withColumns(
+        {p: F.lag(v).over(w) for p, v in zip(prev, values)}
+        | {"_first": F.lag(F.lit(1)).over(w).isNull(), "_last": F.lead(F.lit(1)).over(w).isNull()}
     )
-    return out.drop("_bucket", "_first", "_prev_last", *[f"_lag_{v}" for v in values])
+    ends = Window.partitionBy(*group).orderBy("_bucket", *order)
+    edges = placed.where(F.col("_first") | F.col("_last")).withColumns({p: F.lag(v).over(ends) for p, v in zip(prev, values)})
+    return placed.where(~F.col("_first")).unionByName(edges.where("_first")).drop("_bucket", "_first", "_last")
 
 
-def _distinct_times(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("device_id", "noted_date").agg(F.count(F.lit(1)).alias("_n"))
+def row_runs(readings: DataFrame, opens: Callable[[Column, Column], Column]) -> DataFrame:
+    """Runs of consecutive readings per device, in the order of (noted_date, id).
+
+    `opens(before, now)` tells whether a reading starts a new run, from the structs
+    (noted_date, id, temp) of the reading before it and its own. One row per run:
+    device, `head` and `tail` (its first and last reading), number of readings, sum
+    and maximum of temp, and number of temps.
+
+    Readings are reduced to pieces of runs inside (device, hour bucket). Pieces with
+    others of their bucket on both sides are whole runs; only the first and last
+    piece of every bucket are put in order per device and joined up.
+    """
+    now = F.struct("noted_date", "id", "temp")
+    w = Window.partitionBy("device_id", "_bucket").orderBy("noted_date", "id")
+    rows = _by_bucket(readings.select("device_id", "noted_date", "id", "temp"), "noted_date").withColumn("_now", now)
+    rows = rows.withColumn("_before", F.lag("_now").over(w))
+    new = F.col("_before").isNotNull() & F.coalesce(opens(F.col("_before"), F.col("_now")), F.lit(False))
+    pieces = rows.withColumn("_piece", F.sum(new.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = pieces.groupBy("device_id", "_bucket", "_piece").agg(
+        F.min("_now").alias("head"), F.max("_now").alias("tail"), F.count(F.lit(1)).alias("n_readings"),
+        F.sum("temp").alias("sum_temp"), F.count("temp").alias("n_temps"), F.max("temp").alias("max_temp"),
+    )
+    pieces = pieces.withColumn("_final", F.max("_piece").over(Window.partitionBy("device_id", "_bucket")))
+    inner = (F.col("_piece") > 0) & (F.col("_piece") < F.col("_final"))
+    per_device = Window.partitionBy("device_id").orderBy("_bucket", "_piece")
+    edges = pieces.where(~inner).withColumn("_before", F.lag("tail").over(per_device))
+    new = (F.col("_piece") > 0) | F.coalesce(opens(F.col("_before"), F.col("head")), F.lit(False))
+    edges = edges.withColumn("_run", F.sum(new.cast("long")).over(per_device.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = edges.groupBy("device_id", "_run").agg(
+        F.min("head").alias("head"), F.max("tail").alias("tail"), F.sum("n_readings").alias("n_readings"),
+        F.sum("sum_temp").alias("sum_temp"), F.sum("n_temps").alias("n_temps"), F.max("max_temp").alias("max_temp"),
+    )
+    return pieces.where(inner).drop("_bucket", "_piece", "_final").unionByName(joined.drop("_run"))
 
 
 def _diff_micros(a: str, b: str) -> Column:
@@ -77,9 +105,9 @@ def _diff_micros(a: str, b: str) -> Column:
 
 def device_reading_gaps(readings: DataFrame, limit_minutes: float = 60.0) -> DataFrame:
     """Silences longer than the limit between consecutive distinct reading times."""
-    times = with_previous(_distinct_times(readings), ["noted_date"], ["noted_date"])
+    times = with_previous(readings.select("device_id", "noted_date"), ["noted_date"], ["noted_date"])
     gap = _diff_micros("noted_date", "prev_noted_date")
-    return times.where(F.col("prev_noted_date").isNotNull() & (gap > F.lit(limit_minutes * MICROS_PER_MINUTE))).select(
+    return times.where((gap > 0) & (gap > F.lit(limit_minutes * MICROS_PER_MINUTE))).select(
         "device_id",
         F.col("prev_noted_date").alias("gap_start"),
         F.col("noted_date").alias("gap_end"),
@@ -89,10 +117,9 @@ def device_reading_gaps(readings: DataFrame, limit_minutes: float = 60.0) -> Dat
 
 def consecutive_intervals(readings: DataFrame) -> DataFrame:
     """Seconds between consecutive distinct reading times, per device."""
-    times = with_previous(_distinct_times(readings), ["noted_date"], ["noted_date"])
-    return times.where(F.col("prev_noted_date").isNotNull()).select(
-        "device_id", (_diff_micros("noted_date", "prev_noted_date") / F.lit(float(MICROS_PER_SECOND))).alias("interval_s")
-    )
+    times = with_previous(readings.select("device_id", "noted_date"), ["noted_date"], ["noted_date"])
+    gap = _diff_micros("noted_date", "prev_noted_date")
+    return times.where(gap > 0).select("device_id", (gap / F.lit(float(MICROS_PER_SECOND))).alias("interval_s"))
 
 
 def temp_jumps(readings: DataFrame, limit: float = 10.0) -> DataFrame:
@@ -105,42 +132,15 @@ def temp_jumps(readings: DataFrame, limit: float = 10.0) -> DataFrame:
 
 
 def device_sessions(readings: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Runs of reporting per device, split where a device is silent for more than the gap.
-
-    A row starts a session when it is the device's first or comes more than the
-    gap after the previous row. Each row's session start is the latest start at
-    or before it: a running maximum inside its bucket, carried across buckets
-    through the per-bucket summary.
-    """
-    prev = with_previous(readings.select("id", "device_id", "noted_date", "temp"), ["noted_date", "id"], ["noted_date"])
-    is_start = F.col("prev_noted_date").isNull() | (
-        _diff_micros("noted_date", "prev_noted_date") > F.lit(gap_minutes * MICROS_PER_MINUTE)
-    )
-    marked = prev.withColumn("_start", F.when(is_start, F.col("noted_date"))).withColumn(
-        "_bucket", time_bucket(F.col("noted_date"))
-    )
-    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy("noted_date", "id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = marked.withColumn("_run", F.max("_start").over(in_bucket))
-    carry = (
-        marked.groupBy("device_id", "_bucket")
-        .agg(F.max("_start").alias("_bmax"))
-        .withColumn(
-            "_carry",
-            F.max("_bmax").over(
-                Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .drop("_bmax")
-    )
-    sessions = running.join(carry, ["device_id", "_bucket"], "left").withColumn(
-        "session_start", F.coalesce(F.col("_run"), F.col("_carry"))
-    )
-    return sessions.groupBy("device_id", "session_start").agg(
-        F.max("noted_date").alias("session_end"),
-        F.count(F.lit(1)).alias("n_readings"),
-        round_half_away(F.avg("temp")).alias("avg_temp"),
+    """Runs of reporting per device, split where a device is silent for more than the gap."""
+    limit = F.lit(gap_minutes * MICROS_PER_MINUTE)
+    runs = row_runs(readings, lambda before, now: diff_micros(now["noted_date"], before["noted_date"]) > limit)
+    return runs.select(
+        "device_id",
+        F.col("head.noted_date").alias("session_start"),
+        F.col("tail.noted_date").alias("session_end"),
+        "n_readings",
+        round_half_away(F.col("sum_temp") / F.col("n_temps")).alias("avg_temp"),
     )
 
 
@@ -165,56 +165,40 @@ def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
     return readings.join(means, ["device_id", "noted_date"]).select("id", "device_id", "noted_date", "temp", "n_window", "mean_24h")
 
 
-def latest_marker(df: DataFrame, marker: str, order: Sequence[str], out: str) -> DataFrame:
+def latest_marker(df: DataFrame, marker: Column, order: Sequence[str], out: str) -> DataFrame:
     """Add `out`: the latest non-NULL `marker` at or before each row of its device.
 
-    A running maximum inside (device, hour bucket), carried across buckets by
-    the running maximum of the per-bucket summary, so a busy device is never
-    gathered into one task. Markers must grow with the order.
+    The latest inside (device, hour bucket), or else what the bucket before ended
+    with, taken from one row per bucket, so a busy device is never gathered into
+    one task. Both read the same shuffled rows. Rows without device or time are left out.
     """
-    b = df.withColumn("_bucket", time_bucket(F.col(order[0])))
-    in_bucket = Window.partitionBy("device_id", "_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = b.withColumn("_run", F.max(marker).over(in_bucket))
-    carry = (
-        b.groupBy("device_id", "_bucket")
-        .agg(F.max(marker).alias("_bmax"))
-        .withColumn(
-            "_carry",
-            F.max("_bmax").over(
-                Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .drop("_bmax")
+    w = Window.partitionBy("device_id", "_bucket").orderBy(*order)
+    # Filtered here, since the join would otherwise filter one of its sides only.
+    placed = _by_bucket(df, order[0]).where(F.col("device_id").isNotNull() & F.col("_bucket").isNotNull())
+    running = placed.withColumns(
+        {"_run": F.last(marker, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), "_last": F.lead(F.lit(1)).over(w).isNull()}
     )
+    earlier = Window.partitionBy("device_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = running.where("_last").select("device_id", "_bucket", F.last("_run", ignorenulls=True).over(earlier).alias("_carry"))
     joined = running.join(carry, ["device_id", "_bucket"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_run"), F.col("_carry"))).drop("_bucket", "_run", "_carry")
+    return joined.withColumn(out, F.coalesce("_run", "_carry")).drop("_bucket", "_run", "_carry", "_last")
 
 
 def alert_episodes(readings: DataFrame, threshold: float = 40.0) -> DataFrame:
     """Runs of consecutive readings at or above `threshold`, per device.
 
-    Rows are ordered by (noted_date, id). A hot row whose previous row is cold
-    (or absent) opens an episode; every hot row belongs to the latest opening
-    at or before it. One row per episode: start, end, readings and peak.
+    Rows are ordered by (noted_date, id). One row per episode: start, end, readings and peak.
     """
-    base = readings.select("id", "device_id", "noted_date", "temp")
-    prev = with_previous(base, ["noted_date", "id"], ["temp"])
-    hot = F.col("temp") >= threshold
-    opens = hot & (F.col("prev_temp").isNull() | (F.col("prev_temp") < threshold))
-    marked = prev.withColumn("_open", F.when(opens, F.struct("noted_date", "id")))
-    tagged = latest_marker(marked, "_open", ["noted_date", "id"], "_episode").where(hot)
-    return tagged.groupBy("device_id", "_episode").agg(
-        F.max("noted_date").alias("episode_end"),
-        F.count(F.lit(1)).alias("n_readings"),
-        F.max("temp").alias("peak_temp"),
-    ).select(
+
+    def hot(reading: Column) -> Column:
+        return F.coalesce(reading["temp"] >= threshold, F.lit(False))
+
+    return row_runs(readings, lambda before, now: hot(before) != hot(now)).where(hot(F.col("head"))).select(
         "device_id",
-        F.col("_episode.noted_date").alias("episode_start"),
-        "episode_end",
+        F.col("head.noted_date").alias("episode_start"),
+        F.col("tail.noted_date").alias("episode_end"),
         "n_readings",
-        "peak_temp",
+        F.col("max_temp").alias("peak_temp"),
     )
 
 
@@ -223,13 +207,10 @@ def stuck_runs(readings: DataFrame, min_readings: int = 3, min_hours: float = 24
 
     Rows are ordered by (noted_date, id); only another value ends a stretch, silence does not.
     """
-    prev = with_previous(readings.select("id", "device_id", "noted_date", "temp"), ["noted_date", "id"], ["temp"])
-    opens = ~F.col("temp").eqNullSafe(F.col("prev_temp"))
-    marked = prev.withColumn("_open", F.when(opens, F.struct("noted_date", "id")))
-    runs = latest_marker(marked, "_open", ["noted_date", "id"], "_run_of").groupBy("device_id", "_run_of").agg(
-        F.max("noted_date").alias("run_end"), F.count(F.lit(1)).alias("n_readings"), F.max("temp").alias("temp")
+    runs = row_runs(readings, lambda before, now: ~now["temp"].eqNullSafe(before["temp"])).select(
+        "device_id", F.col("head.id").alias("first_id"), F.col("head.noted_date").alias("run_start"),
+        F.col("tail.noted_date").alias("run_end"), "n_readings", F.col("max_temp").alias("temp"),
     )
-    runs = runs.select("device_id", F.col("_run_of.id").alias("first_id"), F.col("_run_of.noted_date").alias("run_start"), "run_end", "n_readings", "temp")
     return runs.where((F.col("n_readings") >= min_readings) & (_diff_micros("run_end", "run_start") >= F.lit(min_hours * MICROS_PER_HOUR)))
 
 
@@ -272,8 +253,9 @@ def indoor_outdoor_difference(readings: DataFrame, max_age_minutes: float = 60.0
     one time the largest id is used. Indoor readings without one are left out.
     """
     placed = readings.where(F.col("location").isin("In", "Out")).withColumn("_inside", F.col("location") == "In")
-    marked = placed.withColumn("_seen", F.when(~F.col("_inside"), F.struct("noted_date", "id", "temp")))
-    inside = latest_marker(marked, "_seen", ["noted_date", "_inside", "id"], "_out").where("_inside")
+    seen = F.when(~F.col("_inside"), F.struct("noted_date", "id", "temp"))
+    columns = placed.select("id", "device_id", "noted_date", "temp", "_inside")
+    inside = latest_marker(columns, seen, ["noted_date", "_inside", "id"], "_out").where("_inside")
     age = diff_micros(F.col("noted_date"), F.col("_out.noted_date"))
     return inside.where(age <= F.lit(max_age_minutes * MICROS_PER_MINUTE)).select(
         "id", "device_id", "noted_date", "temp",
