@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -215,6 +216,32 @@ def test_pieces(docs):
     a, b = (pieces.encode_block(v, data, np.array([0, len(data)]), chunk)[0] for chunk in (8, 10_000))
     total = lambda ids: sum(score.get(i, pieces.BYTE_SCORE) for i in ids.tolist())
     assert total(a) == pytest.approx(total(b))
+    # And no segmentation is better, wherever a run is cut into stretches and chunks.
+    pieces_of = {v.data[v.offsets[i] : v.offsets[i + 1]].tobytes(): x for i, x in score.items() if i >= 0}
+    r = random.Random(6)
+    for n in (1, 26, 27, 300, 1203):
+        run = "".join(r.choices(["the", "ing", "q", "日", "\x07", "http://"], k=n)).encode()[:n]
+        best = [0.0] + [-1e30] * n
+        for end in range(1, n + 1):
+            for start in range(max(0, end - v.longest), end):
+                one = pieces_of.get(run[start:end], pieces.BYTE_SCORE if end - start == 1 else -1e30)
+                best[end] = max(best[end], best[start] + one)
+        for stretch in (30, 100, 5000):
+            ids = pieces._long_run(v, np.frombuffer(run, np.uint8), 8, stretch)
+            assert total(ids) == pytest.approx(best[n])
+            assert b"".join(v.data[v.offsets[i] : v.offsets[i + 1]].tobytes() for i in ids.tolist()) == run
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
+def test_pieces_of_a_long_run_need_bounded_memory():
+    v = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    data = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789" * 5_000, np.uint8)
+    tracemalloc.start()
+    ids, _ = pieces.encode_block(v, data, np.array([0, len(data)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    assert np.array_equal(pieces.decode_block(v, ids, np.array([0, len(ids)]))[0], data)
 
 
 def test_contamination(docs, spark):

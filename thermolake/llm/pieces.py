@@ -30,6 +30,8 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from thermolake.llm.flat_text import BYTE_VALUES, ordinals, prefix_hashes, rows, span_hashes, text_blocks
 
 CHUNK_BYTES = 48
+# How much of a run without spaces has its matrices in memory at once (over 3 KB for each byte).
+STRETCH_BYTES = 1 << 14
 BYTE_SCORE = -25.0
 _LOWEST = -1e30
 _SPACE = 32
@@ -168,33 +170,77 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a[:, :, :, None] + b[:, None, :, :]).max(2), _LOWEST)
 
 
-def _long_run(v: Vocabulary, run: np.ndarray, chunk: int) -> np.ndarray:
-    """Pieces of one run without usable spaces, by transfer matrices between its chunks."""
+def _transfer(v: Vocabulary, run: np.ndarray, span: int, chunk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Transfer matrices of the chunks of the first `span` bytes of a run, and their sizes.
+
+    Entry (i, j) of a matrix is the best score of a path that enters its chunk i bytes
+    after its start and leaves it j bytes after its end.
+    """
     m = v.longest
-    chunk = max(chunk, m)
-    starts = np.arange(0, len(run), chunk)
-    span = np.minimum(chunk, len(run) - starts)
-    reach = np.minimum(span + m - 1, len(run) - starts)
+    starts = np.arange(0, span, chunk)
+    size = np.minimum(chunk, span - starts)
+    reach = np.minimum(size + m - 1, len(run) - starts)
     # Every chunk once for each state in which it may be entered.
     lane_size = np.repeat(reach, m)
     offsets = np.concatenate([[0], np.cumsum(lane_size)])
-    entry = np.minimum(np.tile(np.arange(m), len(starts)), np.repeat(reach, m))
-    best, last, size = _relax(v, run[_gather(np.repeat(starts, m), lane_size)], offsets, np.repeat(span, m), entry)
+    entry = np.minimum(np.tile(np.arange(m), len(starts)), lane_size)
+    best = _relax(v, run[_gather(np.repeat(starts, m), lane_size)], offsets, np.repeat(size, m), entry)[0]
     head = (offsets[:-1] + np.arange(len(entry))).reshape(-1, m)
-    out = span[:, None, None] + np.arange(m)
+    out = size[:, None, None] + np.arange(m)
     matrix = np.where(out <= reach[:, None, None], best[np.minimum(head[:, :, None] + out, len(best) - 1)], _LOWEST)
     matrix[np.arange(m)[None, :, None] + 0 * matrix > reach[:, None, None]] = _LOWEST
-    # Inclusive scan: after the round for d, each product covers 2d chunks.
-    prefix, d = matrix.copy(), 1
-    while d < len(starts):
-        prefix[d:] = combine(prefix[:-d], prefix[d:])
-        d *= 2
-    leave = np.zeros(len(starts), np.int64)
-    for k in range(len(starts) - 1, 0, -1):
-        leave[k - 1] = np.argmax(prefix[k - 1, 0] + matrix[k, :, leave[k]])
-    enter = np.append(0, leave[:-1])
-    lane = head[np.arange(len(starts)), enter]
-    return _trace(last, size, lane + enter, lane + span + leave)[0]
+    return matrix, size
+
+
+def _states(matrix: np.ndarray, enter: np.ndarray, leave: int) -> np.ndarray:
+    """In which state the best path leaves each chunk, given scores of entering the first and the state after the last."""
+    scores = [enter]
+    for one in matrix[:-1]:
+        scores.append((scores[-1][:, None] + one).max(0))
+    out = np.full(len(matrix), leave)
+    for k in range(len(matrix) - 1, 0, -1):
+        out[k - 1] = np.argmax(scores[k] + matrix[k, :, out[k]])
+    return out
+
+
+def _product(matrix: np.ndarray) -> np.ndarray:
+    """Max-plus product of all matrices of a stack, in pairs of neighbours."""
+    while len(matrix) > 1:
+        even = len(matrix) // 2 * 2
+        matrix = np.concatenate([combine(matrix[:even:2], matrix[1:even:2]), matrix[even:]])
+    return matrix[0]
+
+
+def _long_run(v: Vocabulary, run: np.ndarray, chunk: int, stretch: int = STRETCH_BYTES) -> np.ndarray:
+    """Pieces of one run without usable spaces, by transfer matrices between its chunks.
+
+    Whole matrices are held for one stretch of the run at a time. The first pass keeps
+    one product for each stretch, which settles the states at the borders of stretches;
+    the second finds the states inside each stretch and traces its chunks back.
+    """
+    m = v.longest
+    chunk = max(chunk, m)
+    stretch = max(stretch // chunk, 1) * chunk
+    begins = range(0, len(run), stretch)
+    parts = [(run[a : a + stretch + m], min(stretch, len(run) - a)) for a in begins]
+    outside = np.full(m, _LOWEST)
+    outside[0] = 0
+    first = _transfer(v, *parts[0], chunk) if len(parts) == 1 else None
+    leave = [0] if first else _states(np.stack([_product(_transfer(v, *p, chunk)[0]) for p in parts]), outside, 0)
+    found, state = [], 0
+    for (text, span), after in zip(parts, leave):
+        matrix, size = first or _transfer(v, text, span, chunk)
+        enter = np.full(m, _LOWEST)
+        enter[state] = 0
+        ends = _states(matrix, enter, after)
+        begin = np.append(state, ends[:-1])
+        # Each chunk's own path, from where it is entered to where it is left.
+        lanes = np.concatenate([[0], np.cumsum(size + ends)])
+        _, last, length = _relax(v, text[_gather(np.cumsum(size) - size, size + ends)], lanes, size, begin)
+        head = lanes[:-1] + np.arange(len(size))
+        found.append(_trace(last, length, head + begin, head + size + ends)[0])
+        state = after
+    return np.concatenate(found)
 
 
 def encode_block(v: Vocabulary, data: np.ndarray, offsets: np.ndarray, chunk: int = CHUNK_BYTES) -> tuple[np.ndarray, np.ndarray]:
