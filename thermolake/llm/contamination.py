@@ -14,19 +14,24 @@ repeated results. Items may repeat; an item without an id counts as one with an
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from thermolake.llm.flat_text import LOWER_VALUES, find_words, flatten, prefix_hashes, rows, separators, span_hashes, text_blocks
+from thermolake.config import new_run_dir
+from thermolake.llm.flat_text import LOWER_VALUES, find_words, flatten, ordinals, powers, prefix_hashes, rows, separators, span_hashes, text_blocks
+from thermolake.llm.groups import opened
 
 RUN_WORDS = 10
-# Benchmark text held in memory at once; a larger benchmark is searched in several passes.
-MAX_ITEM_BYTES = 32 << 20
+# Benchmark text that a task holds at once; a larger benchmark is searched part by part.
+MAX_ITEM_BYTES = 8 << 20
 _INSIDE = separators([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _SAMPLE = 8
 
@@ -40,24 +45,33 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 class Runs:
     """The distinct word runs of a set of items, as symbols of their common vocabulary."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int = RUN_WORDS):
-        data, offsets = flatten(pa.array([t for _, t in items], pa.string()))
-        _, _, hashes, first = word_hashes(data, offsets)
+    def __init__(self, names: pa.Array, texts: pa.Array, size: int = RUN_WORDS):
+        _, _, hashes, first = word_hashes(*flatten(texts))
         self.vocabulary, symbols = np.unique(hashes, return_inverse=True)
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[(self.vocabulary >> np.uint64(48)).astype(np.int64)] = True
-        self.names = [i or "" for i, _ in items]
-        runs: dict[tuple[int, ...], set[int]] = {}
-        for k, (a, b) in enumerate(zip(first, first[1:])):
-            for i in range(a, max(a + 1, b - size + 1) if b > a else a):
-                runs.setdefault(tuple(symbols[i : min(b, i + size)] + 1), set()).add(k)
-        self.lengths = np.array([len(r) for r in runs], np.int64)
+        self.names = names
+        words = np.diff(first)
+        n = np.where(words > 0, np.maximum(words - size + 1, 1), 0)
+        starts, lengths = np.repeat(first[:-1], n) + ordinals(n), np.repeat(np.minimum(words, size), n)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(len(hashes))[0])])
+        _, one, run = np.unique(span_hashes(sums, starts, starts + lengths), return_index=True, return_inverse=True)
+        starts, self.lengths = starts[one], lengths[one].astype(np.int64)
         self.shortest = int(self.lengths.min(initial=size))
         # Right-aligned, zeros before short runs.
-        self.symbols = np.zeros((len(runs), size), np.int64)
-        for row, r in zip(self.symbols, runs):
-            row[size - len(r) :] = r
-        self.items = [sorted(x) for x in runs.values()]
+        self.symbols = np.zeros((len(one), size), np.int32)
+        for k in range(1, size + 1):
+            held = np.flatnonzero(self.lengths >= k)
+            self.symbols[held, size - k] = symbols[(starts + self.lengths)[held] - k] + 1
+        # Items of one run stand together.
+        pairs = np.unique(run * max(len(n), 1) + np.repeat(np.arange(len(n)), n))
+        self.owner = pairs % max(len(n), 1)
+        self.owned = np.searchsorted(pairs // max(len(n), 1), np.arange(len(one) + 1))
+
+    def items(self, run: np.ndarray) -> list[str]:
+        """Ids of the items that have any of the runs."""
+        owners = [self.owner[self.owned[r] : self.owned[r + 1]] for r in run]
+        return self.names.take(pa.array(np.unique(np.concatenate(owners)))).to_pylist()
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Symbol of each word, or 0 where no item has it."""
@@ -181,8 +195,9 @@ def search_batch(batch: pa.RecordBatch, runs: Runs) -> tuple[np.ndarray, dict[in
         cuts = np.flatnonzero(np.diff(doc[hit])) + 1
         for group in np.split(hit, cuts) if len(hit) else ():
             found[int(doc[group[0]])] = (word[group], set())
-        for d, r in np.unique(np.stack([doc[place], run], 1), axis=0):
-            found[int(d)][1].update(runs.names[i] for i in runs.items[r])
+        pairs = np.unique(np.stack([doc[place], run], 1), axis=0)
+        for part in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1) if len(pairs) else ():
+            found[int(part[0, 0])][1].update(runs.items(part[:, 1]))
     return np.concatenate(n_words) if n_words else np.zeros(0, np.int64), found
 
 
@@ -196,49 +211,55 @@ def cut_words(text: str, hit: np.ndarray) -> str:
     return b"".join(raw[a:b] for a, b in zip(np.append(0, last), np.append(first, len(raw)))).decode()
 
 
-def _item_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in parts whose text fits into `max_bytes` or so."""
+def _store_items(benchmark: DataFrame, max_bytes: int) -> tuple[str, int]:
+    """Write the items to the shared folder, in parts whose text fits into `max_bytes` or so; the folder and the number of parts."""
     items = benchmark.where("text IS NOT NULL").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(1, -(-total // max_bytes))
-    for k in range(n):
-        yield sorted(map(tuple, items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == k).collect()))
+    n = -(-total // max_bytes)
+    path = f"{new_run_dir(benchmark.sparkSession, 'benchmark')}/items"
+    items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(max(n, 1)))).repartition("part").write.partitionBy("part").parquet(path)
+    return path, n
+
+
+@lru_cache(maxsize=1)
+def _load_runs(path: str, part: int) -> Runs:
+    """The runs of one part of the items, read where they are searched and kept until another part is needed."""
+    system, folder = opened(path)
+    files = [f.path for f in system.get_file_info(fs.FileSelector(f"{folder}/part={part}", allow_not_found=True)) if f.path.endswith(".parquet")]
+    tables = [pq.ParquetFile(system.open_input_file(f)).read(["id", "text"]) for f in sorted(files)]
+    items = pa.concat_tables(tables or [pa.table({"id": pa.array([], pa.string()), "text": pa.array([], pa.string())})]).combine_chunks()
+    return Runs(items.column("id").combine_chunks(), items.column("text").combine_chunks())
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, cut: bool = False, max_item_bytes: int = MAX_ITEM_BYTES) -> DataFrame:
     """One row per document: `row` with all its columns but the text, `n_words`, the numbers of the `words` hit and the `items` found.
 
-    With `cut`, `text` is the text without the words hit, else null.
+    With `cut`, `text` is the text without the words hit, else null. The items are stored
+    in parts first; a task searches each batch of documents for one part after another.
     """
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
     kept = StructField("text", StringType())
     schema = StructType([source.schema["row"], kept, StructField("n_words", LongType()), StructField("words", ArrayType(IntegerType())), StructField("items", ArrayType(StringType()))])
     arrow = to_arrow_schema(schema)
-    blocks = list(_item_blocks(benchmark, max_item_bytes))
-    for k, items in enumerate(blocks):
-        source = source.mapInArrow(_searcher(Runs(items), arrow, k + 1 == len(blocks), cut), schema)
-    return source
-
+    path, parts = _store_items(benchmark, max_item_bytes)
 
-def _searcher(runs: Runs, arrow: pa.Schema, last: bool, cut: bool):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_words, found = search_batch(batch, runs)
             words: list = [None] * batch.num_rows
             items: list = [None] * batch.num_rows
-            if "words" in batch.schema.names:  # found by earlier passes
-                words, items = batch.column("words").to_pylist(), batch.column("items").to_pylist()
-            for d, (hit, names) in found.items():
-                words[d] = np.union1d(words[d] or [], hit).astype(np.int32)
-                items[d] = sorted({*(items[d] or ()), *names})
+            for part in range(max(parts, 1)):
+                n_words, found = search_batch(batch, _load_runs(path, part))
+                for d, (hit, names) in found.items():
+                    words[d] = np.union1d(words[d] if words[d] is not None else [], hit).astype(np.int32)
+                    items[d] = sorted({*(items[d] or ()), *names})
             text = batch.column("text")
-            if last and not cut:
+            if not cut:
                 text = pa.nulls(batch.num_rows, pa.string())
-            elif last and any(w is not None for w in words):
-                text = [t if w is None else cut_words(t, np.asarray(w)) for t, w in zip(text.to_pylist(), words)]
+            elif any(w is not None for w in words):
+                text = [t if w is None else cut_words(t, w) for t, w in zip(text.to_pylist(), words)]
             yield rows(arrow, batch.column("row"), text, n_words, words, items)
 
-    return search
+    return source.mapInArrow(search, schema)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that tasks read or write by themselves, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 0) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups, with the index where each group begins (and the end), from batches sorted by `key`.
 

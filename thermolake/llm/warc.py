@@ -24,12 +24,11 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from thermolake.llm.groups import stage
+from thermolake.llm.groups import opened, stage
 
 ARCHIVE_BYTES = 1 << 30
 _PIECE = 1 << 16
@@ -44,10 +43,6 @@ _RECORD = pa.schema(
 )
 
 
-def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
-
-
 def _digest(sha1: bytes) -> str:
     return base64.b32encode(sha1).decode()
 
@@ -94,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     )
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _opened(folder)
+        system, root = opened(folder)
         out, path, n = None, None, 0
 
         def finished() -> pa.RecordBatch:
@@ -245,7 +240,7 @@ def read_archives(archives: DataFrame, keep_payloads: bool = False) -> DataFrame
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                system, at = _opened(path)
+                system, at = opened(path)
                 with system.open_input_stream(at, compression=None) as source:
                     found, held = [], 0
                     for record in read_records(source, keep_payloads):
