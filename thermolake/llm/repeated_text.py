@@ -10,6 +10,8 @@ agrees with a neighbour over 200 bytes is repeated.
 
 Equal stretches are sorted once, with a count. Shuffled files hold the stretches in order of
 their anchors, and a task reads them in sequence, a bounded number of anchors at a time.
+An anchor that stands in very many different surroundings, such as a line of a licence, is
+divided first, by more and more of the bytes beside it, so that no task holds all of them.
 
 Null texts count as empty. Repeated rows are copies of each other like any others.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from thermolake.llm.groups import sorted_groups, stage
 
 LENGTH = 200
 ANCHOR = 32
+# Different stretches that one task sorts at once; each takes about 5 kB there.
+MAX_GROUP = 8192
 _STRIDE = 1 << 20
 
 
@@ -143,16 +148,19 @@ def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _repeated(bodies: DataFrame) -> DataFrame:
-    """(anchor, body, low, high): runs of repeated starts, counted from a stretch's first start."""
+    """(anchor, body, low, high): runs of starts that repeat within a `place`, counted from a stretch's first start.
+
+    `skip` is how many starts of the stretch come before those in `bytes`.
+    """
     arrow = pa.schema([("anchor", pa.int64()), ("body", pa.int64()), ("low", pa.int32()), ("high", pa.int32())])
     left = LENGTH - ANCHOR
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in sorted_groups(batches, "anchor"):
+        for table, bounds in sorted_groups(batches, "place"):
             # A bounded number of rows at a time, in whole groups.
             cuts = [0]
             while cuts[-1] < len(bounds) - 1:
-                cuts.append(max(cuts[-1] + 1, int(np.searchsorted(bounds, bounds[cuts[-1]] + 8192, side="right")) - 1))
+                cuts.append(max(cuts[-1] + 1, int(np.searchsorted(bounds, bounds[cuts[-1]] + MAX_GROUP, side="right")) - 1))
             for a, b in zip(cuts, cuts[1:]):
                 part = table.slice(bounds[a], bounds[b] - bounds[a])
                 shape, n = part.column("shape").to_numpy(), part.column("n").to_numpy()
@@ -168,19 +176,73 @@ def _repeated(bodies: DataFrame) -> DataFrame:
                 column = np.arange(flags.shape[1])
                 flags |= (n > 1)[:, None] & (column >= first[:, None]) & (column < (first + n_starts)[:, None])
                 row, low, high = _runs(flags)
-                yield rows(arrow, part.column("anchor").take(pa.array(row)), part.column("body").take(pa.array(row)), low - first[row], high - first[row])
+                moved = part.column("skip").to_numpy()[row] - first[row]
+                yield rows(arrow, part.column("anchor").take(pa.array(row)), part.column("body").take(pa.array(row)), low + moved, high + moved)
+
+    columns = bodies.select("place", "anchor", "body", "skip", "shape", "n", "bytes")
+    return columns.repartition("place").sortWithinPartitions("place").mapInArrow(sort, "anchor long, body long, low int, high int")
 
-    return bodies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "anchor long, body long, low int, high int")
 
+def _halved(pieces: DataFrame) -> DataFrame:
+    """Each piece as two: strings with their anchor further left, and further right.
 
-def repeated_text(docs: DataFrame) -> DataFrame:
-    """One row per document: its bytes, bytes and spans removed, and the SHA-256 of what remains."""
+    All strings of a half reach equally far at least to both sides of the anchor. What lies
+    in that reach becomes part of the `place`, so only pieces that agree there stay together.
+    """
+    middle = F.expr("(low + high) div 2").cast("int")
+    halves = F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high")))
+    before, starts = F.shiftright("shape", 9), F.col("shape").bitwiseAND(511)
+    cut = pieces.withColumn("half", halves).withColumn("before", before)
+    cut = cut.withColumn("least", F.greatest("half.low", F.col("before") - starts + 1)).withColumn("most", F.least("half.high", "before")).where("least <= most")
+    reach = F.substring("bytes", F.col("before") - F.col("half.low") + 1, F.col("half.low") + LENGTH - F.col("half.high"))
+    n_starts, skipped = F.col("most") - F.col("least") + 1, F.col("before") - F.col("most")
+    return cut.select(
+        F.xxhash64("place", "half.low", "half.high", reach).alias("place"), "anchor", "body", (F.col("skip") + skipped).alias("skip"),
+        F.shiftleft("most", 9).bitwiseOR(n_starts).alias("shape"), "n", F.substring("bytes", skipped + 1, n_starts + LENGTH - 1).alias("bytes"), "half.low", "half.high",
+    )
+
+
+def _repeated_in_crowds(bodies: DataFrame, max_group: int) -> DataFrame:
+    """The same as `_repeated` for anchors with more than `max_group` different stretches.
+
+    Pieces are halved until a place holds few of them or only equal ones, which is so at the
+    latest when a place stands for one string: after 8 rounds.
+    """
+    found, crowded = [], bodies.withColumn("low", F.lit(0)).withColumn("high", F.lit(LENGTH - ANCHOR))
+    while True:
+        pieces = stage(_halved(crowded), "pieces")
+        content = F.xxhash64("shape", "bytes")
+        places = pieces.groupBy("place").agg(F.count("*").alias("size"), F.sum("n").alias("copies"), (F.min(content) == F.max(content)).alias("alike"))
+        # Stored first, so that the join can split a place that many pieces share.
+        pieces = pieces.join(stage(places.where("copies > 1"), "places"), "place")
+        found.append(pieces.where("alike").select("anchor", "body", F.col("skip").alias("low"), (F.col("skip") + F.col("shape").bitwiseAND(511)).alias("high")))
+        found.append(_repeated(pieces.where((~F.col("alike")) & (F.col("size") <= max_group))))
+        crowded = pieces.where((~F.col("alike")) & (F.col("size") > max_group)).drop("size", "copies", "alike")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
+def repeated_text(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
+    """One row per document: its bytes, bytes and spans removed, and the SHA-256 of what remains.
+
+    `max_group` bounds how many different stretches around one anchor a task sorts; results do not depend on it.
+    """
     found = _find_stretches(docs)
-    again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    again = stage(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "anchors")
     # Stored first, so that the join can split an anchor that a large part of the rows have.
-    shared = stage(found.join(stage(again, "anchors"), "anchor"), "stretches")
-    bodies = shared.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "shape")).alias("at"))
-    repeated = _repeated(_cut_out(docs, bodies.select("anchor", "body", "n", "at.*")))
+    shared = stage(found.join(again.select("anchor"), "anchor"), "stretches")
+
+    def bodies(some: DataFrame) -> DataFrame:
+        different = some.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "shape")).alias("at"))
+        return _cut_out(docs, different.select("anchor", "body", "n", "at.*")).withColumn("place", F.col("anchor")).withColumn("skip", F.lit(0))
+
+    frequent = again.where(F.col("times") > max_group).select("anchor")
+    crowded = shared.join(frequent, "anchor").select("anchor", "body").distinct().groupBy("anchor").count().where(F.col("count") > max_group).select("anchor")
+    crowded = None if frequent.isEmpty() else stage(crowded, "crowded")
+    if crowded is None or crowded.isEmpty():
+        repeated = _repeated(bodies(shared))
+    else:
+        repeated = _repeated(bodies(shared.join(crowded, "anchor", "left_anti"))).union(_repeated_in_crowds(bodies(shared.join(crowded, "anchor")), max_group))
     spans = shared.join(repeated, ["anchor", "body"]).select("doc", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + (LENGTH - 1)).alias("high"))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     schema = StructType([docs.schema["doc_id"], *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")], StructField("kept_sha256", StringType())])
