@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from thermolake.llm.flat_text import LOWER_VALUES, find_words, prefix_hashes, rows, separators, span_hashes, text_blocks
+from thermolake.llm.groups import stage
 from thermolake.llm.labelled import known_labels, labelled_sample
 
 PREFIX_BYTES = 5
@@ -99,45 +100,55 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_fea
     return params[:n_features], params[n_features] + np.append(0, np.cumsum(np.exp(params[n_features + 1 :])))
 
 
+def telling_features(sample: DataFrame, n_texts: tuple[int, int], min_texts: int) -> DataFrame:
+    """(feature, marker): at most `MAX_FEATURES` whose shares among both classes of texts differ by more than chance."""
+    n0, n1 = (max(1, n) for n in n_texts)
+    counts = sample.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
+    p1, p0, mean = F.col("toxic") / n1, (F.col("all") - F.col("toxic")) / n0, F.col("all") / max(1, sum(n_texts))
+    chi_square = (p1 - p0) ** 2 / (mean * (1 - mean) + 1e-12) / (1 / n1 + 1 / n0)
+    scored = counts.where(F.col("all") >= min_texts).select("feature", (p1 > 20 * p0).alias("marker"), chi_square.alias("signal"))
+    return scored.where(F.col("signal") >= MIN_CHI_SQUARE).orderBy(F.desc("signal"), "feature").limit(MAX_FEATURES).select("feature", "marker")
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_per_class: int = 4000, min_texts: int = 3) -> SeverityModel:
     """Learn from up to `max_per_class` labelled documents of each class.
 
     Features must occur in `min_texts` sampled documents and their shares among toxic and
-    other documents must differ by more than chance; at most `MAX_FEATURES` are used. Toxic documents are
+    other documents must differ by more than chance; at most `MAX_FEATURES` are used. They are
+    chosen in Spark, and only they reach the driver, however long the texts are. Toxic documents are
     graded by how many clear markers of toxicity they hold. Each sampled document counts for
     all labels of its class that it stands for, so probabilities follow the classes' true shares.
     """
-    arrow = pa.schema([("label", pa.int32()), ("features", pa.binary())])
+    arrow = pa.schema([("label", pa.int32()), ("features", pa.list_(pa.int64()))])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, offsets in text_blocks(batches):
             text, keys = word_features(data, offsets)
-            parts = np.split(keys, np.searchsorted(text, np.arange(1, block.num_rows)))
-            yield rows(arrow, block.column("label"), [p.tobytes() for p in parts])
-
-    sample = labelled_sample(docs, labels, label, max_per_class, classes=(0, 1))
-    got = sorted((r[0], bytes(r[1])) for r in sample.select("text", "label").mapInArrow(encode, "label int, features binary").collect())
+            ends = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
+            yield rows(arrow, block.column("label"), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64))))
+
+    texts = labelled_sample(docs, labels, label, max_per_class, classes=(0, 1)).select("text", "label")
+    sample = stage(texts.mapInArrow(encode, "label int, features array<long>"), "features")
+    sampled = dict(sample.groupBy("label").count().collect())
+    chosen = telling_features(sample, (sampled.get(0, 0), sampled.get(1, 0)), min_texts).toPandas()
+    keys = chosen["feature"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    keys, markers = keys[order], chosen["marker"].to_numpy(bool)[order]
+    held = pa.schema([("label", pa.int32()), ("places", pa.binary())])
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.flatnonzero(np.isin(keys, f.values.to_numpy().view(np.uint64))).astype(np.int32) for f in batch.column("features")]
+            yield rows(held, batch.column("label"), [f.tobytes() for f in found])
+
+    got = sorted((r[0], bytes(r[1])) for r in sample.mapInArrow(find, "label int, places binary").collect())
     toxic = np.array([r[0] for r in got], np.int64)
-    n = np.array([len(r[1]) // 8 for r in got], np.int64)
-    text, raw = np.repeat(np.arange(len(got)), n), np.frombuffer(b"".join(r[1] for r in got), np.uint64)
-    keys, feature = np.unique(raw, return_inverse=True)
-    ones = np.bincount(feature, toxic[text], len(keys)) if len(got) else np.zeros(0)
-    total = np.bincount(feature, minlength=len(keys))
-    n1, n0 = max(1, toxic.sum()), max(1, len(toxic) - toxic.sum())
-    p1, p0 = ones / n1, (total - ones) / n0
-    mean = total / max(1, len(got))
-    signal = np.where(total >= min_texts, (p1 - p0) ** 2 / (mean * (1 - mean) + 1e-12) / (1 / n1 + 1 / n0), 0)
-    chosen = np.sort(np.argsort(-signal, kind="stable")[:MAX_FEATURES])
-    chosen = chosen[signal[chosen] >= MIN_CHI_SQUARE]
-    place = np.full(len(keys), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[feature] >= 0
-    text, feature = text[used], place[feature[used]]
-    markers = (p1 > 20 * p0)[chosen]
+    text = np.repeat(np.arange(len(got)), [len(r[1]) // 4 for r in got])
+    feature = np.frombuffer(b"".join(r[1] for r in got), np.int32).astype(np.int64)
     labelled = dict(known_labels(labels, label).where("label IN (0, 1)").groupBy("label").agg(F.count("*")).collect())
     stands_for = np.array([max(1, labelled.get(c, 0) / max_per_class) for c in (0, 1)])[toxic]
-    weights, thresholds = fit_ordinal(text, feature, grade_by_markers(text, feature, toxic, markers), len(chosen), stands_for)
-    return SeverityModel(keys[chosen], weights, thresholds)
+    weights, thresholds = fit_ordinal(text, feature, grade_by_markers(text, feature, toxic, markers), len(keys), stands_for)
+    return SeverityModel(keys, weights, thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
