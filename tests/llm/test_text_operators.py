@@ -266,7 +266,7 @@ def test_contamination(docs, spark):
     assert any(r.words for r in got)
 
 
-def test_repeated_bytes(docs):
+def _without_repeats(docs):
     raw = [(d.doc_id, (d.text or "").encode()) for d in docs.collect()]
     times = Counter(t[k : k + 200] for _, t in raw for k in range(len(t) - 199))
     expected = Counter()
@@ -277,7 +277,37 @@ def test_repeated_bytes(docs):
                 gone[k : k + 200] = True
         spans = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
         expected[i, len(t), int(gone.sum()), spans, hashlib.sha256(bytes(np.frombuffer(t, np.uint8)[~gone])).hexdigest()] += 1
-    assert Counter(map(tuple, repeated_text.repeated_text(docs).collect())) == expected
+    return expected
+
+
+def test_repeated_bytes(docs):
+    assert Counter(map(tuple, repeated_text.repeated_text(docs).collect())) == _without_repeats(docs)
+
+
+def test_repeated_bytes_around_a_very_common_line(spark):
+    # Made-up notices: too short to repeat alone, they repeat with some of their surroundings.
+    r = random.Random(12)
+
+    def some(n):
+        return "".join(r.choices("abcdefghij ", k=n))
+
+    notices, beside = [some(150), some(199), some(230)], [some(60) for _ in range(4)]
+    texts = [some(r.randint(0, 300)) + r.choice(["", *beside]) + r.choice(notices) + r.choice(["", *beside]) + some(r.randint(0, 300)) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0], "ab" * 400, "ab" * 300])), "doc_id long, text string")
+    expected = _without_repeats(docs)
+    assert len({e[2] for e in expected}) > 5
+    assert Counter(map(tuple, repeated_text.repeated_text(docs, max_group=5).collect())) == expected
+
+
+def test_quality_learns_from_all_parts_of_long_texts(spark):
+    # Made-up documents of 20 passages: bad ones repeat a word in their last half.
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdefgh", k=r.randint(2, 7))) for _ in range(300)]
+    rows = [(i, " ".join(r.choices(words, k=320) + ([r.choice(words)] * 320 if i % 2 else r.choices(words, k=320))), 1 - i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), max_passages=4)
+    scored = quality.score_quality(docs.select("doc_id", "text"), model).where("held_out").collect()
+    assert np.mean([s.predicted == 1 - s.doc_id % 2 for s in scored]) > 0.95
 
 
 def test_models_on_held_out_texts(spark):

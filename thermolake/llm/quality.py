@@ -126,10 +126,11 @@ class PassageAttention:
         return self._forward((x - self.mean) / self.scale, counts)["p"][:, 0].astype(np.float64)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 5, max_rows: int = 4000) -> PassageAttention:
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", folds: int = 5, max_rows: int = 4000, max_passages: int = 512) -> PassageAttention:
     """Learn from at most `max_rows` labelled documents outside the held-out fold.
 
-    Only passage features reach the driver: about 1 kB for a usual document.
+    Only passage features reach the driver: about 1 kB for a usual document. Of a text with
+    more than `max_passages` passages, so many are learned from, spread evenly over all of it.
     """
     schema = "label int, n int, features binary"
     arrow = pa.schema([("label", pa.int32()), ("n", pa.int32()), ("features", pa.binary())])
@@ -137,7 +138,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", fold
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, offsets in text_blocks(batches):
             x, counts = passage_features(data, offsets)
-            yield rows(arrow, block.column("label"), counts, [p.tobytes() for p in np.split(x, np.cumsum(counts)[:-1])])
+            bags = [b if len(b) <= max_passages else b[np.linspace(0, len(b) - 1, max_passages).astype(np.int64)] for b in np.split(x, np.cumsum(counts)[:-1])]
+            yield rows(arrow, block.column("label"), [len(b) for b in bags], [b.tobytes() for b in bags])
 
     sample = labelled_sample(docs, labels.where(~held_out_fold(folds)), label, max_rows)
     got = sorted(map(tuple, sample.select("text", "label").mapInArrow(encode, schema).collect()))
