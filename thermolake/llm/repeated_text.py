@@ -36,6 +36,8 @@ LENGTH = 200
 ANCHOR = 32
 # Different stretches that one task sorts at once; each takes about 5 kB there.
 MAX_GROUP = 8192
+# Places of at most 40 bytes each that are sent to all executors; more are joined by a shuffle.
+MAX_BROADCAST = 100_000
 _STRIDE = 1 << 20
 
 
@@ -129,8 +131,8 @@ def _find_stretches(docs: DataFrame) -> DataFrame:
     return docs.select(_document().alias("doc"), "text").mapInArrow(find, "doc long, anchor long, body long, start long, shape int")
 
 
-def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """(anchor, body, shape, n, bytes) for the places (start, ...) listed with each document."""
+def _cut_out(docs: DataFrame, places: DataFrame, few: bool = False) -> DataFrame:
+    """(anchor, body, shape, n, bytes) for the places (start, ...) listed with each document; `few` says that they may be broadcast."""
     arrow = pa.schema([("anchor", pa.int64()), ("body", pa.int64()), ("shape", pa.int32()), ("n", pa.int64()), ("bytes", pa.binary())])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,7 @@ def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
             yield rows(arrow, *zip(*out))
 
     listed = places.groupBy("doc").agg(F.collect_list(F.struct("anchor", "body", "shape", "n", "start")).alias("places"))
-    texts = docs.select(_document().alias("doc"), "text").join(listed, "doc").dropDuplicates(["doc"])
+    texts = docs.select(_document().alias("doc"), "text").join(F.broadcast(listed) if few else listed, "doc").dropDuplicates(["doc"])
     return texts.select("text", "places").mapInArrow(cut, "anchor long, body long, shape int, n long, bytes binary")
 
 
@@ -232,17 +234,21 @@ def repeated_text(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     # Stored first, so that the join can split an anchor that a large part of the rows have.
     shared = stage(found.join(again.select("anchor"), "anchor"), "stretches")
 
-    def bodies(some: DataFrame) -> DataFrame:
-        different = some.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "shape")).alias("at"))
-        return _cut_out(docs, different.select("anchor", "body", "n", "at.*")).withColumn("place", F.col("anchor")).withColumn("skip", F.lit(0))
+    def different(some: DataFrame) -> DataFrame:
+        return some.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "shape")).alias("at")).select("anchor", "body", "n", "at.*")
 
-    frequent = again.where(F.col("times") > max_group).select("anchor")
-    crowded = shared.join(frequent, "anchor").select("anchor", "body").distinct().groupBy("anchor").count().where(F.col("count") > max_group).select("anchor")
-    crowded = None if frequent.isEmpty() else stage(crowded, "crowded")
-    if crowded is None or crowded.isEmpty():
-        repeated = _repeated(bodies(shared))
+    def bodies(places: DataFrame, few: bool = False) -> DataFrame:
+        return _cut_out(docs, places, few).withColumn("place", F.col("anchor")).withColumn("skip", F.lit(0))
+
+    # Stored, so that Spark knows how small these tables are and need not shuffle what they join.
+    frequent = stage(again.where(F.col("times") > max_group).select("anchor"), "frequent")
+    held = shared.join(frequent, "anchor").select("anchor", "body").distinct()
+    crowded = stage(held.groupBy("anchor").count().where(F.col("count") > max_group).select("anchor"), "crowded")
+    if crowded.isEmpty():
+        repeated = _repeated(bodies(different(shared)))
     else:
-        repeated = _repeated(bodies(shared.join(crowded, "anchor", "left_anti"))).union(_repeated_in_crowds(bodies(shared.join(crowded, "anchor")), max_group))
+        in_crowds = stage(different(shared.join(crowded, "anchor")), "in_crowds")
+        repeated = _repeated(bodies(different(shared.join(crowded, "anchor", "left_anti")))).union(_repeated_in_crowds(bodies(in_crowds, in_crowds.count() <= MAX_BROADCAST), max_group))
     spans = shared.join(repeated, ["anchor", "body"]).select("doc", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + (LENGTH - 1)).alias("high"))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     schema = StructType([docs.schema["doc_id"], *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")], StructField("kept_sha256", StringType())])
