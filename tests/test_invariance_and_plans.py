@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from thermolake.operators import cleaning, dashboard, reports, rollups
+from thermolake.operators import cleaning, dashboard, reports, rollups, selections
 from thermolake.plans import queries as q
 from thermolake.sources.tables import read_raw_readings, read_readings
 
@@ -80,3 +80,36 @@ def test_sequences_never_use_a_single_partition_window(spark, odd_dir):
         windows_on_rows = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
         for line in windows_on_rows:
             assert "[]" not in line.split("row_number")[1][:200] or "_bk" in line, name
+
+
+def test_selections_are_never_sent_through_the_driver_once_unfolded(spark, scratch):
+    """A selection of everything stands for a row per device, however small the table of selections is."""
+    schema = "filter_id long, device_ids array<string>, period_start date, period_end date"
+    rows = [(1, None, None, None), (2, ["d7", "d7", None, "d40"], dt.date(2024, 1, 2), dt.date(2024, 1, 3)), (3, [], None, None)]
+    # Read from files, since the planner knows the size of those.
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/filters")
+    devices = [(f"d{i}", 90.0 - i, i + 1) for i in range(50)]
+    summary = spark.createDataFrame(devices, "device_id string, avg_temp double, n_readings long")
+    ranking = selections.ranking_for_saved_filters(spark.read.parquet(f"{scratch}/filters"), summary)
+    everything = [(i + 1, *d) for i, d in enumerate(devices)]
+    expected = [(1, *r) for r in everything] + [(2, 1, *devices[7]), (2, 2, *devices[40])] + [(3, *r) for r in everything]
+    assert collect_sorted(ranking) == expected
+    assert not _broadcast_after_explode(ranking)
+    daily = spark.createDataFrame([(dt.date(2024, 1, i), 3.0, 1.0, 2.0) for i in range(1, 31)], "reading_date date, max_temp double, min_temp double, avg_temp double")
+    series = selections.daily_series_for_saved_filters(spark.read.parquet(f"{scratch}/filters"), daily)
+    assert series.groupBy("filter_id").count().orderBy("filter_id").collect() == [(1, 30), (2, 2), (3, 30)]
+    assert not _broadcast_after_explode(series)
+
+
+def _broadcast_after_explode(df):
+    """Whether a Generate stands below a broadcast in the plan."""
+    broadcast = None
+    for line in _plan(df).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if broadcast is not None and depth <= broadcast:
+            broadcast = None
+        if "BroadcastExchange" in line and broadcast is None:
+            broadcast = depth
+        if broadcast is not None and "Generate explode" in line:
+            return True
+    return False

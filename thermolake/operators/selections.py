@@ -9,8 +9,12 @@ the driver, all selections are evaluated together as joins:
 * explicit periods are clamped to the data's date span, exploded into dates and
   equi-joined with the daily range;
 * "everything" selections join one-row global figures, or, where every row is
-  listed (rankings, series), an exploded position range equi-joined with the
-  globally numbered rows, which spreads evenly instead of a cross join.
+  listed (rankings, series), an exploded range of blocks equi-joined with the
+  globally numbered rows in blocks, which spreads evenly instead of a cross join.
+
+The planner takes exploded selections to be as small as the table they come from, and
+would send them to every executor through the driver. The joins below therefore name
+their method.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ from thermolake.operators.dashboard import _hottest_first, _temp_bucket
 from thermolake.operators.keys import rank_by
 
 
+# Rows that a selection of everything takes at once.
+BLOCK_ROWS = 16
+
+
 def _selects_all_devices() -> Column:
     return F.col("device_ids").isNull() | (F.size("device_ids") == 0)
 
@@ -57,24 +65,31 @@ def explicit_days(filters: DataFrame, daily: DataFrame) -> DataFrame:
         .where(F.col("_s") <= F.col("_e"))
     )
     dates = clamped.select("filter_id", F.explode(F.sequence("_s", "_e")).alias("reading_date"))
-    return dates.join(daily, "reading_date")
+    # One row per day.
+    return dates.join(F.broadcast(daily), "reading_date")
+
+
+def _chosen_devices(filters: DataFrame, summary: DataFrame) -> DataFrame:
+    return explicit_devices(filters).join(summary.hint("merge"), "device_id")
 
 
 def _all_rows_for(selectors: DataFrame, numbered: DataFrame) -> DataFrame:
     """Every row of `numbered` (with 1..N ``position``) for every selector row."""
-    n = numbered.agg(F.max("position").alias("_n"))
-    ranks = (
+    block = F.floor(F.col("position") / BLOCK_ROWS)
+    blocks = numbered.groupBy(block.alias("_block")).agg(F.collect_list(F.struct(*numbered.columns)).alias("_rows"))
+    last = numbered.agg(F.max(block).alias("_last"))
+    wanted = (
         selectors.withColumn("_k", F.lit(1))
-        .join(_one_row(n), "_k")
-        .where(F.col("_n") > 0)
-        .select("filter_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("position"))
+        .join(_one_row(last), "_k")
+        .where(F.col("_last").isNotNull())
+        .select("filter_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_last"))).alias("_block"))
     )
-    return ranks.join(numbered, "position")
+    return wanted.join(blocks.hint("merge"), "_block").select("filter_id", F.inline("_rows"))
 
 
 def dashboard_for_saved_filters(filters: DataFrame, summary: DataFrame, daily: DataFrame) -> DataFrame:
     """Per selection: devices selected, their mean of means, days selected and the extremes."""
-    per_dev = explicit_devices(filters).join(summary, "device_id").groupBy("filter_id").agg(
+    per_dev = _chosen_devices(filters, summary).groupBy("filter_id").agg(
         F.count(F.lit(1)).alias("_nd"), round_half_away(F.avg("avg_temp"), 4).alias("_mean")
     )
     all_dev = summary.agg(
@@ -115,7 +130,7 @@ def has_data(filters: DataFrame, summary: DataFrame, daily: DataFrame) -> DataFr
 
 def ranking_for_saved_filters(filters: DataFrame, summary: DataFrame) -> DataFrame:
     """Per selection: its devices hottest first, with positions from 1."""
-    chosen = explicit_devices(filters).join(summary, "device_id")
+    chosen = _chosen_devices(filters, summary)
     w = Window.partitionBy("filter_id").orderBy(*_hottest_first())
     explicit = chosen.withColumn("position", F.row_number().over(w).cast("long"))
     ranking = rank_by(summary, _hottest_first(), _temp_bucket())
