@@ -113,3 +113,13 @@ def _broadcast_after_explode(df):
         if broadcast is not None and "Generate explode" in line:
             return True
     return False
+
+
+def test_rejected_lines_are_counted_in_sorted_order(spark):
+    """No task holds a group for each of its lines; copies of a line count together."""
+    line = "source_file string, line_no long, device_id string, noted_date string, temp string, location string"
+    rows = [("a", 2, "d", "1-1-2024 10:00", "20", "In")] * 3 + [("a", 3, "d", "1-1-2024 10:00", "21", "In"), ("b", 2, "d", "x", "20", None)] * 2
+    parsed = cleaning.parse_raw(spark.createDataFrame([*rows, ("b", 3, "d", "1-1-2024 11:00", "99", "In")], line))
+    rejected = reports.rejected_rows(parsed, cleaning.kept_from_groups(cleaning.stage_groups(parsed)))
+    assert collect_sorted(rejected) == [("a", 2, "duplicate", 2), ("a", 3, "duplicate", 2), ("b", 2, "null", 2), ("b", 3, "outlier", 1)]
+    assert "HashAggregate(keys=[source_file" not in (plan := _plan(rejected).replace("(key=[", "(keys=[")) and "HashAggregate(keys=[line_no" not in plan

@@ -126,31 +126,24 @@ def rejected_rows(parsed: DataFrame, kept: DataFrame, by: Sequence[str] = ()) ->
 
     Columns `by`, equal in all copies of a line, are carried along.
 
-    One aggregate per line (copies of a line are equal, so they share a stage).
-    Null and outlier lines report their copies; a candidate line reports its
-    copies minus the one kept, found by a join with the kept lines on a
-    near-unique key. The stage is read after the aggregate, so no filter is
-    pushed into the parsing expressions.
+    Lines meet the kept ones in a sorted join, and their copies are then counted in that
+    order, so a task never holds its lines in a table of groups. Copies of a line are
+    equal, so they share a stage. Null and outlier lines report their copies; a candidate
+    line reports its copies minus the one kept.
     """
-    # Stages as small integers keep the per-line aggregate a hash aggregate.
-    codes = {STAGE_NULL: 1, STAGE_OUTLIER: 2, STAGE_CANDIDATE: 3}
-    code = F.when(F.col("stage") == STAGE_NULL, 1).when(F.col("stage") == STAGE_OUTLIER, 2).otherwise(3)
-    per_line = parsed.groupBy("source_file", "line_no", *by).agg(
-        F.max(code).alias("_code"), F.count(F.lit(1)).alias("n")
+    line = ("line_no", "source_file")
+    kept_lines = kept.select(*line, F.lit(1).alias("_kept"))
+    joined = parsed.select(*line, "stage", *by).join(kept_lines.hint("merge"), list(line), "left")
+    # The greatest text, unlike a number, is found by an aggregate over sorted rows.
+    per_line = joined.groupBy(*line).agg(
+        F.max("stage").alias("stage"), F.count(F.lit(1)).alias("n"), F.max("_kept").alias("_kept"), *[F.max(c).alias(c) for c in by]
     )
-    stage = F.when(F.col("_code") == codes[STAGE_NULL], F.lit(STAGE_NULL)).when(
-        F.col("_code") == codes[STAGE_OUTLIER], F.lit(STAGE_OUTLIER)
-    ).otherwise(F.lit(STAGE_CANDIDATE))
-    lines = per_line.select("source_file", "line_no", *by, stage.alias("stage"), "n")
-    kept_lines = kept.select("source_file", "line_no", F.lit(1).alias("_kept"))
-    joined = lines.join(kept_lines, ["source_file", "line_no"], "left")
     is_cand = F.col("stage") == STAGE_CANDIDATE
-    n_rows = F.when(is_cand, F.col("n") - F.coalesce(F.col("_kept"), F.lit(0))).otherwise(F.col("n"))
-    return joined.select(
+    return per_line.select(
         "source_file",
         "line_no",
         F.when(is_cand, F.lit(STAGE_DUPLICATE)).otherwise(F.col("stage")).alias("reason"),
-        n_rows.cast("long").alias("n_rows"),
+        (F.col("n") - F.coalesce("_kept", F.lit(0))).cast("long").alias("n_rows"),
         *by,
     ).where(F.col("n_rows") > 0)
 
