@@ -39,17 +39,15 @@ def parse_day_first(c: Column) -> Column:
     """Parse ``d-M-yyyy H:mm`` text into TIMESTAMP_NTZ; anything else is NULL.
 
     Impossible dates (31-02, day 0, month 13, 29-02 outside leap years) and
-    hours above 23 give NULL through ``try_make_timestamp_ntz``. The value is
+    hours above 23 give NULL, as the cast refuses them. The value is
     wall-clock time, so times inside daylight-saving gaps stay as written.
     No missing-value token matches the pattern, so none needs a separate check.
-    The text is matched once and split once per row.
+    The text is matched once per row and then cut at its signs into year-first text, which Spark casts.
     """
-    parts = F.split(c, "[- :]")
-
-    def part(i: int) -> Column:
-        return parts.getItem(i).try_cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
+    year_and_time = F.substring_index(c, "-", -1)
+    month = F.substring_index(F.substring_index(c, "-", 2), "-", -1)
+    date = F.concat_ws("-", F.substring(year_and_time, 1, 4), month, F.substring_index(c, "-", 1))
+    ts = F.concat(date, F.substring(year_and_time, 5, 6), F.lit(":00")).try_cast("timestamp_ntz")
     return F.when(c.rlike(DAY_FIRST_PATTERN), ts)
 
 
