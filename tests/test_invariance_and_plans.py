@@ -123,3 +123,9 @@ def test_rejected_lines_are_counted_in_sorted_order(spark):
     rejected = reports.rejected_rows(parsed, cleaning.kept_from_groups(cleaning.stage_groups(parsed)))
     assert collect_sorted(rejected) == [("a", 2, "duplicate", 2), ("a", 3, "duplicate", 2), ("b", 2, "null", 2), ("b", 3, "outlier", 1)]
     assert "HashAggregate(keys=[source_file" not in (plan := _plan(rejected).replace("(key=[", "(keys=[")) and "HashAggregate(keys=[line_no" not in plan
+
+
+def test_cleaning_sorts_by_time_first(spark, odd_dir):
+    """Nearly all rows share a stage, so a sort by stage would compare whole rows."""
+    sorts = [s for s in _plan(cleaning.kept_rows(read_raw_readings(spark, odd_dir))).splitlines() if "Sort [" in s]
+    assert sorts and all("Sort [noted_date" in s for s in sorts)

@@ -130,7 +130,8 @@ def stage_groups(parsed: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> Dat
         parsed.select(
             "stage", *[F.when(is_cand, F.col(k)).alias(k) for k in KEY], *order, "temp", "location"
         )
-        .groupBy("stage", *KEY)
+        # Rows are sorted for this aggregate: the time, which differs most, decides most comparisons at once.
+        .groupBy("noted_date", "device_id", "stage")
         .agg(first.alias("_first"), F.count(F.lit(1)).alias("n"), F.max(is_cand).alias("_cand"))
     )
 
