@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermolake.plans.warehouse import ReadingsWarehouse
-from thermolake.sources.csv_files import read_csv_lines
+from thermolake.sources.csv_files import read_csv_folder, read_csv_lines
 
 
 def test_publish_refuses_missing_values(spark, scratch):
@@ -30,3 +30,25 @@ def test_csv_paths_stay_as_they_are(spark, scratch):
             f.write("id,temp\n1,20\n")
     got = sorted((r.source_file, r.line_no) for r in read_csv_lines(spark, folder).collect())
     assert got == sorted((n, k) for n in names for k in (1, 2))
+
+
+def test_the_text_of_large_folders_is_not_shuffled_to_number_it_or_to_find_headers(spark, scratch):
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("device_id,noted_date,temp\n" + "".join(f"{name}{i},01-01-2024 10:00,{i}\n" for i in range(2, 400)))
+    # Files are read in many splits, and tables count as too large to be sent to every task.
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = read_csv_folder(spark, folder)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        got = {(r.source_file, r.line_no, r.device_id) for r in rows.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {(f, i, f"{f}{i}") for f in ("a.csv", "b.csv") for i in range(2, 400)}
+    assert "SortMergeJoin" not in plan
