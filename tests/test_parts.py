@@ -164,3 +164,19 @@ def test_mixed_time_notations(spark):
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time(F.col("t"), TIME_NOTATIONS)).collect()
     at = dt.datetime(2025, 1, 31, 9, 5)
     assert [r[0] for r in got] == [at, at, at.replace(second=59), None, None, None, None, None]
+
+
+def test_a_load_of_many_days_writes_few_files(spark, wh):
+    """However many tasks share the work, a part's sums and a batch's rejected lines are one small file."""
+    start = dt.datetime(2024, 1, 1)
+    # Made up for the test: on each of six days 40 devices send a reading, and each sends it twice.
+    rows = [("f.csv", 100 * day + i, start + dt.timedelta(days=day), f"D{i % 40}", f"{day + 1}-01-2024 10:00", "20", "In")
+            for day in range(6) for i in range(80)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.load_by_arrival_day(wh, spark.createDataFrame(rows, RAW))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert wh.rows().count() == 240 and len(wh.parts()) == 6
+    for name in ("daily_sums", "quarantine"):
+        assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{wh.root}/{name}") for f in files) == 6

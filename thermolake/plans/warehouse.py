@@ -234,18 +234,24 @@ class ReadingsWarehouse:
         given = rows.withColumns(missing).select(*READING_COLUMNS, *SOURCE_COLUMNS, BATCH_COLUMN)
         return given.withColumns(checked).withColumn("reading_month", month_of(F.col("noted_date")))
 
-    def _write_sums(self, readings: DataFrame, written: str) -> None:
+    def _write_sums(self, readings: DataFrame, written: str, many: bool = False) -> None:
         sums = rollups.daily_sums(readings, by=PART_LEVELS)
+        if many:
+            # Otherwise every task would write a small file into every part.
+            sums = sums.hint("rebalance", *PART_LEVELS)
         sums.write.partitionBy(*PART_LEVELS).parquet(f"{self.root}/daily_sums/written={written}")
 
-    def _write(self, rows: DataFrame) -> dict[Part, tuple[int, int, int]]:
-        """Store readings, which carry a batch id, and their sums as new parts: for each its rows, lowest and highest id."""
+    def _write(self, rows: DataFrame, many: bool = False) -> dict[Part, tuple[int, int, int]]:
+        """Store readings, which carry a batch id, and their sums as new parts: for each its rows, lowest and highest id.
+
+        `many` says that the rows are of several batches.
+        """
         written = uuid.uuid4().hex
         folder = f"{self.root}/readings/written={written}"
         self._checked(rows).write.partitionBy(*PART_LEVELS).parquet(folder)
         stored = self.spark.read.schema(f"{ROW_SCHEMA}, {PART_SCHEMA}").option("basePath", f"{self.root}/readings").parquet(folder)
         sizes = stored.groupBy(*PART_COLUMNS).agg(F.count(F.lit(1)), F.min("id"), F.max("id"))
-        _, found = run_together(self.spark, lambda: self._write_sums(stored, written), sizes.collect)
+        _, found = run_together(self.spark, lambda: self._write_sums(stored, written, many), sizes.collect)
         return {Part(*r[:3]): tuple(r[3:]) for r in found}
 
     def _insert(self, parts: Iterable[Part], version: str) -> None:
@@ -266,7 +272,8 @@ class ReadingsWarehouse:
 
     def write_outputs(self, name: str, rows: DataFrame) -> None:
         """The same for several batches, whose ids the rows carry."""
-        rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(f"{self.root}/{name}")
+        # A task writes few batches.
+        rows.hint("rebalance", BATCH_COLUMN).write.mode("append").partitionBy(BATCH_COLUMN).parquet(f"{self.root}/{name}")
 
     def read_output(self, name: str) -> DataFrame:
         """What was stored under `name` for all published batches, with their ids."""
@@ -330,7 +337,7 @@ class ReadingsWarehouse:
 
     def _write_batches(self, rows: DataFrame, batches: list[str]) -> tuple[list[Part], int]:
         """Store new batches and their log; returns their parts and the highest id in them."""
-        parts = self._write(rows)
+        parts = self._write(rows, many=len(batches) > 1)
         log = []
         for batch in batches:
             sizes = [size for part, size in parts.items() if part.batch == batch]
@@ -384,7 +391,7 @@ class ReadingsWarehouse:
         if touched:
             # A task writes few parts, and a large part is written by several tasks.
             changed = change(self.stored_rows(touched)).withColumn("reading_month", month_of(F.col("noted_date")))
-            parts += self._write(changed.hint("rebalance", BATCH_COLUMN, "reading_month"))
+            parts += self._write(changed.hint("rebalance", *PART_LEVELS), many=len({p.batch for p in touched}) > 1)
         if added:
             parts += self._write_batches(added[0].withColumn(BATCH_COLUMN, F.lit(added[1])), [added[1]])[0]
         parts += self._empty_parts({p.batch for p in before} - {p.batch for p in parts})
