@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermolake.operators import analytics, cleaning, rollups, sequences
-from thermolake.plans import jobs
+from thermolake.plans import jobs, queries
 from thermolake.plans.warehouse import ReadingsWarehouse
 from thermolake.sources.tables import read_readings
 
@@ -62,6 +62,20 @@ def test_corrections(spark, raw, wh, monkeypatch):
     assert (row.temp, row.first_temp, row.first_location) == (25.0, 20.0, "In")
 
 
+def count_parses(monkeypatch):
+    parsed, parse = [], cleaning.parse_fields
+    monkeypatch.setattr(cleaning, "parse_fields", lambda *rows: parsed.append(1) or parse(*rows))
+    return parsed
+
+
+def test_corrections_parse_the_log_once(spark, raw, scratch, monkeypatch):
+    raw.write.parquet(os.path.join(scratch, "raw_readings.parquet"))
+    parsed = count_parses(monkeypatch)
+    got = {(r.device_id, r.temp, r.first_temp, r.corrected) for r in queries.apply_corrections(spark, scratch).collect()}
+    assert got == {("A", 21.0, 20.0, True), ("B", 30.0, 30.0, False), ("C", 40.0, 40.0, False)}
+    assert len(parsed) == 1
+
+
 def test_archive(spark, wh, monkeypatch):
     times = [dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 1, 1), dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 3, 1)]
     rows = spark.createDataFrame([(i + 1, "A", t, -999.0, "In") for i, t in enumerate(times)], "id long, device_id string, noted_date timestamp_ntz, temp double, location string")

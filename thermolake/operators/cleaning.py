@@ -66,9 +66,9 @@ def stage_expr(lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> Column:
     )
 
 
-def parse_raw(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
-    """Conform and parse raw rows, adding the ``stage`` of the first two checks."""
-    return parse_fields(project_canonical(raw)).withColumn("stage", stage_expr(lo, hi))
+def parse_raw(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX, keep: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Conform and parse raw rows, adding the ``stage`` of the first two checks; columns `keep` pass through."""
+    return parse_fields(project_canonical(raw, keep)).withColumn("stage", stage_expr(lo, hi))
 
 
 def drop_null_required(parsed: DataFrame) -> DataFrame:
@@ -143,18 +143,18 @@ def kept_from_groups(groups: DataFrame, order: Sequence[str] = ORDER_COLUMNS) ->
     )
 
 
-def latest_versions(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:
+def latest_versions(parsed: DataFrame) -> DataFrame:
     """The current version of every (device, time): the candidate row that arrived last.
 
     Of rows with one arrival time the greatest file name counts, then the first
     line. Returns the key, arrived_at, source_file, line_no, temp and location.
     """
-    parsed = parse_fields(project_canonical(raw, keep=(*ORDER_COLUMNS, "arrived_at")))
-    version = F.struct("arrived_at", "source_file", (-F.col("line_no")).alias("_up"), "line_no", "temp", "location")
-    # As in stage_groups, candidates are picked after the aggregate.
-    latest = F.max(F.when(stage_expr(lo, hi) == STAGE_CANDIDATE, version)).alias("_latest")
-    found = parsed.groupBy(*KEY).agg(latest).where(F.col("_latest").isNotNull())
-    return found.select(*KEY, *[F.col(f"_latest.{c}").alias(c) for c in ("arrived_at", *ORDER_COLUMNS, "temp", "location")])
+    version = F.struct("arrived_at", "source_file", (-F.col("line_no")).alias("_up"), "temp", "location")
+    # As in stage_groups, candidates are picked after the aggregate, and the time decides most comparisons.
+    latest = F.max(F.when(F.col("stage") == STAGE_CANDIDATE, version)).alias("_latest")
+    found = parsed.groupBy("noted_date", "device_id").agg(latest).where(F.col("_latest").isNotNull())
+    line = (-F.col("_latest._up")).alias("line_no")
+    return found.select(*KEY, line, *[F.col(f"_latest.{c}").alias(c) for c in ("arrived_at", "source_file", "temp", "location")])
 
 
 def rows_in_other_notation(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> DataFrame:

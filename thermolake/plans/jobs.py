@@ -26,6 +26,8 @@ from thermolake.plans.warehouse import BATCH_COLUMN, PART_COLUMNS, READING_COLUM
 from thermolake.sources.csv_files import conform_csv_lines, header_check, read_csv_lines
 
 
+# What parsed rows are ordered by, in files and in time.
+PARSED_ORDER = (*cleaning.ORDER_COLUMNS, "arrived_at")
 # So many parts of the table are opened without looking at their sums first.
 FEW_PARTS = 32
 
@@ -57,7 +59,7 @@ def clean_batch(
     """
     batch = new_batch()
     staging = f"{warehouse.root}/_staging/{batch}"
-    parsed = _stored(cleaning.parse_raw(raw, lo, hi), f"{staging}/parsed")
+    parsed = _stored(cleaning.parse_raw(raw, lo, hi, PARSED_ORDER), f"{staging}/parsed")
     groups = _stored(cleaning.stage_groups(parsed), f"{staging}/stage_groups")
     kept = cleaning.kept_from_groups(groups)
     counted = groups.select("stage", "n")
@@ -69,6 +71,11 @@ def clean_batch(
     return batch, kept
 
 
+def parsed_rows(warehouse: ReadingsWarehouse, batch: str) -> DataFrame:
+    """The raw rows of a cleaned batch as :func:`clean_batch` parsed them, for jobs that go through the same log again."""
+    return warehouse.spark.read.parquet(f"{warehouse.root}/_staging/{batch}/parsed")
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -246,14 +253,16 @@ def nightly_upkeep(warehouse: ReadingsWarehouse, cutoff: dt.datetime) -> DataFra
     return summary.withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("long")))
 
 
-def apply_corrections(warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> None:
+def apply_corrections(
+    warehouse: ReadingsWarehouse, raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEMP_MAX, parsed: DataFrame | None = None
+) -> None:
     """Bring temperatures and locations of the table up to their latest version in the raw log.
 
     No reading is added or removed, and only parts with differences are rewritten.
     Replaced values are kept beside the table with the file and line that corrected
-    them. Without differences nothing is written.
+    them. Without differences nothing is written. `parsed` are the log's parsed rows, if there are any yet.
     """
-    latest = cleaning.latest_versions(raw, lo, hi)
+    latest = cleaning.latest_versions(cleaning.parse_raw(raw, lo, hi, PARSED_ORDER) if parsed is None else parsed)
     same = F.col("old_temp").eqNullSafe(F.col("new_temp")) & F.col("old_location").eqNullSafe(F.col("new_location"))
     current = warehouse.stored_rows().drop(*SOURCE_COLUMNS).withColumnsRenamed({"temp": "old_temp", "location": "old_location"})
     found = current.join(latest.withColumnsRenamed({"temp": "new_temp", "location": "new_location"}), list(cleaning.KEY)).where(~same)

@@ -504,8 +504,9 @@ def ingest_readings(spark: SparkSession, data_dir: str, root: str | None = None)
 def apply_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the raw log, then bring the table up to date with values from re-sent files."""
     wh = ReadingsWarehouse(spark, root or new_run_dir(spark, "corrections"))
-    jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir))
-    jobs.apply_corrections(wh, read_raw_readings(spark, data_dir))
+    raw = read_raw_readings(spark, data_dir)
+    loaded = jobs.load_readings(wh, lambda: raw)
+    jobs.apply_corrections(wh, raw, parsed=jobs.parsed_rows(wh, loaded.batch) if loaded.loaded else None)
     return jobs.read_with_first_values(wh)
 
 
