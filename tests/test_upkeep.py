@@ -76,6 +76,14 @@ def test_corrections_parse_the_log_once(spark, raw, scratch, monkeypatch):
     assert len(parsed) == 1
 
 
+def test_withdrawal_parses_the_log_once(spark, raw, scratch, monkeypatch):
+    raw.write.parquet(os.path.join(scratch, "raw_readings.parquet"))
+    parsed = count_parses(monkeypatch)
+    left = queries.withdraw_files(spark, scratch, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3))
+    assert {(r.id, r.device_id, r.temp, r.source_file, r.line_no, r.restored) for r in left.collect()} == {(4, "A", 21.0, "b", 2, True), (5, "C", 40.0, "b", 4, True)}
+    assert len(parsed) == 1
+
+
 def test_archive(spark, wh, monkeypatch):
     times = [dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 1, 1), dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 3, 1)]
     rows = spark.createDataFrame([(i + 1, "A", t, -999.0, "In") for i, t in enumerate(times)], "id long, device_id string, noted_date timestamp_ntz, temp double, location string")

@@ -294,20 +294,23 @@ def reload_period(warehouse: ReadingsWarehouse, raw: DataFrame, first: dt.date,
     return batch
 
 
-def withdraw_files(warehouse: ReadingsWarehouse, raw: DataFrame, files: DataFrame) -> str | None:
+def withdraw_files(warehouse: ReadingsWarehouse, raw: DataFrame, files: DataFrame, parsed: DataFrame | None = None) -> str | None:
     """Take the readings of `files` (source_file) out of the table, and let in those of other files that they displaced.
 
     The table then holds what the raw log gives without these files. All changes show
     at once. Withdrawn readings are listed beside the table with their file and line.
-    Returns the id of the batch of displaced readings, or None if no reading is of these files.
+    `parsed` are the log's parsed rows, if there are any yet. Returns the id of the batch of
+    displaced readings, or None if no reading is of these files.
     """
-    gone = warehouse.stored_rows().join(files, "source_file", "left_semi")
     batch = new_batch()
+    # The list may itself come from the whole log, and is needed three times.
+    files = _stored(files, f"{warehouse.root}/_staging/{batch}/files")
+    gone = warehouse.stored_rows().join(files, "source_file", "left_semi")
     gone = _stored(gone, f"{warehouse.root}/_staging/{batch}/withdrawn")
     touched = warehouse.parts_of(gone)
     if not touched:
         return None
-    others = cleaning.candidates_of(cleaning.parse_raw(raw.join(files, "source_file", "left_anti")))
+    others = cleaning.candidates_of(cleaning.parse_raw(raw) if parsed is None else parsed).join(files, "source_file", "left_anti")
     displaced = cleaning.dedup_keep_first(others.join(gone.select(*cleaning.KEY), list(cleaning.KEY), "left_semi"))
     new = number_kept_rows(displaced, start=warehouse.max_id() + 1)
     withdrawn = gone.select(*READING_COLUMNS, *SOURCE_COLUMNS)

@@ -517,10 +517,9 @@ def publish_partitioned_readings(spark: SparkSession, data_dir: str, root: str |
     return jobs.publish_partitioned(spark, read_readings(spark, data_dir), root, name)
 
 
-def _loaded(spark: SparkSession, data_dir: str, purpose: str) -> ReadingsWarehouse:
+def _loaded(spark: SparkSession, data_dir: str, purpose: str) -> tuple[ReadingsWarehouse, str]:
     wh = ReadingsWarehouse(spark, new_run_dir(spark, purpose))
-    jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir))
-    return wh
+    return wh, jobs.load_readings(wh, lambda: read_raw_readings(spark, data_dir)).batch
 
 
 def load_record(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
@@ -535,16 +534,16 @@ def withdraw_files(
     spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2025, 1, 1), until: dt.datetime = dt.datetime(2025, 2, 1)
 ) -> DataFrame:
     """Load the raw log, then take out the files that landed from `since` until before `until`."""
-    wh, raw = _loaded(spark, data_dir, "withdrawal"), read_raw_readings(spark, data_dir)
+    (wh, log), raw = _loaded(spark, data_dir, "withdrawal"), read_raw_readings(spark, data_dir)
     landed = (F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")) & (F.col("arrived_at") < F.lit(until).cast("timestamp_ntz"))
-    batch = jobs.withdraw_files(wh, raw, raw.where(landed).select("source_file").distinct())
+    batch = jobs.withdraw_files(wh, raw, raw.where(landed).select("source_file").distinct(), jobs.parsed_rows(wh, log))
     restored = F.col("load_batch") == F.lit(batch or "")
     return wh.stored_rows().select("id", "device_id", "noted_date", "temp", "location", "source_file", "line_no", restored.alias("restored"))
 
 
 def recover_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw log, then add readings whose time or temperature is only written in another notation."""
-    wh = _loaded(spark, data_dir, "recovery")
+    wh, _ = _loaded(spark, data_dir, "recovery")
     batch = jobs.recover_rejected(wh, read_raw_readings(spark, data_dir))
     added = [p for p in wh.parts() if p.batch == batch]
     return wh.stored_rows(added).select("id", "device_id", "noted_date", "temp", "location", "source_file", "line_no")
