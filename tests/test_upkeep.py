@@ -84,6 +84,13 @@ def test_withdrawal_parses_the_log_once(spark, raw, scratch, monkeypatch):
     assert len(parsed) == 1
 
 
+def test_second_pass_checks_each_temperature_once(spark, raw):
+    """Nearly all rows of a log were loaded before, so what sets them aside decides how long the second pass takes."""
+    plan = cleaning.rows_in_other_notation(raw)._jdf.queryExecution().optimizedPlan().toString()
+    first_pass = max((line for line in plan.splitlines() if "Filter" in line), key=len)
+    assert first_pass.count("trim(temp") <= 6, first_pass
+
+
 def test_archive(spark, wh, monkeypatch):
     times = [dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 1, 1), dt.datetime(2024, 12, 31, 23, 59), dt.datetime(2025, 3, 1)]
     rows = spark.createDataFrame([(i + 1, "A", t, -999.0, "In") for i, t in enumerate(times)], "id long, device_id string, noted_date timestamp_ntz, temp double, location string")

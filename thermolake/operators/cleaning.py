@@ -56,11 +56,14 @@ def parse_fields(
     )
 
 
+def _incomplete() -> Column:
+    return F.col("device_id").isNull() | F.col("noted_date").isNull() | F.col("temp").isNull()
+
+
 def stage_expr(lo: float = TEMP_MIN, hi: float = TEMP_MAX) -> Column:
     """The first of the null and outlier stages that rejects a parsed row."""
-    missing = F.col("device_id").isNull() | F.col("noted_date").isNull() | F.col("temp").isNull()
     return (
-        F.when(missing, F.lit(STAGE_NULL))
+        F.when(_incomplete(), F.lit(STAGE_NULL))
         .when(~F.col("temp").between(lo, hi), F.lit(STAGE_OUTLIER))
         .otherwise(F.lit(STAGE_CANDIDATE))
     )
@@ -163,8 +166,8 @@ def rows_in_other_notation(raw: DataFrame, lo: float = TEMP_MIN, hi: float = TEM
     Times may also be year first and end in seconds, and temperatures may have a decimal comma.
     """
     canonical = project_canonical(raw).withColumns({"_time": F.col("noted_date"), "_temp": F.col("temp")})
-    parsed = parse_fields(canonical).withColumn("_strict", stage_expr(lo, hi))
-    again = parsed.where(F.col("_strict") == STAGE_NULL).withColumns(
+    # Most rows end here, so the filter asks for no more than the null stage does.
+    again = parse_fields(canonical).where(_incomplete()).withColumns(
         {"noted_date": parse_time(F.col("_time"), TIME_NOTATIONS), "temp": parse_temperature(F.translate("_temp", ",", "."))}
     )
-    return again.withColumn("stage", stage_expr(lo, hi)).where(F.col("stage") == STAGE_CANDIDATE).drop("_time", "_temp", "_strict")
+    return again.withColumn("stage", stage_expr(lo, hi)).where(F.col("stage") == STAGE_CANDIDATE).drop("_time", "_temp")
